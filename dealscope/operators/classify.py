@@ -92,6 +92,19 @@ def classify(rows: DataFrame, features: Sequence[str], factors: dict[str, float]
     """
     groups = [group_col] if group_col else []
     min_rows = min_group_rows if min_group_rows is not None else (k if group_col else 1)
+    if not features:
+        # Nothing tells rows apart: every row of a large enough group is one cluster.
+        base = rows.select("id", *groups)
+        ok = F.lit(True)
+        if group_col:
+            counts = rows.filter(F.col(group_col).isNotNull()).groupBy(group_col).count()
+            base = base.join(F.broadcast(counts), group_col, "left")
+            ok = F.coalesce(F.col("count") >= min_rows, F.lit(False))
+        classes = (base.withColumn("cluster_class", F.when(ok, F.lit(0)).cast("int"))
+                   .withColumn("distance_to_centroid", F.when(ok, F.lit(0.0)))
+                   .withColumn("cluster_class_name", class_name(F.col("cluster_class")))
+                   .select("id", *groups, "cluster_class", "distance_to_centroid", "cluster_class_name"))
+        return ClassifyResult(classes=classes, centers=None, prepared=rows, costs={})
     prepared = prepare_for_fit(rows, features, factors, group_col, stage_prefix, zscore)
     # The fit reads the prepared rows many times: cut the lineage once, in the
     # session's shared checkpoint folder.
@@ -120,9 +133,42 @@ def classify(rows: DataFrame, features: Sequence[str], factors: dict[str, float]
 
 
 def with_run_date(df: DataFrame, run_date) -> DataFrame:
+    """Stamp rows with the run date."""
     return df.withColumn("pred_run_date", F.lit(run_date).cast("date"))
 
 
 def as_class_columns(classes: DataFrame, suffix: str = "") -> list[Column]:
     return [F.col("cluster_class").alias(f"cluster_class{suffix}"),
             F.col("cluster_class_name").alias(f"cluster_class_name{suffix}")]
+
+
+def relative_coordinates(rows: DataFrame, centroids: DataFrame, ideal: DataFrame, features: Sequence[str],
+                         class_col: str = "cluster_class") -> DataFrame:
+    """Plot coordinates: dx = distance to the row's class centroid, dy =
+    distance to the ideal point, each scaled to [0, 1] by its min and max over
+    all rows (constant gives 0), then shifted into the class's quadrant."""
+    from ..functions.classes import CLASS_OFFSETS
+    cent = centroids.select(F.col(class_col), *[F.col(c).alias(f"__c_{c}") for c in features])
+    ide = ideal.select(*[F.col(c).alias(f"__i_{c}") for c in features]).withColumn("__one", F.lit(0))
+    joined = (rows.filter(F.col(class_col).isNotNull()).join(F.broadcast(cent), class_col)
+              .withColumn("__one", F.lit(0)).join(F.broadcast(ide), "__one"))
+
+    def dist(prefix):
+        total = F.lit(0.0)
+        for c in features:
+            total = total + F.pow(F.col(c) - F.col(f"{prefix}{c}"), 2)
+        return F.sqrt(total)
+    d = joined.select("id", F.col(class_col), dist("__c_").alias("dx"), dist("__i_").alias("dy"))
+    bounds = d.agg(F.min("dx").alias("lx"), F.max("dx").alias("hx"), F.min("dy").alias("ly"),
+                   F.max("dy").alias("hy")).withColumn("__one", F.lit(0))
+    scaled = d.withColumn("__one", F.lit(0)).join(F.broadcast(bounds), "__one")
+
+    def unit(v, lo, hi):
+        return F.when(F.col(hi) == F.col(lo), F.lit(0.0)).otherwise((F.col(v) - F.col(lo)) / (F.col(hi) - F.col(lo)))
+    ox = F.lit(None).cast("double")
+    oy = F.lit(None).cast("double")
+    for k, (x, y) in CLASS_OFFSETS.items():
+        ox = F.when(F.col(class_col) == k, F.lit(x)).otherwise(ox)
+        oy = F.when(F.col(class_col) == k, F.lit(y)).otherwise(oy)
+    return scaled.select("id", F.col(class_col).cast("int").alias(class_col),
+                         (unit("dx", "lx", "hx") + ox).alias("x"), (unit("dy", "ly", "hy") + oy).alias("y"))
