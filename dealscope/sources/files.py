@@ -14,8 +14,18 @@ from ..errors import SourceError
 
 LATIN_1 = "ISO-8859-1"
 # CSV options that make writing and reading back exact: NULL is an empty
-# field, an empty string is "", quotes are doubled, values may span lines.
-CSV_ROUND_TRIP = {"escape": '"', "nullValue": "", "emptyValue": '""', "multiLine": "true"}
+# field, an empty string is a quoted empty field (Spark's default), quotes
+# are doubled, values may span lines.
+CSV_WRITE = {"escape": '"', "nullValue": ""}
+# The reader maps both an empty field and a quoted empty field to its null
+# value, so quoted empty fields are read as a marker and turned back into "".
+_EMPTY_MARK = "\u0000empty\u0000"
+CSV_ROUND_TRIP = {"escape": '"', "nullValue": "", "emptyValue": _EMPTY_MARK, "multiLine": "true"}
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
+    return df.select(*[F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -44,7 +54,7 @@ def read_banner_csv(spark: SparkSession, path: str, schema: StructType, encoding
     for f in schema.fields:
         c = F.col(f.name) == F.lit(f.name)
         is_header = c if is_header is None else is_header & c
-    rows = raw.filter(~F.coalesce(is_header, F.lit(False)))
+    rows = _restore_empty(raw.filter(~F.coalesce(is_header, F.lit(False))))
     return rows.select(*[_convert(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -62,13 +72,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", encoding: str =
     """Write a CSV folder with a header line; ``read_csv`` with the same schema
     gives back the same rows, NULLs, commas, quotes and non-ASCII text included."""
     (df.write.mode(mode).option("header", "true").option("encoding", encoding)
-     .options(**CSV_ROUND_TRIP).csv(path))
+     .options(**CSV_WRITE).csv(path))
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
-    return (spark.read.schema(schema).option("header", "true").option("encoding", encoding)
-            .options(**CSV_ROUND_TRIP).csv(path))
+    return _restore_empty(spark.read.schema(schema).option("header", "true").option("encoding", encoding)
+                          .options(**CSV_ROUND_TRIP).csv(path))
 
 
 _CORRUPT = "_corrupt_record"
@@ -124,7 +134,8 @@ def import_results_csv(spark: SparkSession, path: str, as_of, score_columns: Seq
     snake-case the headers, drop unnamed and class-name columns, turn blank
     scores into 0 (a number, never a digit sum), and parse m/d/yy run dates
     (years 69..99 as 19xx, blank as ``as_of``)."""
-    raw = spark.read.option("header", "true").option("encoding", encoding).options(**CSV_ROUND_TRIP).csv(path)
+    raw = _restore_empty(spark.read.option("header", "true").option("encoding", encoding)
+                         .options(**CSV_ROUND_TRIP).csv(path))
     names = [snake_case(IMPORT_RENAMES.get(c.strip(), c)) for c in raw.columns]
     df = raw.toDF(*names)
     df = df.select(*[c for c in df.columns if not any(c.startswith(d) for d in drop) and c])
