@@ -64,15 +64,13 @@ def _uniform(seed: int, id_col: str, *salts) -> Column:
 def _nearest_flat(xs: Sequence[Column], k: int, dim: int) -> Column:
     """struct(d, i) of the nearest of up to ``k`` centres held in flat columns
     ``__c{j}_{i}``; a missing centre (NULL) is skipped; ties go to the lower
-    index.  Plain arithmetic, so it stays inside generated code."""
+    index.  Plain arithmetic, so it stays inside generated code; written as
+    one SQL expression so building it costs a single call."""
     cands = []
     for j in range(k):
-        total = None
-        for i in range(dim):
-            diff = xs[i] - F.col(f"__c{j}_{i}")
-            total = diff * diff if total is None else total + diff * diff
-        cands.append(F.when(total.isNotNull(), F.struct(total.alias("d"), F.lit(j).alias("i"))))
-    return F.least(*cands) if len(cands) > 1 else cands[0]
+        d = " + ".join(f"(__f{i} - __c{j}_{i}) * (__f{i} - __c{j}_{i})" for i in range(dim)) or "0D"
+        cands.append(f"CASE WHEN ({d}) IS NOT NULL THEN named_struct('d', {d}, 'i', {j}) END")
+    return F.expr(f"least({', '.join(cands)})" if len(cands) > 1 else cands[0])
 
 
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: str | None = None,
@@ -104,7 +102,9 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: st
         sizes = {r[_GID]: r["n"] for r in data.groupBy(_GID).agg(
             F.count_distinct(F.array(*xs)).alias("n")).collect()}
         k_of = {g: min(k, n) for g, n in sizes.items() if n > 0}
-        keys = [(g, r) for g in sorted(k_of) for r in range(restarts)]
+        # With no more distinct rows than clusters every start ends in the same
+        # fit (one centre per distinct row), so one start is enough.
+        keys = [(g, r) for g in sorted(k_of) for r in range(restarts if sizes[g] > k else 1)]
         if not keys:
             raise DataError("no rows to cluster")
         index = {key: i for i, key in enumerate(keys)}

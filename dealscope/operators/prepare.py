@@ -30,25 +30,41 @@ def _finish(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 
 def fit_stats(df: DataFrame, features: Sequence[str], stats: dict[str, callable],
               group_cols: Sequence[str] = ()) -> DataFrame:
-    """One aggregate: for each feature f and named statistic s, ``s__f``."""
+    """One aggregate: for each feature f and named statistic s (a function
+    of a Column), ``s__f``."""
     df, keys = _grouped(df, group_cols)
     aggs = [fn(F.col(f)).alias(f"{name}__{f}") for f in features for name, fn in stats.items()]
     return df.groupBy(*keys).agg(*aggs)
 
 
-def _apply(df: DataFrame, features: Sequence[str], stats: dict[str, callable], group_cols: Sequence[str],
-           expr) -> DataFrame:
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _apply(df: DataFrame, features: Sequence[str], stats: dict[str, str], group_cols: Sequence[str],
+           template: str) -> DataFrame:
+    """Fit ``stats`` (name -> SQL aggregate over ``{x}``) per group, broadcast
+    them, and rewrite each feature with ``template`` (SQL over ``{x}`` and
+    the fitted ``{name}`` values).  Expressions are SQL text, so building a
+    step over many columns costs a few calls, not thousands."""
     df2, keys = _grouped(df, group_cols)
-    table = fit_stats(df2, features, stats, keys)
+    aggs = [F.expr(fn.format(x=_q(f))).alias(f"{name}__{f}") for f in features for name, fn in stats.items()]
+    table = df2.groupBy(*keys).agg(*aggs)
     joined = df2.join(F.broadcast(table), keys, "left")
     feats = set(features)
-    out = [expr(c, lambda s, c=c: F.col(f"{s}__{c}")).alias(c) if c in feats else F.col(c) for c in df2.columns]
-    return _finish(joined.select(*out), group_cols)
+    out = []
+    for c in df2.columns:
+        if c in feats:
+            values = {name: _q(f"{name}__{c}") for name in stats}
+            out.append(f"{template.format(x=_q(c), **values)} AS {_q(c)}")
+        else:
+            out.append(_q(c))
+    return _finish(joined.selectExpr(*out), group_cols)
 
 
 IMPUTE_METHODS = {
-    "mean": F.avg,
-    "median": F.median,
+    "mean": "avg",
+    "median": "median",
 }
 
 
@@ -62,32 +78,30 @@ def impute(df: DataFrame, features: Sequence[str], method: str = "mean",
     if method not in IMPUTE_METHODS:
         raise ConfigError(f"unknown imputation method {method!r}; use zeros, mean or median")
     fn = IMPUTE_METHODS[method]
-    return _apply(df, features, {"fill": lambda c: fn(c).cast("double")}, group_cols,
-                  lambda c, s: F.coalesce(F.col(c).cast("double"), s("fill")))
+    return _apply(df, features, {"fill": f"CAST({fn}({{x}}) AS DOUBLE)"}, group_cols,
+                  "coalesce(CAST({x} AS DOUBLE), {fill})")
 
 
 def minmax_scale(df: DataFrame, features: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
     """(x - min) / (max - min); a constant column gives 0; NULL stays NULL."""
-    return _apply(df, features, {"lo": F.min, "hi": F.max}, group_cols,
-                  lambda c, s: F.when(F.col(c).isNull(), F.lit(None).cast("double"))
-                  .when(s("hi") == s("lo"), F.lit(0.0))
-                  .otherwise((F.col(c) - s("lo")) / (s("hi") - s("lo"))))
+    return _apply(df, features, {"lo": "min({x})", "hi": "max({x})"}, group_cols,
+                  "CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {hi} = {lo} THEN 0D "
+                  "ELSE CAST(({x} - {lo}) / ({hi} - {lo}) AS DOUBLE) END")
 
 
 def range_normalize(df: DataFrame, features: Sequence[str], low: float = 1.0, high: float = 100.0,
                     group_cols: Sequence[str] = ()) -> DataFrame:
     """Rescale to [low, high]; a constant column becomes NULL."""
-    return _apply(df, features, {"lo": F.min, "hi": F.max}, group_cols,
-                  lambda c, s: F.try_divide(F.col(c) - s("lo"), s("hi") - s("lo")) * F.lit(float(high - low))
-                  + F.lit(float(low)))
+    return _apply(df, features, {"lo": "min({x})", "hi": "max({x})"}, group_cols,
+                  f"CAST(try_divide({{x}} - {{lo}}, {{hi}} - {{lo}}) AS DOUBLE) * {float(high - low)!r}D "
+                  f"+ {float(low)!r}D")
 
 
 def zscore_scale(df: DataFrame, features: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
     """(x - mean) / population deviation; zero deviation gives 0."""
-    return _apply(df, features, {"mu": F.avg, "sd": F.stddev_pop}, group_cols,
-                  lambda c, s: F.when(F.col(c).isNull(), F.lit(None).cast("double"))
-                  .when(s("sd") == 0, F.lit(0.0))
-                  .otherwise((F.col(c) - s("mu")) / s("sd")))
+    return _apply(df, features, {"mu": "avg({x})", "sd": "stddev_pop({x})"}, group_cols,
+                  "CASE WHEN {x} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {sd} = 0 THEN 0D "
+                  "ELSE ({x} - {mu}) / {sd} END")
 
 
 def minmax_bounds(df: DataFrame, features: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
@@ -116,7 +130,7 @@ def append_ideal(df: DataFrame, features: Sequence[str], method: str = "mean", i
         raise ConfigError(f"unknown ideal-point method {method!r}; use mean or median")
     fn = IMPUTE_METHODS[method]
     df2, keys = _grouped(df, group_cols)
-    ideal = df2.groupBy(*keys).agg(*[fn(F.col(c)).cast("double").alias(c) for c in features])
+    ideal = df2.groupBy(*keys).agg(*[F.expr(f"CAST({fn}({_q(c)}) AS DOUBLE)").alias(c) for c in features])
     ideal = ideal.withColumn("is_ideal", F.lit(True))
     rows = df2.withColumn("is_ideal", F.lit(False))
     out = rows.unionByName(ideal, allowMissingColumns=True)

@@ -12,6 +12,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     """Write ``df`` to ``path``.  With ``partition_by`` and mode overwrite only
     the partitions present in ``df`` are replaced (dynamic partition
     overwrite), so re-running one run date leaves other dates untouched."""
+    if partition_by:
+        # Let adaptive execution size the write tasks by partition key: hot
+        # keys are split, small ones merged, instead of every task writing a
+        # file for every key it holds.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

@@ -38,7 +38,7 @@ def land_batch(batch: DataFrame, ranges: DataFrame, landing_path: str, quarantin
         dates = landed.select("server_date").distinct()
         seen = existing.join(F.broadcast(dates), "server_date", "left_semi").select("idvisit").distinct()
         landed = landed.join(seen, "idvisit", "left_anti")
-    landed.write.mode("append").partitionBy("server_date").parquet(landing_path)
+    landed.hint("rebalance", "server_date").write.mode("append").partitionBy("server_date").parquet(landing_path)
     known_bad = _stored(spark, quarantine_path)
     if known_bad is not None:
         quarantine = quarantine.join(known_bad.select("idvisit").distinct(), "idvisit", "left_anti")
