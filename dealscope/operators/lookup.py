@@ -1,0 +1,23 @@
+"""Joins to lookup tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may hold and still be copied to every executor.
+MAX_BROADCAST_ROWS = 5_000_000
+
+
+def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``table`` has at most ``max_rows`` rows.  The count stops
+    after ``max_rows + 1`` rows, so checking a huge table stays cheap."""
+    return table.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(left: DataFrame, table: DataFrame, on, how: str = "left",
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join to a lookup table, broadcasting it only when a count shows it is
+    small; a larger table takes an ordinary shuffled join."""
+    right = F.broadcast(table) if fits_broadcast(table, max_rows) else table
+    return left.join(right, on, how)

@@ -2,10 +2,12 @@
 
 Texts are split into sentences and tokens with array expressions, then
 exploded to one row per token.  Lexicons join by hash (broadcast when their
-size is checked to be small).  The token rows are hash-partitioned by text
-once; the n-gram window, the per-sentence aggregate and the per-text roll-up
-all reuse that partitioning, so the corpus is shuffled a single time and all
-analysers share the pass.
+size is checked to be small).  The token rows are hash-partitioned by
+(text, sentence) once; the n-gram window and the per-sentence aggregate
+reuse that partitioning, so the corpus is shuffled a single time and all
+analysers share the pass.  Partitioning by sentence rather than by text keeps
+one very long text from landing in a single task; the per-text roll-up runs
+on sentence rows with a partial aggregate.
 
 Analysers: ``Simple`` (word and phrase lexicon), ``SentiWordNet`` (word
 senses by part-of-speech tag), ``SenticNet`` (concept polarity), and the
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..errors import ConfigError
 from ..functions.text import LETTERS_DROP, sentence_tokens
+from .lookup import lookup_join
 
 # Upper and lower ends of the label range; scores of the sense and concept
 # analysers are stretched onto it.
@@ -104,15 +107,6 @@ def sense_scores(lexicon: DataFrame) -> DataFrame:
                      / F.col("__n")).alias("net")))
 
 
-def lookup_join(left: DataFrame, table: DataFrame, on, how: str = "left",
-                max_broadcast_rows: int = 5_000_000) -> DataFrame:
-    """Join to a lookup table, broadcasting it only when a count shows it is
-    small; larger tables take an ordinary shuffled join."""
-    n = table.count()
-    right = F.broadcast(table) if n <= max_broadcast_rows else table
-    return left.join(right, on, how)
-
-
 class Lexicons:
     """The lookup tables the analysers join to, built from the lexicon table."""
 
@@ -158,7 +152,7 @@ def grams(tok: DataFrame, lex: Lexicons) -> DataFrame:
     concept scores (on every n-gram)."""
     k = lex.window
     w = Window.partitionBy("text_id", "sentence_no").orderBy("token_no").rowsBetween(0, k - 1)
-    part = tok.repartition("text_id").withColumn("__next", F.collect_list("lemma").over(w))
+    part = tok.withColumn("__next", F.collect_list("lemma").over(w))
     expanded = part.select("*", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("n"))
     expanded = expanded.withColumn(
         "__gram", F.when(F.col("token").isNotNull() & (F.size("__next") >= F.col("n")),

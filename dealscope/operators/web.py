@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..errors import ConfigError
 from ..functions.ids import hex_to_decimal
 from ..functions.ip import ipv4_is_valid, ipv4_number
+from .lookup import lookup_join
 
 # Link statuses that count as a match (compared exactly).
 MATCHED_STATUSES = ("Match", "MATCH", "MATCHED")
@@ -65,8 +66,7 @@ def flatten_nested(visits: DataFrame, id_cols: Sequence[str] = ("idvisit", "visi
 
 def ip_range_table(ranges: DataFrame) -> DataFrame:
     """Ranges keyed by the /16 blocks they cover.  Ranges never overlap, so
-    the table has at most (ranges + 65536) rows - a bounded size that is
-    safe to broadcast."""
+    the table has at most (ranges + 65536) rows."""
     return ranges.select(
         F.explode(F.sequence(F.shiftright("ip_from", IP_BIN_SHIFT), F.shiftright("ip_to", IP_BIN_SHIFT)))
         .alias("__bin"), "*")
@@ -76,7 +76,9 @@ def ip_geo_lookup(df: DataFrame, ranges: DataFrame, ip_number_col: str = "ip_num
                   columns: dict | None = None) -> DataFrame:
     """Left range join: each row gets the columns of the range with
     ip_from <= ip_number <= ip_to (NULL when none).  An equi-join on the /16
-    block plus the range condition, against a broadcast range table."""
+    block plus the range condition.  The range table is broadcast when its
+    row count is checked to be small; otherwise both sides shuffle on the
+    block (adaptive execution splits a block that holds many visits)."""
     columns = columns or {"domain": "domain", "isp": "isp", "city": "city", "country": "country",
                           "latitude": "latitude", "longitude": "longitude"}
     table = ip_range_table(ranges).select(
@@ -85,7 +87,7 @@ def ip_geo_lookup(df: DataFrame, ranges: DataFrame, ip_number_col: str = "ip_num
     left = df.withColumn("__lbin", F.shiftright(F.col(ip_number_col), IP_BIN_SHIFT))
     cond = ((left["__lbin"] == table["__bin"]) & (left[ip_number_col] >= table["__from"])
             & (left[ip_number_col] <= table["__to"]))
-    joined = left.join(F.broadcast(table), cond, "left")
+    joined = lookup_join(left, table, cond, "left")
     return joined.select(*df.columns, *[F.col(f"__r_{dst}").alias(dst) for dst in columns.values()])
 
 
@@ -146,7 +148,7 @@ def join_actions(actions: DataFrame, action_log: DataFrame, title_col: str = "pa
     """Inner join of actions to the (small, fixed) action log on exact page
     title; a name listed twice gives two rows."""
     log = action_log.select(F.col("action_id"), F.col("name").alias("__name"), F.col("type").alias("action_type"))
-    return actions.join(F.broadcast(log), actions[title_col] == log["__name"]).drop("__name")
+    return lookup_join(actions, log, actions[title_col] == log["__name"], "inner").drop("__name")
 
 
 def tag_segments(tagged: DataFrame, activity_config: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def tag_segments(tagged: DataFrame, activity_config: DataFrame) -> DataFrame:
     activity type; types without settings keep NULLs.  Setting keys must be
     unique."""
     cfg = activity_config.select(F.col("action_type_id"), "segment_id", "web_activity_type_id")
-    return tagged.join(F.broadcast(cfg), tagged["action_type"] == cfg["action_type_id"], "left").drop("action_type_id")
+    return lookup_join(tagged, cfg, tagged["action_type"] == cfg["action_type_id"], "left").drop("action_type_id")
 
 
 def bucket_offsets(horizon_days: int, percents: Sequence[int | None]) -> list[int]:
