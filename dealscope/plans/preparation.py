@@ -21,6 +21,59 @@ from ..sources.tables import read_table
 FEATURES = list(OPPORTUNITY_FEATURES)
 
 
+# --- What the preparation reports compute, as SQL over the same tables
+# (DuckDB).  ``opp`` is the latest opportunity rows; each report projects
+# every feature with one expression and stacks the results into long form.
+
+_OPPORTUNITY_ROWS_SQL = (
+    "opp AS (SELECT vs_id AS id, current_ss AS stage, "
+    + ", ".join(f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}"
+                for c in FEATURES)
+    + " FROM crm_records WHERE last_refreshed_date = (SELECT max(last_refreshed_date) FROM crm_records))")
+
+_MEAN_FILLED_SQL = (
+    "filled AS (SELECT id, " + ", ".join(f"coalesce({c}, avg({c}) OVER ()) AS {c}" for c in FEATURES)
+    + " FROM opp)")
+
+
+def _stacked_sql(value: str, source: str = "opp", ctes: str = _OPPORTUNITY_ROWS_SQL) -> str:
+    """Long form of ``value`` (SQL over ``{c}``, the feature) for every feature."""
+    parts = [f"SELECT id, '{c}' AS column_name, CAST({value.format(c=c)} AS DOUBLE) AS value FROM {source}"
+             for c in FEATURES]
+    return f"WITH {ctes}\n" + "\nUNION ALL\n".join(parts)
+
+
+IMPUTE_MISSING_SQL = _stacked_sql("coalesce({c}, avg({c}) OVER ())")
+
+MINMAX_SCALE_SQL = _stacked_sql(
+    "CASE WHEN {c} IS NULL THEN NULL WHEN max({c}) OVER () = min({c}) OVER () THEN 0 "
+    "ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END")
+
+RANGE_NORMALIZE_SQL = _stacked_sql(
+    "CASE WHEN max({c}) OVER () = min({c}) OVER () THEN NULL "
+    "ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) * 99.0 + 1.0 END")
+
+APPLY_WEIGHTS_SQL = _stacked_sql(
+    "{c} * coalesce((SELECT product(final_wt) FROM predictor_catalog "
+    "WHERE feature_name = '{c}' AND final_wt IS NOT NULL), 1.0)")
+
+ZSCORE_SCALE_SQL = _stacked_sql(
+    "CASE WHEN {c} IS NULL THEN NULL WHEN stddev_pop({c}) OVER () = 0 THEN 0 "
+    "ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END",
+    "filled", f"{_OPPORTUNITY_ROWS_SQL}, {_MEAN_FILLED_SQL}")
+
+DENORMALIZE_SQL = _stacked_sql(
+    "CASE WHEN {c} IS NULL THEN NULL WHEN max({c}) OVER () = min({c}) OVER () THEN min({c}) OVER () "
+    "ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) "
+    "* (max({c}) OVER () - min({c}) OVER ()) + min({c}) OVER () END")
+
+IDEAL_POINT_SQL = (
+    f"WITH {_OPPORTUNITY_ROWS_SQL}, {_MEAN_FILLED_SQL}\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT id, '{c}' AS column_name, {c} AS value, false AS is_ideal FROM filled\n"
+        f"UNION ALL SELECT NULL, '{c}', avg({c}), true FROM filled"
+        for c in FEATURES))
+
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     return opportunity_rows(read_table(spark, root, "crm_records"))
 
