@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import bounded_index, paired_distance
+from .lookup import lookup_join
+from .quantiles import exact_quantiles
 
 # Catalog data-source categories and the short names used in score columns.
 CATEGORY_SHORT_NAMES = {
@@ -33,17 +35,21 @@ def stage_duration_index(stage_facts: DataFrame, include_value: str = "NO",
     Included rows have ``exclude_from_stats`` exactly ``include_value``.  Per
     (product_code, stage_name): min, max and median of non-NULL durations; the
     index of a duration is 1 when the rounded range is 0 and NULL for a NULL
-    duration.  ``approximate_median`` swaps the exact median (which holds each
-    group's distinct values in memory) for ``percentile_approx``.
+    duration.  The exact median comes from a sort spread over many tasks;
+    ``approximate_median`` swaps in ``percentile_approx``.
     """
+    keys = ["product_code", "stage_name"]
     included = stage_facts.filter(F.col("exclude_from_stats") == include_value)
     duration = F.col("stage_duration_in_days")
-    median = (F.percentile_approx(duration, 0.5, 100000) if approximate_median
-              else F.median(duration))
-    stats = included.groupBy("product_code", "stage_name").agg(
-        F.min(duration).alias("min"), F.max(duration).alias("max"),
-        median.cast("double").alias("median"))
-    joined = included.join(stats, ["product_code", "stage_name"], "left")
+    if approximate_median:
+        stats = included.groupBy(*keys).agg(
+            F.min(duration).alias("min"), F.max(duration).alias("max"),
+            F.percentile_approx(duration, 0.5, 100000).cast("double").alias("median"))
+    else:
+        bounds = included.groupBy(*keys).agg(F.min(duration).alias("min"), F.max(duration).alias("max"))
+        medians = exact_quantiles(included, "stage_duration_in_days", [0.5], keys, ["median"]).drop("n")
+        stats = bounds.join(medians, keys, "left")
+    joined = lookup_join(included, stats, keys, "left")
     return joined.select(
         "stage_fact_pk", "product_code", "stage_name",
         "min", "max", "median",

@@ -2,8 +2,10 @@
 
 Statistics of many columns come from a single aggregate whose result is
 turned into one row per column with ``inline``.  Quartiles and medians are
-exact (linear interpolation between order statistics); ``approximate=True``
-swaps in ``percentile_approx`` for very large inputs.
+exact (linear interpolation between order statistics), computed by a sort
+spread over many tasks (see ``quantiles``) over the columns stacked into
+long form, so no column or group is ever held by one task;
+``approximate=True`` swaps in ``percentile_approx`` instead.
 """
 
 from __future__ import annotations
@@ -14,28 +16,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.classes import CLASS_NAMES
+from .lookup import lookup_join
+from .quantiles import exact_quantiles
 
 
 def _pct(col: Column, p: float, approximate: bool) -> Column:
     return (F.percentile_approx(col, p, 100000) if approximate else F.percentile(col, p)).cast("double")
 
 
-def _stats_struct(name: str, c: Column, approximate: bool, label: str = "column_name") -> Column:
+def _moments(name: str, c: Column, label: str) -> Column:
     return F.struct(
         F.lit(name).alias(label), F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"),
-        F.avg(c).cast("double").alias("mean"), _pct(c, 0.5, approximate).alias("median"),
-        F.stddev_samp(c).cast("double").alias("std"), F.var_samp(c).cast("double").alias("var"),
-        ((_pct(c, 0.75, approximate) - _pct(c, 0.25, approximate)) / 2).alias("qdev"))
+        F.avg(c).cast("double").alias("mean"), F.stddev_samp(c).cast("double").alias("std"),
+        F.var_samp(c).cast("double").alias("var"))
+
+
+def _column_quartiles(df: DataFrame, columns: Sequence[str], label: str, approximate: bool) -> DataFrame:
+    """Per column: q1, median and q3 of its non-NULL values."""
+    if approximate:
+        structs = [F.struct(F.lit(c).alias(label), _pct(F.col(c), 0.25, True).alias("q1"),
+                            _pct(F.col(c), 0.5, True).alias("median"), _pct(F.col(c), 0.75, True).alias("q3"))
+                   for c in columns]
+        return df.agg(F.array(*structs).alias("__s")).select(F.inline("__s"))
+    stacked = df.unpivot([], [F.col(c).cast("double").alias(c) for c in columns], label, "__v")
+    return exact_quantiles(stacked, "__v", [0.25, 0.5, 0.75], [label], ["q1", "median", "q3"]).drop("n")
+
+
+def _describe(df: DataFrame, columns: Sequence[str], label: str, approximate: bool) -> DataFrame:
+    moments = df.agg(F.array(*[_moments(c, F.col(c), label) for c in columns]).alias("__s")).select(F.inline("__s"))
+    quart = _column_quartiles(df, columns, label, approximate)
+    return moments.join(quart, label, "left").select(
+        label, "min", "max", "mean", "median", "std", "var", ((F.col("q3") - F.col("q1")) / 2).alias("qdev"))
 
 
 def describe(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
     """Per column: min, max, mean, median, sample deviation and variance and
     quartile deviation (Q3 - Q1) / 2; NULLs skipped."""
-    structs = [_stats_struct(c, F.col(c), approximate) for c in columns]
-    if not structs:
+    if not columns:
         return df.sparkSession.createDataFrame([], "column_name string, min double, max double, mean double, "
                                                    "median double, std double, var double, qdev double")
-    return df.agg(F.array(*structs).alias("__s")).select(F.inline("__s"))
+    return _describe(df, columns, "column_name", approximate)
 
 
 def group_totals(df: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -51,20 +71,19 @@ def group_totals(df: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFram
 
 
 def describe_groups(df: DataFrame, groups: Mapping[str, Sequence[str]], approximate: bool = False) -> DataFrame:
-    totals = group_totals(df, groups)
-    structs = [_stats_struct(g, F.col(g), approximate, "group_name") for g in groups]
-    return totals.agg(F.array(*structs).alias("__s")).select(F.inline("__s"))
+    return _describe(group_totals(df, groups), list(groups), "group_name", approximate)
 
 
 def profile(df: DataFrame, columns: Sequence[str], approximate: bool = False) -> DataFrame:
     """Per column: count, mean, sample deviation, min, quartiles, median, max."""
     structs = [F.struct(F.lit(c).alias("column_name"), F.count(F.col(c)).alias("count"),
                         F.avg(c).cast("double").alias("mean"), F.stddev_samp(c).cast("double").alias("std"),
-                        F.min(c).cast("double").alias("min"), _pct(F.col(c), 0.25, approximate).alias("q1"),
-                        _pct(F.col(c), 0.5, approximate).alias("median"),
-                        _pct(F.col(c), 0.75, approximate).alias("q3"), F.max(c).cast("double").alias("max"))
+                        F.min(c).cast("double").alias("min"), F.max(c).cast("double").alias("max"))
                for c in columns]
-    return df.agg(F.array(*structs).alias("__s")).select(F.inline("__s"))
+    moments = df.agg(F.array(*structs).alias("__s")).select(F.inline("__s"))
+    quart = _column_quartiles(df, columns, "column_name", approximate)
+    return moments.join(quart, "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
@@ -101,10 +120,15 @@ def box_stats(df: DataFrame, value: str, group: str, approximate: bool = False)
     box, and the number of values outside the whiskers."""
     x = F.col(value).cast("double")
     vals = df.select(F.col(group), x.alias("x")).filter(F.col("x").isNotNull())
-    quart = vals.groupBy(group).agg(_pct(F.col("x"), 0.25, approximate).alias("q1"),
-                                    _pct(F.col("x"), 0.5, approximate).alias("median"),
-                                    _pct(F.col("x"), 0.75, approximate).alias("q3"))
-    fenced = vals.join(quart, group)
+    if approximate:
+        quart = vals.groupBy(group).agg(_pct(F.col("x"), 0.25, True).alias("q1"),
+                                        _pct(F.col("x"), 0.5, True).alias("median"),
+                                        _pct(F.col("x"), 0.75, True).alias("q3"))
+    else:
+        quart = exact_quantiles(vals, "x", [0.25, 0.5, 0.75], [group], ["q1", "median", "q3"]).drop("n")
+    # One row per group: broadcast when small, so a hot group is not shuffled
+    # to one task; the per-group aggregate below is partial.
+    fenced = lookup_join(vals, quart, group, "inner")
     iqr = F.col("q3") - F.col("q1")
     low, high = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     return fenced.groupBy(group, "q1", "median", "q3").agg(

@@ -24,10 +24,12 @@ FEATURES = list(OPPORTUNITY_FEATURES)
 # --- What the preparation reports compute, as SQL over the same tables
 # (DuckDB).  ``opp`` is the latest opportunity rows; each report projects
 # every feature with one expression and stacks the results into long form.
+# NaN is recognised by its text: DuckDB may fold isnan() to false from the
+# Parquet column statistics, which do not record NaN.
 
-_OPPORTUNITY_ROWS_SQL = (
+OPPORTUNITY_ROWS_CTE = (
     "opp AS (SELECT vs_id AS id, current_ss AS stage, "
-    + ", ".join(f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}"
+    + ", ".join(f"CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}"
                 for c in FEATURES)
     + " FROM crm_records WHERE last_refreshed_date = (SELECT max(last_refreshed_date) FROM crm_records))")
 
@@ -36,7 +38,7 @@ _MEAN_FILLED_SQL = (
     + " FROM opp)")
 
 
-def _stacked_sql(value: str, source: str = "opp", ctes: str = _OPPORTUNITY_ROWS_SQL) -> str:
+def _stacked_sql(value: str, source: str = "opp", ctes: str = OPPORTUNITY_ROWS_CTE) -> str:
     """Long form of ``value`` (SQL over ``{c}``, the feature) for every feature."""
     parts = [f"SELECT id, '{c}' AS column_name, CAST({value.format(c=c)} AS DOUBLE) AS value FROM {source}"
              for c in FEATURES]
@@ -60,7 +62,7 @@ APPLY_WEIGHTS_SQL = _stacked_sql(
 ZSCORE_SCALE_SQL = _stacked_sql(
     "CASE WHEN {c} IS NULL THEN NULL WHEN stddev_pop({c}) OVER () = 0 THEN 0 "
     "ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END",
-    "filled", f"{_OPPORTUNITY_ROWS_SQL}, {_MEAN_FILLED_SQL}")
+    "filled", f"{OPPORTUNITY_ROWS_CTE}, {_MEAN_FILLED_SQL}")
 
 DENORMALIZE_SQL = _stacked_sql(
     "CASE WHEN {c} IS NULL THEN NULL WHEN max({c}) OVER () = min({c}) OVER () THEN min({c}) OVER () "
@@ -68,7 +70,7 @@ DENORMALIZE_SQL = _stacked_sql(
     "* (max({c}) OVER () - min({c}) OVER ()) + min({c}) OVER () END")
 
 IDEAL_POINT_SQL = (
-    f"WITH {_OPPORTUNITY_ROWS_SQL}, {_MEAN_FILLED_SQL}\n"
+    f"WITH {OPPORTUNITY_ROWS_CTE}, {_MEAN_FILLED_SQL}\n"
     + "\nUNION ALL\n".join(
         f"SELECT id, '{c}' AS column_name, {c} AS value, false AS is_ideal FROM filled\n"
         f"UNION ALL SELECT NULL, '{c}', avg({c}), true FROM filled"

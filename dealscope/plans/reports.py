@@ -15,6 +15,76 @@ from ..sources.tables import read_table
 
 FEATURES = list(OPPORTUNITY_FEATURES)
 
+# --- What the reports compute, as SQL over the same tables (DuckDB). ---
+
+# The numeric columns of crm_records, in table order.
+CRM_NUMERIC_COLUMNS = (["vs_id", "qty", "earliest_year", "latest_year", "current_ss", "price", "revenue",
+                        "opportunity_value"] + [f"num_days_ss{i}" for i in range(1, 11)] + ["days_in_curr_ss"])
+
+
+def _no_nan_sql(c: str) -> str:
+    """NaN as NULL, NaN recognised by its text (DuckDB may fold isnan() to
+    false from Parquet statistics)."""
+    return f"CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN NULL ELSE CAST({c} AS DOUBLE) END"
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min, "
+    f"quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, "
+    f"max(v) AS max FROM (SELECT {_no_nan_sql(c)} AS v FROM crm_records)"
+    for c in CRM_NUMERIC_COLUMNS)
+
+
+def _predictor_stats_sql() -> str:
+    from .preparation import OPPORTUNITY_ROWS_CTE
+    parts = [f"SELECT '{c}' AS column_name, min({c}) AS min, max({c}) AS max, avg({c}) AS mean, "
+             f"quantile_cont({c}, 0.5) AS median, stddev_samp({c}) AS std, var_samp({c}) AS var, "
+             f"(quantile_cont({c}, 0.75) - quantile_cont({c}, 0.25)) / 2 AS qdev FROM opp" for c in FEATURES]
+    return f"WITH {OPPORTUNITY_ROWS_CTE}\n" + "\nUNION ALL\n".join(parts)
+
+
+PREDICTOR_STATS_SQL = _predictor_stats_sql()
+
+BOX_STATS_SQL = f"""
+WITH v AS (SELECT product, {_no_nan_sql("price")} AS x FROM crm_records),
+q AS (SELECT product, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3
+      FROM v WHERE x IS NOT NULL GROUP BY product)
+SELECT q.product, q1, median, q3,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_lo,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_hi,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM v JOIN q ON v.product = q.product
+WHERE x IS NOT NULL
+GROUP BY q.product, q1, median, q3
+"""
+
+HISTOGRAM_SQL = f"""
+WITH v AS (SELECT {_no_nan_sql("price")} AS x FROM crm_records),
+b AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+bins AS (
+  SELECT i AS bin,
+         CASE WHEN i - 1 >= 10 THEN hi ELSE lo + (i - 1) * ((hi - lo) / 10) END AS blo,
+         CASE WHEN i >= 10 THEN hi ELSE lo + i * ((hi - lo) / 10) END AS bhi,
+         lo, hi
+  FROM b, range(1, 11) t(i))
+SELECT CAST(bin AS INTEGER) AS bin, blo AS lo, bhi AS hi,
+       (SELECT count(*) FROM v
+        WHERE v.x IS NOT NULL AND ((v.x >= blo AND v.x < bhi)
+                                   OR (bin = 10 AND lo < hi AND v.x = bhi)
+                                   OR (bin = 1 AND lo = hi))) AS count
+FROM bins
+"""
+
+SEGMENT_SETTINGS_SQL = """
+SELECT segment_id, web_activity_type_id, min(segment_name) AS segment_name,
+       min(web_activity_bucket_name) AS web_activity_bucket_name,
+       count(DISTINCT action_type_id) AS action_types
+FROM activity_config GROUP BY segment_id, web_activity_type_id
+"""
+
+SETTINGS_TABLES_SQL = "SELECT feature_id, feature_name, data_source_cat, final_wt FROM predictor_catalog"
+
 
 def predictor_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of every predictor of the latest opportunity rows."""
