@@ -8,6 +8,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .lookup import lookup_join
+
 EARTH_RADIUS_KM = 6371.0
 # Grid used by the nearest-address join: cells of this many degrees of latitude
 # (55.6 km, wider than the default search radius).
@@ -73,6 +75,11 @@ def nearest_address(points: DataFrame, gazetteer: DataFrame, key_col: str, lat_c
     to every cell that can hold an address within the radius: neighbouring
     latitude rows, and a longitude span that widens towards the poles and
     wraps at 180 degrees.  The join is then an equi-join on the cell.
+
+    Distinct coordinates are matched, not keys: IP-derived points sit on a
+    few city centres, so many keys share one point and would otherwise each
+    be paired with every address of its cells.  The matches join back to the
+    keys on the coordinates (broadcast when their count is small).
     """
     cell_km = CELL_DEGREES * math.pi * EARTH_RADIUS_KM / 180
     lat_span = int(math.ceil(radius_km / cell_km))
@@ -87,19 +94,20 @@ def nearest_address(points: DataFrame, gazetteer: DataFrame, key_col: str, lat_c
                                                          F.lit(math.sin(radius_km / EARTH_RADIUS_KM)) / cos_reach)))))
     cells_wide = F.least(F.lit(n // 2), F.ceil(half_width / CELL_DEGREES).cast("int") + 1)
     base_lon = _lon_cell(F.col("__plon"))
-    expanded = (pts
+    spots = pts.select("__plat", "__plon").distinct()
+    expanded = (spots
                 .withColumn("__dlat", F.explode(F.sequence(F.lit(-lat_span), F.lit(lat_span))))
                 .withColumn("__dlon", F.explode(F.sequence(-cells_wide, cells_wide)))
-                .select(key_col, "__plat", "__plon",
+                .select("__plat", "__plon",
                         (_lat_cell(F.col("__plat")) + F.col("__dlat")).alias("__clat"),
                         F.pmod(base_lon + F.col("__dlon"), F.lit(n)).alias("__clon"))
-                .dropDuplicates([key_col, "__clat", "__clon"]))
+                .dropDuplicates(["__plat", "__plon", "__clat", "__clon"]))
     gaz = gazetteer.select("gaz_id", "address", F.col("latitude").alias("__glat"), F.col("longitude").alias("__glon"),
                            _lat_cell(F.col("latitude")).alias("__clat"), _lon_cell(F.col("longitude")).alias("__clon"))
     pairs = expanded.join(gaz, ["__clat", "__clon"])
     pairs = pairs.withColumn("__d", haversine_km(F.col("__plat"), F.col("__plon"), F.col("__glat"), F.col("__glon")))
     best = (pairs.filter(F.col("__d") <= radius_km)
-            .groupBy(key_col)
+            .groupBy("__plat", "__plon")
             .agg(F.min(F.struct(F.col("__d"), F.col("gaz_id"), F.col("address"))).alias("__b")))
-    return (pts.select(key_col).join(best, key_col, "left")
+    return (lookup_join(pts, best, ["__plat", "__plon"], "left")
             .select(key_col, F.col("__b.address").alias("address"), F.col("__b.__d").alias("distance_km")))
