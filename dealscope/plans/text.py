@@ -12,6 +12,38 @@ from ..sources.store import read_stored, write_table
 from ..sources.tables import read_table
 
 
+# --- What the lexicon queries compute, as SQL over the same tables (DuckDB). ---
+
+LEXICON_SCAN_SQL = """
+SELECT lower(term) AS term, arg_max(weight, entry_id) AS weight
+FROM lexicon_entries
+WHERE kind = 'word' AND term IS NOT NULL AND weight IS NOT NULL
+GROUP BY lower(term)
+"""
+
+CONCEPT_SCAN_SQL = """
+SELECT lower(trim(term)) AS text, pleasantness, attention, sensitivity, aptitude, polarity
+FROM lexicon_entries WHERE kind = 'concept'
+QUALIFY row_number() OVER (PARTITION BY lower(trim(term)) ORDER BY entry_id DESC) = 1
+"""
+
+SENSE_SCORES_SQL = """
+WITH s AS (
+  SELECT lower(trim(term)) AS term,
+         CASE pos WHEN 'n' THEN 'noun' WHEN 'a' THEN 'adjective' WHEN 'r' THEN 'adverb'
+                  WHEN 'v' THEN 'verb' WHEN 's' THEN 'verb' END AS tag_class,
+         pos_score, neg_score
+  FROM lexicon_entries WHERE kind = 'sense'
+)
+SELECT term, tag_class, avg(pos_score) AS pos_mean, avg(neg_score) AS neg_mean,
+       (coalesce(sum(pos_score), 0) - coalesce(sum(neg_score), 0))
+       / (count(*) FILTER (WHERE pos_score > 0) + count(*) FILTER (WHERE neg_score > 0)) AS net
+FROM s WHERE tag_class IS NOT NULL
+GROUP BY term, tag_class
+HAVING count(*) FILTER (WHERE pos_score > 0) + count(*) FILTER (WHERE neg_score > 0) > 0
+"""
+
+
 def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, "opinion_texts"), S.Lexicons(read_table(spark, root, "lexicon_entries"))
 

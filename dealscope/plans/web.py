@@ -226,6 +226,16 @@ SELECT a.idvisit, CAST(a.action_pos AS INTEGER) AS action_pos, l.action_id, l.ty
 FROM a JOIN action_log l ON a.act.page_title = l.name
 """
 
+WEB_SEGMENT_TAG_SQL = f"""
+WITH a AS (
+  SELECT idvisit, generate_subscripts(actions, 1) AS action_pos, unnest(actions) AS act
+  FROM {_ONE_COPY_SQL}
+)
+SELECT a.idvisit, CAST(a.action_pos AS INTEGER) AS action_pos, l.action_id, c.segment_id, c.web_activity_type_id
+FROM a JOIN action_log l ON a.act.page_title = l.name
+LEFT JOIN activity_config c ON l.type = c.action_type_id
+"""
+
 # Matched actions tagged with their activity, and the recency buckets of a
 # 180-day horizon split 10/15/20/25/30 percent: day offsets 0, 18, 45, 81, 126, 180.
 _COUNTS_SQL = f"""
