@@ -43,6 +43,101 @@ GROUP BY term, tag_class
 HAVING count(*) FILTER (WHERE pos_score > 0) + count(*) FILTER (WHERE neg_score > 0) > 0
 """
 
+# Text to lemma rows.  Contractions are expanded as whole words, the two
+# irregular negations first; sentences split at runs of . ! ?, tokens at
+# white space, keeping a-z, '-' and '/'.
+_CONTRACTIONS_SQL = [
+    (r"\bcan''t\b", "can not"),
+    (r"\bwon''t\b", "will not"),
+    (r"n''t\b", " not"),
+    (r"''m\b", " am"),
+    (r"''re\b", " are"),
+    (r"''ve\b", " have"),
+    (r"''ll\b", " will"),
+    (r"''d\b", " would"),
+]
+
+
+def _expanded_sql(col: str) -> str:
+    out = col
+    for pattern, replacement in _CONTRACTIONS_SQL:
+        out = f"regexp_replace({out}, '{pattern}', '{replacement}', 'g')"
+    return out
+
+
+_LEMMA_ROWS_SQL = f"""
+lem AS (
+  SELECT lower(trim(term)) AS t, arg_max(lemma, entry_id) AS lemma
+  FROM lexicon_entries WHERE kind = 'lemma' AND lemma IS NOT NULL GROUP BY 1
+),
+norm AS (SELECT text_id, {_expanded_sql("lower(text)")} AS t FROM opinion_texts),
+sents AS (
+  SELECT text_id,
+         list_filter(list_transform(string_split_regex(t, '[.!?]+'),
+                                    lambda s: list_filter(list_transform(string_split_regex(s, '\\s+'),
+                                                                    lambda x: regexp_replace(x, '[^a-z/-]', '', 'g')),
+                                                     lambda x: x <> '')),
+                     lambda a: len(a) > 0) AS ss
+  FROM norm WHERE t IS NOT NULL
+),
+sent AS (SELECT text_id, generate_subscripts(ss, 1) AS sentence_no, unnest(ss) AS toks FROM sents),
+tok AS (SELECT text_id, sentence_no, generate_subscripts(toks, 1) AS token_no, unnest(toks) AS token FROM sent),
+lemmas AS (
+  SELECT text_id, CAST(sentence_no AS INTEGER) AS sentence_no, CAST(token_no AS INTEGER) AS token_no, token,
+         coalesce(lem.lemma, token) AS lemma
+  FROM tok LEFT JOIN lem ON tok.token = lem.t
+)"""
+
+TOKENIZE_CORPUS_SQL = f"WITH {_LEMMA_ROWS_SQL}\nSELECT text_id, sentence_no, token_no, token, lemma FROM lemmas"
+
+_SENTENCE_PARTS_SQL = _LEMMA_ROWS_SQL + """,
+words AS (
+  SELECT lower(trim(term)) AS t, arg_max(weight, entry_id) AS w
+  FROM lexicon_entries WHERE kind = 'word' AND weight IS NOT NULL GROUP BY 1
+),
+phrases AS (
+  SELECT lower(trim(term)) AS t, arg_max(weight, entry_id) AS w
+  FROM lexicon_entries WHERE kind = 'phrase' AND weight IS NOT NULL GROUP BY 1
+),
+cut AS (SELECT *, regexp_replace(lemma, '[^a-z]', '', 'g') AS c FROM lemmas),
+word_rows AS (
+  SELECT cut.text_id, cut.sentence_no, coalesce(words.w, 0.0) AS w
+  FROM cut LEFT JOIN lem ON cut.c = lem.t LEFT JOIN words ON coalesce(lem.lemma, cut.c) = words.t
+),
+word_sent AS (
+  SELECT text_id, sentence_no, sum(w) / sqrt(count(*)) AS score FROM word_rows GROUP BY text_id, sentence_no
+),
+sent_lemmas AS (
+  SELECT text_id, sentence_no, list(lemma ORDER BY token_no) AS l FROM lemmas GROUP BY text_id, sentence_no
+),
+max_n AS (SELECT coalesce(max(len(string_split(t, ' '))), 0) AS m FROM phrases),
+sized AS (SELECT text_id, sentence_no, l, unnest(range(1, (SELECT m FROM max_n) + 1)) AS n FROM sent_lemmas),
+grams AS (
+  SELECT text_id, sentence_no, n, array_to_string(l[i:i + n - 1], ' ') AS g
+  FROM (SELECT *, unnest(range(1, len(l) - n + 2)) AS i FROM sized WHERE len(l) >= n)
+),
+phrase_sent AS (
+  SELECT grams.text_id, grams.sentence_no, CAST(grams.n AS INTEGER) AS n, max(coalesce(phrases.w, 0.0)) AS best
+  FROM grams LEFT JOIN phrases ON grams.g = phrases.t
+  GROUP BY grams.text_id, grams.sentence_no, grams.n
+)"""
+
+WORD_SCORES_SQL = f"WITH {_SENTENCE_PARTS_SQL}\nSELECT text_id, sentence_no, score FROM word_sent"
+
+PHRASE_SCORES_SQL = f"WITH {_SENTENCE_PARTS_SQL}\nSELECT text_id, sentence_no, n, best FROM phrase_sent"
+
+LEXICON_SENTIMENT_SQL = f"""WITH {_SENTENCE_PARTS_SQL},
+sentence_scores AS (
+  SELECT w.text_id, w.sentence_no,
+         CASE WHEN max(p.best) > 0 THEN max(p.best) ELSE any_value(w.score) END AS s
+  FROM word_sent w LEFT JOIN phrase_sent p USING (text_id, sentence_no)
+  GROUP BY w.text_id, w.sentence_no
+),
+text_scores AS (SELECT text_id, sum(s) / sqrt(count(*)) AS score FROM sentence_scores GROUP BY text_id)
+SELECT o.text_id, coalesce(t.score, 0.0) AS score
+FROM opinion_texts o LEFT JOIN text_scores t USING (text_id)
+"""
+
 
 def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, "opinion_texts"), S.Lexicons(read_table(spark, root, "lexicon_entries"))
