@@ -16,7 +16,9 @@ LATIN_1 = "ISO-8859-1"
 # CSV options that make writing and reading back exact: NULL is an empty
 # field, an empty string is a quoted empty field (Spark's default), quotes
 # are doubled, values may span lines.
-CSV_WRITE = {"escape": '"', "nullValue": ""}
+# Spark's CSV writer trims leading and trailing blanks unless told not to.
+CSV_WRITE = {"escape": '"', "nullValue": "", "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false"}
 # The reader maps both an empty field and a quoted empty field to its null
 # value, so quoted empty fields are read as a marker and turned back into "".
 _EMPTY_MARK = "\u0000empty\u0000"

@@ -35,6 +35,7 @@ def land_batch(batch: DataFrame, ranges: DataFrame, landing_path: str, quarantin
     landed, quarantine = web.land_visits(batch, ranges)
     existing = _stored(spark, landing_path)
     if existing is not None:
+        # One row per visit date of the batch: a calendar-bounded table.
         dates = landed.select("server_date").distinct()
         seen = existing.join(F.broadcast(dates), "server_date", "left_semi").select("idvisit").distinct()
         landed = landed.join(seen, "idvisit", "left_anti")
@@ -47,14 +48,17 @@ def land_batch(batch: DataFrame, ranges: DataFrame, landing_path: str, quarantin
 
 def start_visit_landing(spark: SparkSession, source: str, schema: StructType, ranges: DataFrame,
                         landing_path: str, quarantine_path: str, checkpoint: str, fmt: str = "parquet",
-                        files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                        files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
     """Start the landing stream over visit files in ``source``.
 
     With ``available_now`` the stream processes every file present and
     stops; otherwise it keeps running and picks up new files.
+    ``files_per_batch`` caps the files of one micro-batch (None: no cap).
     """
-    stream = (spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch)
-              .load(source))
+    reader = spark.readStream.schema(schema).format(fmt)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.load(source)
     writer = (stream.writeStream.foreachBatch(
         lambda batch, _batch_id: land_batch(batch, ranges, landing_path, quarantine_path))
         .option("checkpointLocation", checkpoint))

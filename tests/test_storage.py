@@ -27,8 +27,10 @@ def test_reset_and_extend(spark):
 
 
 def test_csv_round_trip(spark, tmp_path):
-    # Made-up text with separators, quotes, line breaks and accents.
-    rows = [(1, 'a, "quoted"', "línea\nnueva", None), (2, "", None, 1.5e-7), (3, None, "x", 2.0)]
+    # Made-up text with separators, quotes, line breaks, accents and blanks
+    # at either end.
+    rows = [(1, 'a, "quoted"', "línea\nnueva", None), (2, "", None, 1.5e-7), (3, None, "x", 2.0),
+            (4, " NO", "tail ", float("inf")), (5, "  ", "\tx\t", -0.0)]
     df = spark.createDataFrame(rows, "id long, a string, b string, c double")
     path = str(tmp_path / "out")
     write_csv(df, path)
