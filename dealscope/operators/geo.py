@@ -8,8 +8,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .lookup import lookup_join
-
 EARTH_RADIUS_KM = 6371.0
 # Grid used by the nearest-address join: cells of this many degrees of latitude
 # (55.6 km, wider than the default search radius).
@@ -79,7 +77,7 @@ def nearest_address(points: DataFrame, gazetteer: DataFrame, key_col: str, lat_c
     Distinct coordinates are matched, not keys: IP-derived points sit on a
     few city centres, so many keys share one point and would otherwise each
     be paired with every address of its cells.  The matches join back to the
-    keys on the coordinates (broadcast when their count is small).
+    keys on the coordinates (adaptive execution broadcasts them when small).
     """
     cell_km = CELL_DEGREES * math.pi * EARTH_RADIUS_KM / 180
     lat_span = int(math.ceil(radius_km / cell_km))
@@ -109,5 +107,5 @@ def nearest_address(points: DataFrame, gazetteer: DataFrame, key_col: str, lat_c
     best = (pairs.filter(F.col("__d") <= radius_km)
             .groupBy("__plat", "__plon")
             .agg(F.min(F.struct(F.col("__d"), F.col("gaz_id"), F.col("address"))).alias("__b")))
-    return (lookup_join(pts, best, ["__plat", "__plon"], "left")
+    return (pts.join(best, ["__plat", "__plon"], "left")
             .select(key_col, F.col("__b.address").alias("address"), F.col("__b.__d").alias("distance_km")))

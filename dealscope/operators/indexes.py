@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import bounded_index, paired_distance
-from .lookup import lookup_join
 from .quantiles import exact_quantiles
 
 # Catalog data-source categories and the short names used in score columns.
@@ -49,7 +48,7 @@ def stage_duration_index(stage_facts: DataFrame, include_value: str = "NO",
         bounds = included.groupBy(*keys).agg(F.min(duration).alias("min"), F.max(duration).alias("max"))
         medians = exact_quantiles(included, "stage_duration_in_days", [0.5], keys, ["median"]).drop("n")
         stats = bounds.join(medians, keys, "left")
-    joined = lookup_join(included, stats, keys, "left")
+    joined = included.join(stats, keys, "left")
     return joined.select(
         "stage_fact_pk", "product_code", "stage_name",
         "min", "max", "median",

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.classes import CLASS_NAMES
-from .lookup import lookup_join
 from .quantiles import exact_quantiles
 
 
@@ -126,9 +125,9 @@ def box_stats(df: DataFrame, value: str, group: str, approximate: bool = False)
                                         _pct(F.col("x"), 0.75, True).alias("q3"))
     else:
         quart = exact_quantiles(vals, "x", [0.25, 0.5, 0.75], [group], ["q1", "median", "q3"]).drop("n")
-    # One row per group: broadcast when small, so a hot group is not shuffled
-    # to one task; the per-group aggregate below is partial.
-    fenced = lookup_join(vals, quart, group, "inner")
+    # One row per group, computed: adaptive execution broadcasts it when small
+    # or splits a hot group of the shuffled join; the aggregate below is partial.
+    fenced = vals.join(quart, group)
     iqr = F.col("q3") - F.col("q1")
     low, high = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     return fenced.groupBy(group, "q1", "median", "q3").agg(
