@@ -10,9 +10,10 @@ MAX_BROADCAST_ROWS = 5_000_000
 
 
 def fits_broadcast(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``table`` has at most ``max_rows`` rows.  The count stops
-    after ``max_rows + 1`` rows, so checking a huge table stays cheap."""
-    return table.limit(max_rows + 1).count() <= max_rows
+    """True when ``table`` has at most ``max_rows`` rows.  A plain count is a
+    partial aggregate over all tasks (a limit first would gather the rows in
+    one task)."""
+    return table.count() <= max_rows
 
 
 def lookup_join(left: DataFrame, table: DataFrame, on, how: str = "left",
