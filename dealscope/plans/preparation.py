@@ -76,6 +76,47 @@ IDEAL_POINT_SQL = (
         f"UNION ALL SELECT NULL, '{c}', avg({c}), true FROM filled"
         for c in FEATURES))
 
+# The columns of crm_records, in table order.
+CRM_COLUMNS = ("vs_id", "customer_id", "opportunity_id", "customer_name", "opportunity_name", "product",
+               "product_id", "customer_billing_address", "domain", "contact_email", "matching_key",
+               "matched_status", "qty", "earliest_year", "latest_year", "current_ss", "price", "revenue",
+               "opportunity_value", *[f"num_days_ss{i}" for i in range(1, 11)], "days_in_curr_ss",
+               "last_refreshed_date")
+
+
+def _distinct_values_sql(c: str) -> str:
+    """Distinct non-NULL values of a column, NaN counted as NULL."""
+    return (f"count(DISTINCT CASE WHEN lower(CAST({c} AS VARCHAR)) = 'nan' THEN NULL ELSE {c} END)")
+
+
+DROP_CONSTANT_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position FROM crm_records HAVING {_distinct_values_sql(c)} > 1"
+    for i, c in enumerate(CRM_COLUMNS))
+
+KEEP_NUMERIC_COLUMNS_SQL = """
+SELECT column_name, CAST(ordinal_position AS INTEGER) AS position
+FROM information_schema.columns
+WHERE table_name = 'crm_records'
+  AND (data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'FLOAT', 'DOUBLE')
+       OR data_type LIKE 'DECIMAL%')
+"""
+
+_NUMERIC_SQL = ", ".join(f"{_distinct_values_sql(c)} >= 2" for c in
+                         ("vs_id", "qty", "earliest_year", "latest_year", "current_ss", "price", "revenue",
+                          "opportunity_value", *[f"num_days_ss{i}" for i in range(1, 11)], "days_in_curr_ss"))
+
+INPUT_SUMMARY_SQL = f"""
+WITH latest AS (
+  SELECT * FROM crm_records WHERE last_refreshed_date = (SELECT max(last_refreshed_date) FROM crm_records)
+),
+flags AS (SELECT count(*) AS n, list_value({_NUMERIC_SQL}) AS f FROM latest),
+cols AS (SELECT count(*) AS c FROM information_schema.columns WHERE table_name = 'crm_records')
+SELECT n AS rows, CAST(c AS INTEGER) AS columns,
+       CAST(len(list_filter(f, lambda x: x)) AS INTEGER) AS predictors,
+       CAST(c - len(list_filter(f, lambda x: x)) AS INTEGER) AS attributes
+FROM flags, cols
+"""
+
 def _rows(spark: SparkSession, root: str) -> DataFrame:
     return opportunity_rows(read_table(spark, root, "crm_records"))
 

@@ -45,6 +45,27 @@ def _predictor_stats_sql() -> str:
 
 PREDICTOR_STATS_SQL = _predictor_stats_sql()
 
+
+def _group_stats_sql() -> str:
+    from .preparation import OPPORTUNITY_ROWS_CTE
+    stacked = "\nUNION ALL\n".join(f"SELECT id, '{c}' AS column_name, {c} AS v FROM opp" for c in FEATURES)
+    return f"""WITH {OPPORTUNITY_ROWS_CTE},
+long AS ({stacked}),
+groups AS (SELECT DISTINCT feature_sub_type AS group_name, feature_name FROM predictor_catalog
+           WHERE feature_sub_type IS NOT NULL),
+totals AS (
+  SELECT long.id, groups.group_name, coalesce(sum(long.v), 0.0) AS t
+  FROM long JOIN groups ON long.column_name = groups.feature_name
+  GROUP BY long.id, groups.group_name
+)
+SELECT group_name, min(t) AS min, max(t) AS max, avg(t) AS mean, quantile_cont(t, 0.5) AS median,
+       stddev_samp(t) AS std, var_samp(t) AS var,
+       (quantile_cont(t, 0.75) - quantile_cont(t, 0.25)) / 2 AS qdev
+FROM totals GROUP BY group_name"""
+
+
+GROUP_STATS_SQL = _group_stats_sql()
+
 BOX_STATS_SQL = f"""
 WITH v AS (SELECT product, {_no_nan_sql("price")} AS x FROM crm_records),
 q AS (SELECT product, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
