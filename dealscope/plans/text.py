@@ -111,32 +111,96 @@ sent_lemmas AS (
   SELECT text_id, sentence_no, list(lemma ORDER BY token_no) AS l FROM lemmas GROUP BY text_id, sentence_no
 ),
 max_n AS (SELECT coalesce(max(len(string_split(t, ' '))), 0) AS m FROM phrases),
-sized AS (SELECT text_id, sentence_no, l, unnest(range(1, (SELECT m FROM max_n) + 1)) AS n FROM sent_lemmas),
+sized AS (SELECT text_id, sentence_no, l, unnest(range(1, greatest((SELECT m FROM max_n), 3) + 1)) AS n
+          FROM sent_lemmas),
 grams AS (
-  SELECT text_id, sentence_no, n, array_to_string(l[i:i + n - 1], ' ') AS g
+  SELECT text_id, sentence_no, n, i AS start, array_to_string(l[i:i + n - 1], ' ') AS g
   FROM (SELECT *, unnest(range(1, len(l) - n + 2)) AS i FROM sized WHERE len(l) >= n)
 ),
 phrase_sent AS (
   SELECT grams.text_id, grams.sentence_no, CAST(grams.n AS INTEGER) AS n, max(coalesce(phrases.w, 0.0)) AS best
   FROM grams LEFT JOIN phrases ON grams.g = phrases.t
+  WHERE grams.n <= (SELECT m FROM max_n)
   GROUP BY grams.text_id, grams.sentence_no, grams.n
+),
+tags AS (
+  SELECT lower(trim(term)) AS t, arg_max(pos, entry_id) AS pos
+  FROM lexicon_entries WHERE kind = 'tag' AND pos IS NOT NULL GROUP BY 1
+),
+senses AS (""" + SENSE_SCORES_SQL + """),
+sense_rows AS (
+  SELECT l.text_id, l.sentence_no, senses.net
+  FROM lemmas l LEFT JOIN tags ON l.lemma = tags.t
+  LEFT JOIN senses ON senses.term = l.lemma AND senses.tag_class =
+       CASE WHEN coalesce(tags.pos, 'NN') LIKE 'NN%' THEN 'noun' WHEN tags.pos LIKE 'JJ%' THEN 'adjective'
+            WHEN tags.pos LIKE 'RB%' THEN 'adverb' WHEN tags.pos LIKE 'VB%' THEN 'verb' ELSE 'noun' END
+),
+sense_sent AS (
+  SELECT text_id, sentence_no,
+         CASE WHEN count(net) > 0 THEN 5.0 * (sum(net) / sqrt(count(net))) ELSE 0.0 END AS score
+  FROM sense_rows GROUP BY text_id, sentence_no
+),
+concepts AS (
+  SELECT lower(trim(term)) AS t, pleasantness, attention, sensitivity, aptitude, polarity
+  FROM lexicon_entries WHERE kind = 'concept'
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(term)) ORDER BY entry_id DESC) = 1
+),
+concept_hits AS (
+  SELECT grams.text_id, grams.sentence_no, CAST(grams.n AS INTEGER) AS n, CAST(grams.start AS INTEGER) AS start,
+         concepts.pleasantness, concepts.attention, concepts.sensitivity, concepts.aptitude, concepts.polarity
+  FROM grams JOIN concepts ON grams.g = concepts.t
+  WHERE grams.n <= 3
+),
+concept_n AS (
+  SELECT text_id, sentence_no, n, 5.0 * (sum(polarity) / count(polarity)) AS s
+  FROM concept_hits GROUP BY text_id, sentence_no, n HAVING count(polarity) > 0
+),
+concept_sent AS (
+  SELECT w.text_id, w.sentence_no, coalesce(c.s, 0.0) AS score
+  FROM word_sent w LEFT JOIN (
+    SELECT * FROM concept_n
+    QUALIFY row_number() OVER (PARTITION BY text_id, sentence_no ORDER BY abs(s) DESC, n) = 1
+  ) c USING (text_id, sentence_no)
 )"""
 
 WORD_SCORES_SQL = f"WITH {_SENTENCE_PARTS_SQL}\nSELECT text_id, sentence_no, score FROM word_sent"
 
 PHRASE_SCORES_SQL = f"WITH {_SENTENCE_PARTS_SQL}\nSELECT text_id, sentence_no, n, best FROM phrase_sent"
 
-LEXICON_SENTIMENT_SQL = f"""WITH {_SENTENCE_PARTS_SQL},
-sentence_scores AS (
+_TEXT_SCORES_SQL = f"""WITH {_SENTENCE_PARTS_SQL},
+simple_sent AS (
   SELECT w.text_id, w.sentence_no,
          CASE WHEN max(p.best) > 0 THEN max(p.best) ELSE any_value(w.score) END AS s
   FROM word_sent w LEFT JOIN phrase_sent p USING (text_id, sentence_no)
   GROUP BY w.text_id, w.sentence_no
 ),
-text_scores AS (SELECT text_id, sum(s) / sqrt(count(*)) AS score FROM sentence_scores GROUP BY text_id)
-SELECT o.text_id, coalesce(t.score, 0.0) AS score
-FROM opinion_texts o LEFT JOIN text_scores t USING (text_id)
-"""
+rolled AS (
+  SELECT text_id, sum(s.s) / sqrt(count(*)) AS simple, sum(n.score) / sqrt(count(*)) AS senses,
+         sum(c.score) / sqrt(count(*)) AS concepts
+  FROM simple_sent s JOIN sense_sent n USING (text_id, sentence_no) JOIN concept_sent c USING (text_id, sentence_no)
+  GROUP BY text_id
+),
+scores AS (
+  SELECT o.text_id, coalesce(r.simple, 0.0) AS simple, coalesce(r.senses, 0.0) AS senses,
+         coalesce(r.concepts, 0.0) AS concepts
+  FROM opinion_texts o LEFT JOIN rolled r USING (text_id)
+)"""
+
+LEXICON_SENTIMENT_SQL = f"{_TEXT_SCORES_SQL}\nSELECT text_id, simple AS score FROM scores"
+
+SENSE_SENTIMENT_SQL = f"{_TEXT_SCORES_SQL}\nSELECT text_id, senses AS score FROM scores"
+
+CONCEPT_SENTIMENT_SQL = f"{_TEXT_SCORES_SQL}\nSELECT text_id, concepts AS score FROM scores"
+
+CONCEPT_MATCHES_SQL = (f"WITH {_SENTENCE_PARTS_SQL}\nSELECT text_id, sentence_no, n, start, pleasantness, "
+                       "attention, sensitivity, aptitude, polarity FROM concept_hits")
+
+TWO_STEP_SENTIMENT_SQL = (f"{_TEXT_SCORES_SQL}\nSELECT text_id, CASE WHEN sign(simple) = sign(senses) "
+                          "THEN (simple + senses) / 2 ELSE simple END AS score FROM scores")
+
+# Weights 0.7 and 0.3 of the lexicon and sense analysers, L1-normalized.
+WEIGHTED_SENTIMENT_SQL = (f"{_TEXT_SCORES_SQL}\nSELECT text_id, simple * (0.7 / 1.0) + senses * (0.3 / 1.0) "
+                          "AS score FROM scores")
 
 
 def _inputs(spark: SparkSession, root: str):
