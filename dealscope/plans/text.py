@@ -203,6 +203,46 @@ WEIGHTED_SENTIMENT_SQL = (f"{_TEXT_SCORES_SQL}\nSELECT text_id, simple * (0.7 /
                           "AS score FROM scores")
 
 
+_TWO_STEP_SQL = "CASE WHEN sign(simple) = sign(senses) THEN (simple + senses) / 2 ELSE simple END"
+_WEIGHTED_SQL = "simple * (0.7 / 1.0) + senses * (0.3 / 1.0)"
+# Rounded score, clamped to [-5, 5], to its label.
+_LABEL_SQL = ("CASE CAST(round_even(least(greatest({s}, -5.0), 5.0), 0) AS INTEGER) "
+              "WHEN -5 THEN 'VeryNegative' WHEN -4 THEN 'VeryNegative' WHEN -3 THEN 'Negative' "
+              "WHEN -2 THEN 'Negative' WHEN -1 THEN 'SomewhatNegative' WHEN 0 THEN 'Neutral' "
+              "WHEN 1 THEN 'SomewhatPositive' WHEN 2 THEN 'SomewhatPositive' WHEN 3 THEN 'Positive' "
+              "WHEN 4 THEN 'Positive' WHEN 5 THEN 'VeryPositive' END")
+
+SENTIMENT_LABELS_SQL = (f"{_TEXT_SCORES_SQL}\nSELECT text_id, simple AS score, {_LABEL_SQL.format(s='simple')} "
+                        "AS label FROM scores")
+
+SENTIMENT_CONFUSION_SQL = f"""{_TEXT_SCORES_SQL},
+judged AS (SELECT s.*, o.label FROM scores s JOIN opinion_texts o USING (text_id) WHERE o.label IS NOT NULL),
+long AS (
+  SELECT 'Simple' AS analyser, simple AS score, label FROM judged
+  UNION ALL SELECT 'SentiWordNet', senses, label FROM judged
+  UNION ALL SELECT 'SenticNet', concepts, label FROM judged
+  UNION ALL SELECT 'TwoStep', {_TWO_STEP_SQL}, label FROM judged
+  UNION ALL SELECT 'Weighted', {_WEIGHTED_SQL}, label FROM judged
+)
+SELECT analyser, count(*) FILTER (WHERE score < 0 AND label = -1) AS tp,
+       count(*) FILTER (WHERE score < 0 AND label = 1) AS fp,
+       count(*) FILTER (WHERE score >= 0 AND label = 1) AS tn,
+       count(*) FILTER (WHERE score >= 0 AND label = -1) AS fn
+FROM long GROUP BY analyser"""
+
+COMPARE_ANALYSERS_SQL = f"""{_TEXT_SCORES_SQL}
+SELECT text_id, simple, senses AS sentiwordnet, concepts AS senticnet,
+       NOT (sign(simple) = sign(senses) AND sign(senses) = sign(concepts)) AS signs_differ,
+       greatest(abs(simple), abs(senses), abs(concepts)) > 0.5 AS strong
+FROM scores"""
+
+SENTIMENT_BY_CUSTOMER_SQL = f"""{_TEXT_SCORES_SQL}
+SELECT o.customer_id, o.source, count(*) AS texts, avg(s.simple) AS mean_score,
+       count(*) FILTER (WHERE s.simple > 0) AS positive, count(*) FILTER (WHERE s.simple < 0) AS negative
+FROM scores s JOIN opinion_texts o USING (text_id)
+WHERE o.customer_id IS NOT NULL
+GROUP BY o.customer_id, o.source"""
+
 def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, "opinion_texts"), S.Lexicons(read_table(spark, root, "lexicon_entries"))
 
