@@ -22,6 +22,7 @@ from ..functions.numeric import nan_to_null
 from ..session import shared_dir
 from . import prepare
 from .kmeans import assign_to_ranked, fit_kmeans, rank_centers
+from .lookup import lookup_join
 
 _G = "__group"
 
@@ -48,7 +49,9 @@ def drop_to_zero(df: DataFrame, features: Sequence[str], group_col: str | None,
     base = df if group_col else df.withColumn(_G, F.lit(0))
     flags = base.groupBy(*keys).agg(*[
         ((F.count(c) > 0) & (F.min(c) < F.max(c))).alias(f"__keep_{c}") for c in features])
-    joined = base.join(F.broadcast(flags), keys, "left")
+    # One flag row per group: a single row without grouping, else as many rows
+    # as groups, which a count bounds before any broadcast.
+    joined = lookup_join(base, flags, keys, "left") if group_col else base.join(F.broadcast(flags), keys, "left")
     out = []
     for c in base.columns:
         if c in features:
@@ -98,7 +101,7 @@ def classify(rows: DataFrame, features: Sequence[str], factors: dict[str, float]
         ok = F.lit(True)
         if group_col:
             counts = rows.filter(F.col(group_col).isNotNull()).groupBy(group_col).count()
-            base = base.join(F.broadcast(counts), group_col, "left")
+            base = lookup_join(base, counts, group_col, "left")
             ok = F.coalesce(F.col("count") >= min_rows, F.lit(False))
         classes = (base.withColumn("cluster_class", F.when(ok, F.lit(0)).cast("int"))
                    .withColumn("distance_to_centroid", F.when(ok, F.lit(0.0)))
@@ -114,7 +117,7 @@ def classify(rows: DataFrame, features: Sequence[str], factors: dict[str, float]
     if group_col:
         counts = rows.filter(F.col(group_col).isNotNull()).groupBy(group_col).count()
         big = counts.filter(F.col("count") >= min_rows).select(group_col)
-        eligible = prepared.join(F.broadcast(big), group_col, "left_semi")
+        eligible = lookup_join(prepared, big, group_col, "left_semi")
     members = eligible.filter(~F.col("is_ideal"))
     base = rows.select("id", *groups)
     if members.limit(1).count() == 0:

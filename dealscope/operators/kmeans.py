@@ -25,6 +25,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 
 from ..errors import ConfigError, DataError
 from ..functions.classes import class_name
+from .lookup import lookup_join
 
 _GID = "__gid"
 _X = "__x"
@@ -244,7 +245,8 @@ def assign_to_ranked(rows: DataFrame, ranked: DataFrame, features: Sequence[str]
                      group_col: str | None = None) -> DataFrame:
     """Each row's class: the rank of its nearest centre (ties: lower rank).
     Adds ``cluster_class`` and ``distance_to_centroid``.  The ranked centres
-    are collected into one array per group and broadcast."""
+    are collected into one array per group; that table is broadcast when a
+    count shows it is small (always, without grouping: it is one row)."""
     keys = [group_col] if group_col else []
     packed = (ranked.groupBy(*keys) if keys else ranked.groupBy(F.lit(0).alias("__one")))
     packed = packed.agg(F.sort_array(F.collect_list(F.struct(F.col("cluster_class"), _vector(features).alias("v"))))
@@ -252,7 +254,7 @@ def assign_to_ranked(rows: DataFrame, ranked: DataFrame, features: Sequence[str]
     packed = packed.select(*(keys or ["__one"]), F.transform("__ranked", lambda s: s["v"]).alias("__cs"),
                            F.transform("__ranked", lambda s: s["cluster_class"]).alias("__cls"))
     if keys:
-        joined = rows.join(F.broadcast(packed), keys, "left")
+        joined = lookup_join(rows, packed, keys, "left")
     else:
         joined = rows.withColumn("__one", F.lit(0)).join(F.broadcast(packed), "__one", "left").drop("__one")
     near = _nearest(_vector(features), F.col("__cs"))
