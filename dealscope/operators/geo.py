@@ -12,6 +12,9 @@ EARTH_RADIUS_KM = 6371.0
 # Grid used by the nearest-address join: cells of this many degrees of latitude
 # (55.6 km, wider than the default search radius).
 CELL_DEGREES = 0.5
+# Finer grid searched first (5.6 km of latitude): settles points among dense
+# addresses without pairing them with whole coarse cells.
+FINE_CELL_DEGREES = 0.05
 
 
 def normalize_address(col: Column) -> Column:
@@ -50,17 +53,53 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-def _cells_per_ring() -> int:
-    return int(round(360 / CELL_DEGREES))
+def _cells_per_ring(size: float = CELL_DEGREES) -> int:
+    return int(round(360 / size))
 
 
-def _lat_cell(lat: Column) -> Column:
-    return F.floor((lat + 90) / CELL_DEGREES).cast("int")
+def _lat_cell(lat: Column, size: float = CELL_DEGREES) -> Column:
+    return F.floor((lat + 90) / size).cast("int")
 
 
-def _lon_cell(lon: Column) -> Column:
-    n = _cells_per_ring()
-    return F.pmod(F.floor((lon + 180) / CELL_DEGREES).cast("int"), F.lit(n))
+def _lon_cell(lon: Column, size: float = CELL_DEGREES) -> Column:
+    return F.pmod(F.floor((lon + 180) / size).cast("int"), F.lit(_cells_per_ring(size)))
+
+
+def _best_in_cells(spots: DataFrame, gazetteer: DataFrame, size: float, lat_span, lon_span) -> DataFrame:
+    """Per spot (``__plat``, ``__plon``): the nearest address, as a struct
+    (``__d``, ``gaz_id``, ``address``), among the addresses of the grid cells
+    of ``size`` degrees that lie within ``lat_span`` rows and ``lon_span``
+    columns (ints or columns) of the spot's own cell.  Spots without any
+    address in those cells are absent."""
+    n = _cells_per_ring(size)
+    lat_span, lon_span = (F.lit(v) if isinstance(v, int) else v for v in (lat_span, lon_span))
+    expanded = (spots
+                .withColumn("__dlat", F.explode(F.sequence(-lat_span, lat_span)))
+                .withColumn("__dlon", F.explode(F.sequence(-lon_span, lon_span)))
+                .select("__plat", "__plon",
+                        (_lat_cell(F.col("__plat"), size) + F.col("__dlat")).alias("__clat"),
+                        F.pmod(_lon_cell(F.col("__plon"), size) + F.col("__dlon"), F.lit(n)).alias("__clon"))
+                .dropDuplicates(["__plat", "__plon", "__clat", "__clon"]))
+    gaz = gazetteer.select("gaz_id", "address", F.col("latitude").alias("__glat"), F.col("longitude").alias("__glon"),
+                           _lat_cell(F.col("latitude"), size).alias("__clat"),
+                           _lon_cell(F.col("longitude"), size).alias("__clon"))
+    pairs = expanded.join(gaz, ["__clat", "__clon"])
+    pairs = pairs.withColumn("__d", haversine_km(F.col("__plat"), F.col("__plon"), F.col("__glat"), F.col("__glon")))
+    return pairs.groupBy("__plat", "__plon").agg(
+        F.min(F.struct(F.col("__d"), F.col("gaz_id"), F.col("address"))).alias("__b"))
+
+
+def _disk_inside_box(lat: Column, dist_km: Column, margin_degrees: float) -> Column:
+    """True when every point within ``dist_km`` of a point at latitude
+    ``lat`` lies less than ``margin_degrees`` away in latitude and in
+    longitude (the longitude reach measured at the disk's most poleward
+    latitude, which over-states it)."""
+    reach = F.degrees(dist_km / F.lit(EARTH_RADIUS_KM))
+    top = F.abs(lat) + reach
+    lon_reach = F.degrees(F.asin(F.least(F.lit(1.0), F.sin(dist_km / F.lit(EARTH_RADIUS_KM)) / F.cos(F.radians(top)))))
+    # A hair below the margin, so rounding in the cell numbers cannot matter.
+    m = margin_degrees * (1 - 1e-9)
+    return (reach < F.lit(m)) & (top < F.lit(90.0 - margin_degrees)) & (lon_reach < F.lit(m))
 
 
 def nearest_address(points: DataFrame, gazetteer: DataFrame, key_col: str, lat_col: str = "latitude",
@@ -69,21 +108,34 @@ def nearest_address(points: DataFrame, gazetteer: DataFrame, key_col: str, lat_c
     the smallest great-circle distance if within ``radius_km`` (lowest gaz_id
     on equal distance), else NULL address and distance.
 
-    Both sides are bucketed on a latitude/longitude grid.  A point is copied
-    to every cell that can hold an address within the radius: neighbouring
-    latitude rows, and a longitude span that widens towards the poles and
-    wraps at 180 degrees.  The join is then an equi-join on the cell.
-
     Distinct coordinates are matched, not keys: IP-derived points sit on a
     few city centres, so many keys share one point and would otherwise each
     be paired with every address of its cells.  The matches join back to the
     keys on the coordinates (adaptive execution broadcasts them when small).
+
+    The search runs on two latitude/longitude grids, each an equi-join on
+    the cell.  A fine grid comes first: a point is paired with the addresses
+    of its own fine cell and the eight around it, and its best match is
+    final when the disk through that match lies inside those nine cells (no
+    address outside them can be nearer).  Where addresses are dense - the
+    case where pairing with whole coarse cells would be costly - nearly
+    every point is settled here.  The remaining points are copied to every
+    coarse cell that can hold an address within the radius: neighbouring
+    latitude rows, and a longitude span that widens towards the poles and
+    wraps at 180 degrees.
     """
     cell_km = CELL_DEGREES * math.pi * EARTH_RADIUS_KM / 180
     lat_span = int(math.ceil(radius_km / cell_km))
     n = _cells_per_ring()
     pts = points.filter(F.col(lat_col).isNotNull() & F.col(lon_col).isNotNull()).select(
         F.col(key_col), F.col(lat_col).alias("__plat"), F.col(lon_col).alias("__plon"))
+    spots = pts.select("__plat", "__plon").distinct()
+
+    fine = _best_in_cells(spots, gazetteer, FINE_CELL_DEGREES, 1, 1)
+    settled = fine.filter(_disk_inside_box(F.col("__plat"), F.col("__b.__d"), FINE_CELL_DEGREES))
+    found_near = settled.filter(F.col("__b.__d") <= radius_km)
+
+    rest = spots.join(settled.select("__plat", "__plon"), ["__plat", "__plon"], "left_anti")
     # Longitude half-width in degrees at the most poleward latitude the radius reaches.
     reach = F.least(F.lit(90.0), F.abs(F.col("__plat")) + F.lit(math.degrees(radius_km / EARTH_RADIUS_KM)))
     cos_reach = F.cos(F.radians(reach))
@@ -91,21 +143,9 @@ def nearest_address(points: DataFrame, gazetteer: DataFrame, key_col: str, lat_c
         F.least(F.lit(180.0), F.degrees(F.asin(F.least(F.lit(1.0),
                                                          F.lit(math.sin(radius_km / EARTH_RADIUS_KM)) / cos_reach)))))
     cells_wide = F.least(F.lit(n // 2), F.ceil(half_width / CELL_DEGREES).cast("int") + 1)
-    base_lon = _lon_cell(F.col("__plon"))
-    spots = pts.select("__plat", "__plon").distinct()
-    expanded = (spots
-                .withColumn("__dlat", F.explode(F.sequence(F.lit(-lat_span), F.lit(lat_span))))
-                .withColumn("__dlon", F.explode(F.sequence(-cells_wide, cells_wide)))
-                .select("__plat", "__plon",
-                        (_lat_cell(F.col("__plat")) + F.col("__dlat")).alias("__clat"),
-                        F.pmod(base_lon + F.col("__dlon"), F.lit(n)).alias("__clon"))
-                .dropDuplicates(["__plat", "__plon", "__clat", "__clon"]))
-    gaz = gazetteer.select("gaz_id", "address", F.col("latitude").alias("__glat"), F.col("longitude").alias("__glon"),
-                           _lat_cell(F.col("latitude")).alias("__clat"), _lon_cell(F.col("longitude")).alias("__clon"))
-    pairs = expanded.join(gaz, ["__clat", "__clon"])
-    pairs = pairs.withColumn("__d", haversine_km(F.col("__plat"), F.col("__plon"), F.col("__glat"), F.col("__glon")))
-    best = (pairs.filter(F.col("__d") <= radius_km)
-            .groupBy("__plat", "__plon")
-            .agg(F.min(F.struct(F.col("__d"), F.col("gaz_id"), F.col("address"))).alias("__b")))
+    coarse = _best_in_cells(rest.withColumn("__w", cells_wide), gazetteer, CELL_DEGREES, lat_span, F.col("__w"))
+    found_far = coarse.filter(F.col("__b.__d") <= radius_km)
+
+    best = found_near.unionByName(found_far)
     return (pts.join(best, ["__plat", "__plon"], "left")
             .select(key_col, F.col("__b.address").alias("address"), F.col("__b.__d").alias("distance_km")))

@@ -69,6 +69,31 @@ def test_nearest_address_matches_brute_force(spark):
             assert got[i] == (None, None)
 
 
+def test_nearest_address_dense_and_sparse_match_brute_force(spark):
+    rng = random.Random(11)
+    # Made-up places: a dense town (settled on the fine grid), a sparse area
+    # (left to the coarse grid), empty sea, and many points on one spot.
+    town = [(52.0 + rng.uniform(-0.1, 0.1), 4.0 + rng.uniform(-0.1, 0.1)) for _ in range(1500)]
+    country = [(60.0 + rng.uniform(-0.5, 0.5), 20.0 + rng.uniform(-0.5, 0.5)) for _ in range(30)]
+    gaz = [(j, f"addr {j}", la, lo) for j, (la, lo) in enumerate(town + country)]
+    gaz.append((len(gaz), "twin", gaz[0][2], gaz[0][3]))
+    pts = ([(52.0 + rng.uniform(-0.12, 0.12), 4.0 + rng.uniform(-0.12, 0.12)) for _ in range(60)]
+           + [(60.0 + rng.uniform(-0.6, 0.6), 20.0 + rng.uniform(-0.6, 0.6)) for _ in range(40)]
+           + [(-30.0, -30.0), (gaz[0][2], gaz[0][3])] + [(52.05, 4.05)] * 5)
+    pts = [(i, la, lo) for i, (la, lo) in enumerate(pts)]
+    points = spark.createDataFrame(pts, "ip_from long, latitude double, longitude double")
+    gazetteer = spark.createDataFrame(gaz, "gaz_id long, address string, latitude double, longitude double")
+    got = {r.ip_from: (r.address, r.distance_km) for r in nearest_address(points, gazetteer, "ip_from").collect()}
+    assert len(got) == len(pts)
+    for i, la, lo in pts:
+        best = min((_haversine((la, lo), (g[2], g[3])), g[0], g[1]) for g in gaz)
+        if best[0] <= 50:
+            assert got[i][0] == best[2], i
+            assert abs(got[i][1] - best[0]) < 1e-6
+        else:
+            assert got[i] == (None, None)
+
+
 def test_haversine_across_date_line(spark):
     df = spark.createDataFrame([(0.0, 179.95, 0.0, -179.95)], "a double, b double, c double, d double")
     d = df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0]
