@@ -46,7 +46,7 @@ OR PERFORMANCE OF THIS SOFTWARE."""
 
 # A licence speaks of a license or of a permission.  Texts that do neither are
 # passed over before the costly steps.
-SUBJECT = r"(?i)licen|permission"
+SUBJECTS = ("licen", "permission")
 
 # Licence texts and the one-line notices that refer to a licence: (licence, text).
 KNOWN_LICENSES = (
@@ -84,10 +84,15 @@ def _digests(texts: DataFrame) -> DataFrame:
         F.array(F.sha2(F.array_join("_lines", " "), 256)), F.transform("_lines", lambda x: F.sha2(x, 256)))))
 
 
+def _on_subject() -> Column:
+    plain = F.lower("text")
+    return F.contains(plain, F.lit(SUBJECTS[0])) | F.contains(plain, F.lit(SUBJECTS[1]))
+
+
 def known_digests(known: DataFrame) -> DataFrame:
     """license and digest of each known text (license, text); fails on a text that
     the search would pass over."""
-    digest = F.when(F.rlike("text", F.lit(SUBJECT)), F.element_at("_units", 1)).otherwise(
+    digest = F.when(_on_subject(), F.element_at("_units", 1)).otherwise(
         F.raise_error(F.lit("a known licence text must speak of a license or a permission")))
     return _digests(known).select("license", digest.alias("digest")).distinct()
 
@@ -95,7 +100,7 @@ def known_digests(known: DataFrame) -> DataFrame:
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """doc_id, licenses (sorted, each once) and whole_text: whether the document
     as a whole is a known text.  Documents without a match get an empty list."""
-    spoken = docs.select("doc_id", "text").where(F.rlike("text", F.lit(SUBJECT)))
+    spoken = docs.select("doc_id", "text").where(_on_subject())
     units = _digests(spoken).select("doc_id", F.posexplode("_units").alias("_at", "digest"))
     found = units.join(known_digests(known), "digest")
     found = found.groupBy("doc_id").agg(F.array_sort(F.collect_set("license")).alias("licenses"),
