@@ -25,6 +25,7 @@ from .components import connected_components
 from .storage import stored
 from .words import BLANK_SEPARATED, mix, text_pieces, window_hashes, words_of
 
+SKETCH_BITS = 2048
 BANDS = np.unique(np.ceil(1.5 ** np.arange(0, 90)).astype(np.float64))  # least size of each band
 
 
@@ -123,20 +124,44 @@ def _sketch_keys(docs: DataFrame, like: Similarity) -> DataFrame:
     return docs.select("text").mapInArrow(keys, "key long, class long")
 
 
+def _bit_sketches(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """SKETCH_BITS parities of each of n sets: every shingle flips one bit."""
+    flipped = np.bincount(text * SKETCH_BITS + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=n * SKETCH_BITS)
+    return np.packbits((flipped & 1).astype(bool).reshape(n, SKETCH_BITS), axis=1)
+
+
 def _sets(texts: DataFrame, like: Similarity) -> DataFrame:
-    """class and shingles (sorted 64-bit hashes) of every text."""
+    """class, size, sketch (parity bits) and shingles (sorted 64-bit hashes) of every text."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_pieces(batches):
             hashes, text = shingle_sets(texts, like.width)
             end = np.searchsorted(text, np.arange(len(texts)), "right")
-            packed = [hashes[a:b].tobytes() for a, b in zip(np.append(0, end[:-1]), end)]
-            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(packed, pa.binary())], ["class", "shingles"])
+            start = np.append(0, end[:-1])
+            packed = [hashes[a:b].tobytes() for a, b in zip(start, end)]
+            bits = [x.tobytes() for i in range(0, len(texts), 1024) for x in _bit_sketches(
+                hashes[start[i]:end[min(i + 1023, len(texts) - 1)]], text[start[i]:end[min(i + 1023, len(texts) - 1)]] - i,
+                min(1024, len(texts) - i))]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0), pa.array(end - start), pa.array(bits, pa.binary()), pa.array(packed, pa.binary())],
+                ["class", "size", "sketch", "shingles"])
 
-    return texts.select("class", "text").mapInArrow(sets, "class long, shingles binary")
+    return texts.select("class", "text").mapInArrow(sets, "class long, size long, sketch binary, shingles binary")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+    """The pairs (a, b) whose sets are similar enough.
+
+    Two sketches differ in no more bits than the sets in shingles, so most pairs are
+    ruled out without their sets."""
+    def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+                           for i in (2, 3))
+            apart = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
+            both = batch.column(4).to_numpy()
+            keep = (100 + like.percent) * apart <= (100 - like.percent) * both
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
+
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (batch.column(i) for i in (2, 3))
@@ -147,8 +172,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
                 keep.append(like.linked(shared, len(x), len(y)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b").select("a", "b", "left", "right"))
-    return both.mapInArrow(verified, "a long, b long")
+    def beside(pairs: DataFrame, value: str) -> DataFrame:
+        a, b = (sets.select(F.col("class").alias(x), F.col("size").alias(f"size_{x}"), F.col(value).alias(f"{value}_{x}"))
+                for x in "ab")
+        return pairs.join(a, "a").join(b, "b").select("a", "b", f"{value}_a", f"{value}_b", F.col("size_a") + F.col("size_b"))
+
+    pairs = beside(pairs, "sketch").mapInArrow(near, "a long, b long")
+    return beside(pairs, "shingles").mapInArrow(verified, "a long, b long")
 
 
 def _shared_keys(docs: DataFrame, like: Similarity) -> DataFrame:
