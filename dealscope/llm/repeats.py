@@ -195,8 +195,9 @@ def earlier_passages(docs: DataFrame) -> DataFrame:
     return whole.union(by_sorting).union(by_minimum)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     """docs with kept (the bytes that stay), n_removed and n_spans (runs removed).
+    With as_text, kept is a string, without characters that lost some of their bytes.
 
     A NULL text counts as empty.  Texts shorter than LENGTH stay as they are.
     doc_id must tell rows apart; a row without one is left as it is."""
@@ -213,15 +214,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     np.add.at(gone, its.values.field("start").to_numpy(), 1)
                     np.add.at(gone, its.values.field("end").to_numpy(), -1)
                 gone = np.cumsum(gone)[:-1] > 0
-                kept.append(np.frombuffer(text, np.uint8)[~gone].tobytes() if its.is_valid else text)
+                left = np.frombuffer(text, np.uint8)[~gone].tobytes() if its.is_valid else text
+                kept.append(left.decode("utf-8", "ignore") if as_text else left)
                 removed.append(int(gone.sum()))
                 spans.append(int((gone & ~np.append(False, gone[:-1])).sum()) if its.is_valid else 0)
             yield pa.RecordBatch.from_arrays(
-                [*rows.columns[:-1], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+                [*rows.columns[:-1], pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
                 [*columns, "kept", "n_removed", "n_spans"])
 
     joined = docs.select(*columns).join(by_text, "doc_id", "left").select(*columns, "_gone")
-    schema = T.StructType([*docs.select(*columns).schema, T.StructField("kept", T.BinaryType()),
+    schema = T.StructType([*docs.select(*columns).schema, T.StructField("kept", T.StringType() if as_text else T.BinaryType()),
                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType())])
     return joined.mapInArrow(cut, schema)
 
