@@ -142,16 +142,8 @@ class BigramModel:
                     out[at[known]] = arrays[name][place[known]]
         return found
 
-    def score(self, texts: list[bytes]) -> dict[str, np.ndarray]:
-        """n_tokens, n_known, base_score and score (log10 probabilities) of each text."""
-        words = words_of(texts, BLANK_SEPARATED, lower=True)
-        tokens, before = _tokens(words)
-        size = words.counts() + 1
-        first = np.cumsum(size) - size
-        word, at_word = np.unique(tokens, return_inverse=True)
-        count, = (x[at_word] for x in self._look_up("words", word, ["count"]))
-        base = np.log10((count + 1) / (self.tokens + self.types + 1))
-
+    def token_scores(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Log10 probability of each token after the one before it."""
         # Lowest order: how many different words a word follows.
         ends = tokens >> np.uint64(32)
         short, at = np.unique(np.concatenate([ends, before >> np.uint64(32)]), return_inverse=True)
@@ -165,8 +157,19 @@ class BigramModel:
         d = self.pair_discount
         rest = np.where(total > 0, (d[1] * ones + d[2] * twos + d[3] * more) / np.maximum(total, 1), 1.0)
         chance = (seen - d[np.minimum(seen, 3)]) / np.maximum(total, 1)[context] + rest[context] * lower
+        return np.log10(chance)
+
+    def score(self, texts: list[bytes]) -> dict[str, np.ndarray]:
+        """n_tokens, n_known, base_score and score (log10 probabilities) of each text."""
+        words = words_of(texts, BLANK_SEPARATED, lower=True)
+        tokens, before = _tokens(words)
+        size = words.counts() + 1
+        first = np.cumsum(size) - size
+        word, at_word = np.unique(tokens, return_inverse=True)
+        count, = (x[at_word] for x in self._look_up("words", word, ["count"]))
+        base = np.log10((count + 1) / (self.tokens + self.types + 1))
         return {"n_tokens": size, "n_known": np.add.reduceat((count > 0).astype(np.int64), first),
-                "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(np.log10(chance), first)}
+                "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(self.token_scores(tokens, before), first)}
 
 
 def train(docs: DataFrame) -> BigramModel:

@@ -53,27 +53,32 @@ def regions_of(texts: list[bytes]) -> dict[str, np.ndarray]:
     if not strings.any():
         return {k: np.empty(0, np.int64) for k in ("text", "start", "size", "key", "content", "loops")}
     sums = _prefix_sums(data)
-    at = np.arange(len(data) - KEY + 1)
-    short = _hashes(sums, at, at + KEY)
+    short = mix((sums[KEY:] - sums[:-KEY]) * inverse_powers(len(sums) - KEY) + np.uint64(KEY))
     least, width = short, 1
     while 2 * width <= LENGTH - KEY + 1:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     rest = LENGTH - KEY + 1 - width
     least = np.minimum(least[:-rest], least[rest:]) if rest else least
 
-    start = np.repeat(begin - (np.cumsum(strings) - strings), strings) + np.arange(strings.sum())
-    text = np.repeat(np.arange(len(texts)), strings)
-    key = least[start]
-    opens = np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))
-    opens = np.flatnonzero(opens)
-    run = np.arange(len(start)) - np.repeat(opens, np.diff(np.append(opens, len(start))))
-    opens = np.flatnonzero(run % LONGEST == 0)
-    last = np.append(opens[1:], len(start)) - 1
-    again = np.append(0, np.cumsum(short[start] == key))
-    # A text's least hash recurs within a region only if it comes up before its last string.
-    loops = (again[last] - again[opens] > 0) | (run[last] >= LONGEST)
-    first, end = start[opens], start[last] + LENGTH
-    return {"text": text[opens], "start": first - begin[text[opens]], "size": end - first, "key": key[opens].view(np.int64),
+    # Regions open where the least hash changes and where the strings of a text begin;
+    # they close before the next one or with the last string of the text.
+    its = np.flatnonzero(strings)
+    opens = np.union1d(np.flatnonzero(least[1:] != least[:-1]) + 1, begin[its])
+    text = np.searchsorted(begin, opens, "right") - 1
+    last = np.minimum(np.append(opens[1:], len(least)), begin[text] + strings[text]) - 1
+    inside = last >= opens
+    opens, last, text = opens[inside], last[inside], text[inside]
+    cuts = (last - opens) // LONGEST  # more regions that a long run is cut into
+    row = np.repeat(np.arange(len(opens)), cuts + 1)
+    piece = np.arange(len(row)) - np.repeat(np.cumsum(cuts + 1) - cuts - 1, cuts + 1)
+    first, text = opens[row] + piece * LONGEST, text[row]
+    last = np.minimum(last[row], first + LONGEST - 1)
+    # A string comes twice in a region only if the least hash, at the very beginning of
+    # a string, is still the least of the next one.
+    again = np.append(0, np.cumsum(short[:len(least)] == least))
+    loops = (again[last] > again[first]) | (cuts[row] > 0)
+    end = last + LENGTH
+    return {"text": text, "start": first - begin[text], "size": end - first, "key": least[first].view(np.int64),
             "content": _hashes(sums, first, end).view(np.int64), "loops": loops}
 
 
@@ -173,7 +178,7 @@ def earlier_passages(docs: DataFrame) -> DataFrame:
                          "end": later[closes] + shift + LENGTH})
 
     by_sorting = (few.select("doc_id", "start", "bytes", F.pmod(F.xxhash64("key"), F.lit(bins)).alias("bin"))
-                  .groupBy("bin").applyInArrow(sort_bin, spans))
+                  .repartition(bins // 4 + 1, "bin").groupBy("bin").applyInArrow(sort_bin, spans))
 
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, parts in text_pieces(batches, "bytes"):

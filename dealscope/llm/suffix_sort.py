@@ -20,6 +20,8 @@ def suffix_array(symbols: Sequence[int]) -> np.ndarray:
     """Start positions of all suffixes of a sequence of integers, in order; a
     suffix that begins another one comes first."""
     n = len(symbols)
+    if not n:
+        return np.empty(0, np.int64)
     by_symbol: dict[int, set[int]] = {}
     for i, s in enumerate(symbols):
         by_symbol.setdefault(s, set()).add(i)
@@ -39,11 +41,32 @@ def suffix_array(symbols: Sequence[int]) -> np.ndarray:
     while current:
         own = members[current]
         free -= len(own)
+        if len(own) == 1:  # by far the most common case, in short
+            i, = own
+            seen[i] = 1
+            place[i] = free
+            i -= 1
+            while i >= 0 and seen[i]:
+                i = smaller[i]
+            smaller[own.pop()] = i
+            if i >= 0:
+                old = group[i]
+                left = members[old]
+                if len(left) > 1:
+                    left.remove(i)
+                    group[i] = new = len(members)
+                    up = above[old]
+                    members.append({i})
+                    below.append(old)
+                    above.append(up)
+                    above[old] = below[up] = new
+            current = below[current]
+            continue
         for i in own:
             seen[i] = 1
             place[i] = free
         gained: dict[int, int] = {}
-        for i in sorted(own) if len(own) > 1 else own:
+        for i in sorted(own):
             p = i - 1
             while p >= 0 and seen[p]:
                 p = smaller[p]
@@ -67,18 +90,17 @@ def suffix_array(symbols: Sequence[int]) -> np.ndarray:
         current = below[current]
 
     order = [0] * n
-    taken = [0] * n  # by place of a group: how many of its suffixes are in order
+    line = list(range(n))  # by place of a group: where its next suffix goes
     put = bytearray(n)
-
-    def put_from(i: int) -> None:
+    k, i = -1, n - 1
+    while True:
         while i >= 0 and not put[i]:
             put[i] = 1
             at = place[i]
-            order[at + taken[at]] = i
-            taken[at] += 1
+            order[line[at]] = i
+            line[at] += 1
             i = smaller[i]
-
-    put_from(n - 1)
-    for k in range(n):
-        put_from(order[k] - 1)
-    return np.array(order, np.int64)
+        k += 1
+        if k == n:
+            return np.array(order, np.int64)
+        i = order[k] - 1

@@ -137,7 +137,7 @@ def _train(texts: list[bytes], toxic: np.ndarray, width: int, rounds: int, epoch
     passages = Passages(np.concatenate([p.ids for p in parts]), np.concatenate([*known, [ids]]),
                         np.concatenate([p.text + 100 * i for i, p in enumerate(parts)])) if parts else passages_of([])
     if not len(passages.text) or toxic.all() or not toxic.any():
-        rate = (toxic.sum() + 0.5) / (len(toxic) + 1) if len(toxic) else 0.5
+        rate = (toxic.sum() + 0.5) / (len(toxic) + 2)  # without labels, texts pass for clean
         return ToxicityModel(np.zeros(1 << TABLE_BITS, np.float32), float(np.log(rate / (1 - rate))))
     rng = np.random.default_rng(seed)
     vectors = np.zeros((1 << TABLE_BITS, width), np.float32)  # unknown n-grams stay neutral

@@ -116,12 +116,14 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
 
 
 def filter_pages(pages: DataFrame, rules: Sequence[UrlRule], least_good: float = 0.5) -> DataFrame:
-    """pages (with url) with host, path, rule and verdict.
+    """pages (with url) with host, path, rule, verdict and the host's good_rate;
+    columns that have these names already are replaced.
 
     A page is a bad outcome for its host where an explicit rule blocks it, and a
     good one otherwise.  Pages without a rule are blocked when the upper bound of
     their host's good rate is below least_good.
     """
+    pages = pages.drop("host", "path", "rule", "rule_verdict", "verdict", "good_rate", "high")
     matched = match_rules(url_parts(pages), rules)
     good = F.when(F.col("rule_verdict") == "block", 0).otherwise(1)
     hosts = host_reputation(matched.select("host", good.alias("good")))
