@@ -22,7 +22,6 @@ from ..functions.numeric import nan_to_null
 from ..session import shared_dir
 from . import prepare
 from .kmeans import assign_to_ranked, fit_kmeans, rank_centers
-from .lookup import lookup_join
 
 _G = "__group"
 
@@ -49,9 +48,7 @@ def drop_to_zero(df: DataFrame, features: Sequence[str], group_col: str | None,
     base = df if group_col else df.withColumn(_G, F.lit(0))
     flags = base.groupBy(*keys).agg(*[
         ((F.count(c) > 0) & (F.min(c) < F.max(c))).alias(f"__keep_{c}") for c in features])
-    # One flag row per group: a single row without grouping, else as many rows
-    # as groups, which a count bounds before any broadcast.
-    joined = lookup_join(base, flags, keys, "left") if group_col else base.join(F.broadcast(flags), keys, "left")
+    joined = base.join(flags, keys, "left")
     out = []
     for c in base.columns:
         if c in features:
@@ -68,13 +65,13 @@ def drop_to_zero(df: DataFrame, features: Sequence[str], group_col: str | None,
 
 def prepare_for_fit(rows: DataFrame, features: Sequence[str], factors: dict[str, float] | None = None,
                     group_col: str | None = None, stage_prefix: str | None = None,
-                    zscore: bool = True, ideal_method: str = "mean") -> DataFrame:
-    """Drop (zero) constant columns, fill NULLs with the mean, append the
+                    zscore: bool = True, ideal_method: str = "mean", missing: str = "mean") -> DataFrame:
+    """Drop (zero) constant columns, fill NULLs by the method ``missing``, append the
     ideal row, scale to [0, 1], apply weights and z-score - per group."""
     groups = [group_col] if group_col else []
     df = rows.select("id", *groups, *[nan_to_null(c).alias(c) for c in features])
     df = drop_to_zero(df, features, group_col, stage_prefix)
-    df = prepare.impute(df, features, "mean", groups)
+    df = prepare.impute(df, features, missing, groups)
     df = prepare.append_ideal(df, features, ideal_method, "id", groups)
     df = prepare.minmax_scale(df, features, groups)
     if factors:
@@ -87,7 +84,7 @@ def prepare_for_fit(rows: DataFrame, features: Sequence[str], factors: dict[str,
 def classify(rows: DataFrame, features: Sequence[str], factors: dict[str, float] | None = None,
              group_col: str | None = None, stage_prefix: str | None = None, k: int = 5,
              restarts: int = 10, max_iter: int = 300, seed: int = 1, min_group_rows: int | None = None,
-             zscore: bool = True) -> ClassifyResult:
+             zscore: bool = True, missing: str = "mean", ideal_method: str = "mean") -> ClassifyResult:
     """Classify ``rows`` (``id``, optional group column, features).
 
     Groups with fewer than ``min_group_rows`` rows (default: k when grouping)
@@ -101,14 +98,14 @@ def classify(rows: DataFrame, features: Sequence[str], factors: dict[str, float]
         ok = F.lit(True)
         if group_col:
             counts = rows.filter(F.col(group_col).isNotNull()).groupBy(group_col).count()
-            base = lookup_join(base, counts, group_col, "left")
+            base = base.join(counts, group_col, "left")
             ok = F.coalesce(F.col("count") >= min_rows, F.lit(False))
         classes = (base.withColumn("cluster_class", F.when(ok, F.lit(0)).cast("int"))
                    .withColumn("distance_to_centroid", F.when(ok, F.lit(0.0)))
                    .withColumn("cluster_class_name", class_name(F.col("cluster_class")))
                    .select("id", *groups, "cluster_class", "distance_to_centroid", "cluster_class_name"))
         return ClassifyResult(classes=classes, centers=None, prepared=rows, costs={})
-    prepared = prepare_for_fit(rows, features, factors, group_col, stage_prefix, zscore)
+    prepared = prepare_for_fit(rows, features, factors, group_col, stage_prefix, zscore, ideal_method, missing)
     # The fit reads the prepared rows many times: cut the lineage once, in the
     # session's shared checkpoint folder.
     shared_dir(prepared.sparkSession)
@@ -117,7 +114,7 @@ def classify(rows: DataFrame, features: Sequence[str], factors: dict[str, float]
     if group_col:
         counts = rows.filter(F.col(group_col).isNotNull()).groupBy(group_col).count()
         big = counts.filter(F.col("count") >= min_rows).select(group_col)
-        eligible = lookup_join(prepared, big, group_col, "left_semi")
+        eligible = prepared.join(big, group_col, "left_semi")
     members = eligible.filter(~F.col("is_ideal"))
     base = rows.select("id", *groups)
     if members.limit(1).count() == 0:

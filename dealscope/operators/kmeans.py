@@ -21,11 +21,10 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..errors import ConfigError, DataError
 from ..functions.classes import class_name
-from .lookup import lookup_join
 
 _GID = "__gid"
 _X = "__x"
@@ -92,7 +91,11 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: st
     spark = df.sparkSession
     started = time.perf_counter()
     dim = len(features)
-    gid = F.col(group_col).cast("long") if group_col else F.lit(0).cast("long")
+    text_group = group_col is not None and isinstance(df.schema[group_col].dataType, StringType)
+    if text_group:
+        gid = F.when(F.col(group_col).isNotNull(), F.xxhash64(group_col))
+    else:
+        gid = F.col(group_col).cast("long") if group_col else F.lit(0).cast("long")
     data = (df.select(gid.alias(_GID), F.col(id_col),
                       *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"__f{i}")
                         for i, c in enumerate(features)])
@@ -100,12 +103,8 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: st
             .persist(StorageLevel.MEMORY_AND_DISK))
     xs = [F.col(f"__f{i}") for i in range(dim)]
     try:
-        sizes = {r[_GID]: r["n"] for r in data.groupBy(_GID).agg(
-            F.count_distinct(F.array(*xs)).alias("n")).collect()}
-        k_of = {g: min(k, n) for g, n in sizes.items() if n > 0}
-        # With no more distinct rows than clusters every start ends in the same
-        # fit (one centre per distinct row), so one start is enough.
-        keys = [(g, r) for g in sorted(k_of) for r in range(restarts if sizes[g] > k else 1)]
+        groups = sorted(r[_GID] for r in data.select(_GID).distinct().collect())
+        keys = [(g, r) for g in groups for r in range(restarts)]
         if not keys:
             raise DataError("no rows to cluster")
         index = {key: i for i, key in enumerate(keys)}
@@ -138,8 +137,9 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: st
 
         # Starting centres: one aggregate per step picks a centre in every run.
         vector = F.array(*xs)
+        # A run whose rows all lie on its centres gets no further one.
         for step in range(k):
-            todo = {key: cs for key, cs in runs.items() if len(cs) < k_of[key[0]]}
+            todo = {key: cs for key, cs in runs.items() if len(cs) == step}
             if not todo:
                 break
             rows = expand(todo)
@@ -172,8 +172,16 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: st
             sums: dict = {}
             for r in step_df.collect():
                 sums.setdefault(keys[r["__run"]], []).append(r)
+            # A centre without rows moves to the row that lies farthest from its own.
+            left = {key: next((j for j in range(len(cs)) if all(r["label"] != j for r in sums.get(key, []))), None)
+                    for key, cs in active.items()}
+            empty = {key: active[key] for key, j in left.items() if j is not None}
+            far = {keys[r["__run"]]: r["c"] for r in with_centers(expand(empty), empty).groupBy("__run").agg(
+                F.max_by(vector, near["d"]).alias("c")).collect()} if empty else {}
             for key, cs in list(active.items()):
                 new = [list(c) for c in cs]
+                if key in far:
+                    new[left[key]] = list(far[key])
                 cost = 0.0
                 for r in sums.get(key, []):
                     new[r["label"]] = [r[f"s{j}"] / r["cnt"] for j in range(dim)]
@@ -203,7 +211,10 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: st
         schema = StructType([StructField(_GID, LongType()), StructField("label", IntegerType())]
                             + [StructField(f, DoubleType()) for f in features])
         centers = spark.createDataFrame(out_rows, schema)
-        if group_col:
+        if text_group:
+            names = df.select(gid.alias(_GID), group_col).distinct()
+            centers = centers.join(names, _GID).select(group_col, "label", *features)
+        elif group_col:
             centers = (centers.withColumn(_GID, F.col(_GID).cast(df.schema[group_col].dataType))
                        .withColumnRenamed(_GID, group_col))
         else:
@@ -254,7 +265,7 @@ def assign_to_ranked(rows: DataFrame, ranked: DataFrame, features: Sequence[str]
     packed = packed.select(*(keys or ["__one"]), F.transform("__ranked", lambda s: s["v"]).alias("__cs"),
                            F.transform("__ranked", lambda s: s["cluster_class"]).alias("__cls"))
     if keys:
-        joined = lookup_join(rows, packed, keys, "left")
+        joined = rows.join(packed, keys, "left")
     else:
         joined = rows.withColumn("__one", F.lit(0)).join(F.broadcast(packed), "__one", "left").drop("__one")
     near = _nearest(_vector(features), F.col("__cs"))

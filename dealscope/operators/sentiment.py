@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from ..errors import ConfigError
 from ..functions.text import LETTERS_DROP, sentence_tokens
-from .lookup import lookup_join
 
 # Upper and lower ends of the label range; scores of the sense and concept
 # analysers are stretched onto it.
@@ -140,7 +139,7 @@ def tokens(texts: DataFrame, lex: Lexicons, id_col: str = "text_id", text_col: s
         "text_id", (F.col("__si") + 1).cast("int").alias("sentence_no"),
         F.posexplode_outer("__toks").alias("__ti", "token"))
     rows = per_token.select("text_id", "sentence_no", (F.col("__ti") + 1).cast("int").alias("token_no"), "token")
-    with_lemma = lookup_join(rows, lex.lemmas, rows["token"] == lex.lemmas["__lt"])
+    with_lemma = rows.join(lex.lemmas, rows["token"] == lex.lemmas["__lt"], "left")
     return with_lemma.select("text_id", "sentence_no", "token_no", "token",
                              F.coalesce(F.col("__lemma"), F.col("token")).alias("lemma"))
 
@@ -161,20 +160,20 @@ def grams(tok: DataFrame, lex: Lexicons) -> DataFrame:
     # Word weight: the lemma cut to a-z letters, lemmatized again.
     expanded = expanded.withColumn("__cut", F.when(F.col("n") == 1,
                                                    F.regexp_replace(F.col("lemma"), LETTERS_DROP, "")))
-    expanded = lookup_join(expanded, lex.lemmas, expanded["__cut"] == lex.lemmas["__lt"]).drop("__lt")
+    expanded = expanded.join(lex.lemmas, expanded["__cut"] == lex.lemmas["__lt"], "left").drop("__lt")
     expanded = expanded.withColumn("__wkey", F.coalesce(F.col("__lemma"), F.col("__cut"))).drop("__lemma")
-    expanded = lookup_join(expanded, lex.words, expanded["__wkey"] == lex.words["__wt"]).drop("__wt", "__wkey")
+    expanded = expanded.join(lex.words, expanded["__wkey"] == lex.words["__wt"], "left").drop("__wt", "__wkey")
     # Sense score: the lemma's tag class (tag lexicon, default NN).
-    expanded = lookup_join(expanded, lex.tags, (F.col("n") == 1) & (expanded["lemma"] == lex.tags["__tt"])) \
+    expanded = expanded.join(lex.tags, (F.col("n") == 1) & (expanded["lemma"] == lex.tags["__tt"]), "left") \
         .drop("__tt")
     expanded = expanded.withColumn("__class", F.when(F.col("n") == 1, tag_class(
         F.coalesce(F.col("__tag"), F.lit(DEFAULT_TAG))))).drop("__tag")
-    expanded = lookup_join(expanded, lex.senses, (expanded["lemma"] == lex.senses["__st"])
-                           & (expanded["__class"] == lex.senses["__sc"])).drop("__st", "__sc", "__class")
-    expanded = lookup_join(expanded, lex.phrases, "__gram")
+    expanded = expanded.join(lex.senses, (expanded["lemma"] == lex.senses["__st"])
+                           & (expanded["__class"] == lex.senses["__sc"]), "left").drop("__st", "__sc", "__class")
+    expanded = expanded.join(lex.phrases, "__gram", "left")
     concepts = lex.concepts.withColumnRenamed("__gram", "__cgram")
-    expanded = lookup_join(expanded, concepts, (expanded["__gram"] == concepts["__cgram"])
-                           & (expanded["n"] <= MAX_CONCEPT_WORDS)).drop("__cgram")
+    expanded = expanded.join(concepts, (expanded["__gram"] == concepts["__cgram"])
+                           & (expanded["n"] <= MAX_CONCEPT_WORDS), "left").drop("__cgram")
     return expanded
 
 

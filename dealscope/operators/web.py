@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ..errors import ConfigError
 from ..functions.ids import hex_to_decimal
 from ..functions.ip import ipv4_is_valid, ipv4_number
-from .lookup import lookup_join
 
 # Link statuses that count as a match (compared exactly).
 MATCHED_STATUSES = ("Match", "MATCH", "MATCHED")
@@ -87,7 +86,7 @@ def ip_geo_lookup(df: DataFrame, ranges: DataFrame, ip_number_col: str = "ip_num
     left = df.withColumn("__lbin", F.shiftright(F.col(ip_number_col), IP_BIN_SHIFT))
     cond = ((left["__lbin"] == table["__bin"]) & (left[ip_number_col] >= table["__from"])
             & (left[ip_number_col] <= table["__to"]))
-    joined = lookup_join(left, table, cond, "left")
+    joined = left.join(table, cond, "left")
     return joined.select(*df.columns, *[F.col(f"__r_{dst}").alias(dst) for dst in columns.values()])
 
 
@@ -148,7 +147,7 @@ def join_actions(actions: DataFrame, action_log: DataFrame, title_col: str = "pa
     """Inner join of actions to the (small, fixed) action log on exact page
     title; a name listed twice gives two rows."""
     log = action_log.select(F.col("action_id"), F.col("name").alias("__name"), F.col("type").alias("action_type"))
-    return lookup_join(actions, log, actions[title_col] == log["__name"], "inner").drop("__name")
+    return actions.join(log, actions[title_col] == log["__name"], "inner").drop("__name")
 
 
 def tag_segments(tagged: DataFrame, activity_config: DataFrame) -> DataFrame:
@@ -156,7 +155,7 @@ def tag_segments(tagged: DataFrame, activity_config: DataFrame) -> DataFrame:
     activity type; types without settings keep NULLs.  Setting keys must be
     unique."""
     cfg = activity_config.select(F.col("action_type_id"), "segment_id", "web_activity_type_id")
-    return lookup_join(tagged, cfg, tagged["action_type"] == cfg["action_type_id"], "left").drop("action_type_id")
+    return tagged.join(cfg, tagged["action_type"] == cfg["action_type_id"], "left").drop("action_type_id")
 
 
 def bucket_offsets(horizon_days: int, percents: Sequence[int | None]) -> list[int]:

@@ -92,17 +92,18 @@ def classify_from_config(spark: SparkSession, config_path: str, run_date, trial:
     rows = df.select(F.col(id_col).alias("id"),
                      *([F.col(group_col).alias("stage")] if group_col else []),
                      *[F.col(c).cast("double").alias(c) for c in candidates])
+    settings = {"missing": pre["missing"], "ideal_method": pre["ideal"]}
     factors = None
     if pre.get("weights"):
         catalog = spark.read.parquet(pre["weights"])
         factors = prepare.weight_factors(catalog, candidates)
     c = cfg["clustering"]
     overall = classify(rows, candidates, factors, k=c["k"], restarts=c["restarts"], max_iter=c["max_iter"],
-                       seed=c["seed"])
+                       seed=c["seed"], **settings)
     classes = overall.classes.select("id", "cluster_class", "cluster_class_name")
     if group_col:
         staged = classify(rows, candidates, factors, group_col="stage", stage_prefix=cfg["sales_stage_prefix"],
-                          k=c["k"], restarts=c["restarts"], max_iter=c["max_iter"], seed=c["seed"])
+                          k=c["k"], restarts=c["restarts"], max_iter=c["max_iter"], seed=c["seed"], **settings)
         classes = classes.join(staged.classes.select(
             "id", F.col("cluster_class").alias("cluster_class_by_stage"),
             F.col("cluster_class_name").alias("cluster_class_name_by_stage")), "id", "left")
@@ -111,4 +112,4 @@ def classify_from_config(spark: SparkSession, config_path: str, run_date, trial:
     write_table(classes, f"{out}/classes", partition_by=["pred_run_date"])
     write_table(class_summary(classes), f"{out}/class_summary")
     write_table(describe(rows, candidates), f"{out}/predictor_stats")
-    return read_stored(spark, f"{out}/classes")
+    return read_stored(spark, f"{out}/classes").filter(F.col("pred_run_date") == F.lit(run_date).cast("date"))

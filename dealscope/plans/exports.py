@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators.updates import extend_from_catalog as extend
 from ..session import run_folder
-from ..sources.files import read_csv, write_csv
+from ..sources.files import import_results_csv, read_csv, write_csv
+from ..sources.store import append_table, read_stored
 from ..sources.tables import read_table
 
 
@@ -20,6 +21,13 @@ def csv_sink(spark: SparkSession, root: str, table: str = "stage_facts", out: st
     return read_csv(spark, out, df.schema)
 
 
+def import_results(spark: SparkSession, sheet: str, as_of, store: str, score_columns=()) -> DataFrame:
+    """Append an exported results sheet to the results table at ``store`` and
+    return the whole table."""
+    append_table(import_results_csv(spark, sheet, as_of, score_columns=score_columns), store)
+    return read_stored(spark, store)
+
+
 def extend_from_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Columns of the CRM table extended with a NULL double column for every
     catalog feature it lacks: name, type and whether it was added."""

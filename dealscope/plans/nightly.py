@@ -1,7 +1,7 @@
 """The nightly refresh: every job in order for one run date.
 
-Each step writes its table under the run folder.  A step whose table is
-already stored is not run again, so after a failure the same call resumes
+Each step writes its tables under the run folder.  A step whose tables are
+all stored is not run again, so after a failure the same call resumes
 at the first unfinished step.
 """
 
@@ -16,9 +16,12 @@ from ..sources.tables import read_table
 from . import classification, crm, indexes, web
 
 
-def _done(spark: SparkSession, path: str) -> bool:
+def _done(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether every table of a step is stored; a write that was cut off leaves
+    none to read."""
     try:
-        spark.read.parquet(path).limit(1).collect()
+        for path in paths:
+            spark.read.parquet(path)
         return True
     except AnalysisException:
         return False
@@ -40,19 +43,20 @@ def nightly_refresh_job(spark: SparkSession, root: str, run_date, out: str) -> D
         return indexes.quality_index_job(spark, rows, features, {"crm": features}, run_date, path)
 
     steps = [
-        ("visit_landing", lambda p: web.visit_landing_job(spark, root, p), "landing"),
-        ("web_features", lambda p: web.web_activity_feature_job(spark, root, p), ""),
-        ("crm_landing", lambda p: crm.crm_landing_job(spark, root, p), ""),
-        ("master", lambda p: crm.master_table_job(spark, root, p), ""),
-        ("feature_table", lambda p: crm.feature_table_job(spark, root, p), "features"),
-        ("classification", classify_step, "classes"),
-        ("quality_index", index_step, ""),
+        ("visit_landing", lambda p: web.visit_landing_job(spark, root, p), ["landing", "quarantine"]),
+        ("web_features", lambda p: web.web_activity_feature_job(spark, root, p), [""]),
+        ("crm_landing", lambda p: crm.crm_landing_job(spark, root, p), [""]),
+        ("master", lambda p: crm.master_table_job(spark, root, p), [""]),
+        ("feature_table", lambda p: crm.feature_table_job(spark, root, p), ["features", "rejects"]),
+        ("classification", classify_step, ["classes", "normalized", "centroids"]),
+        ("quality_index", index_step, [""]),
     ]
     report = []
-    for name, run, table in steps:
+    for name, run, tables in steps:
         path = f"{out}/{name}"
-        stored = f"{path}/{table}" if table else path
-        if not _done(spark, stored):
+        paths = [f"{path}/{table}" if table else path for table in tables]
+        if not _done(spark, paths):
             run(path)
+        stored = paths[0]
         report.append((name, stored, spark.read.parquet(stored).count()))
     return spark.createDataFrame(report, "step string, path string, rows long")

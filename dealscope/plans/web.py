@@ -150,41 +150,42 @@ def visit_landing_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 def geo_visitor_features(landed: DataFrame, action_log: DataFrame, activity_config: DataFrame,
                          anchor, horizon_days: int = web.DEFAULT_HORIZON_DAYS,
-                         percents=web.DEFAULT_BUCKET_PERCENTS) -> DataFrame:
+                         percents=web.DEFAULT_BUCKET_PERCENTS, known: DataFrame | None = None) -> DataFrame:
     """Web features per (geo key, visitor) from landed rows, with a
-    record-set id per geo key and date_processed = anchor."""
+    record-set id per geo key and date_processed = anchor.  Geo keys in
+    ``known`` keep their ids."""
     rows = web.activity_rows(landed, action_log, activity_config)
     keys = list(web.GEO_KEY) + ["visitor_id"]
     counts = web.bucket_visit_counts(rows, anchor, horizon_days, percents, group_cols=keys)
     features = web.pivot_features(counts, keys)
-    with_sets = assign_record_sets(features, list(web.GEO_KEY))
+    with_sets = assign_record_sets(features, list(web.GEO_KEY), known)
     return with_sets.select(*web.GEO_KEY, "visitor_id", "record_set_id", anchor.alias("date_processed"),
                             *web.feature_columns())
 
 
 def web_activity_feature_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Landed visits to the web feature table, upserted by record set,
-    visitor and date_processed (a rerun replaces, never duplicates)."""
+    """Landed visits to the web feature table.
+
+    A run covers all visits up to its date, so it replaces the rows of that
+    date and leaves other dates alone.  Record-set ids are kept from run to run.
+    """
     visits = _visits(spark, root)
     landed, _ = web.land_visits(visits, read_table(spark, root, "ip_ranges"))
     anchor = visits.select(F.max("server_date")).scalar()
-    features = geo_visitor_features(landed, read_table(spark, root, "action_log"),
-                                    read_table(spark, root, "activity_config"), anchor)
     store = store or run_folder(spark, "web_features")
-    return upsert_stored(spark, features, store, ["record_set_id", "visitor_id", "date_processed"])
+    stored = try_read(spark, store)
+    known = None if stored is None else stored.select(*web.GEO_KEY, "record_set_id").distinct()
+    features = geo_visitor_features(landed, read_table(spark, root, "action_log"),
+                                    read_table(spark, root, "activity_config"), anchor, known=known)
+    write_table(features, store, partition_by=["date_processed"])
+    return read_stored(spark, store).select(*features.columns)
 
 
 def recount_visitor_features(spark: SparkSession, root: str, visits: DataFrame, store: str) -> DataFrame:
-    """Recompute visitor features over every visit received so far and
-    replace each recomputed visitor's stored rows, so buckets reflect late
-    visits whatever their arrival time.  One row per visitor and date."""
-    new = visitor_features(spark, root, visits)
-    existing = try_read(spark, store)
-    if existing is not None:
-        merged = existing.join(new.select("visitor_id"), "visitor_id", "left_anti").unionByName(new)
-    else:
-        merged = new
-    write_table(materialize(merged), store)
+    """Recompute visitor features over every visit received so far and put
+    them in place of the stored ones, so buckets reflect late visits whatever
+    their arrival time and visitors without a recent visit leave the table."""
+    write_table(visitor_features(spark, root, visits), store)
     return read_stored(spark, store)
 
 
