@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, FloatType, NumericType, StructType
 
 from ..functions.numeric import nan_to_null
 
@@ -30,7 +30,7 @@ def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> lis
 
 
 def _orderable(dtype) -> bool:
-    from pyspark.sql.types import ArrayType, MapType, StructType
+    from pyspark.sql.types import MapType
     return not isinstance(dtype, (ArrayType, MapType, StructType))
 
 
@@ -79,3 +79,24 @@ def stage_feature_columns(columns: Sequence[str], stage: int, prefix: str = "num
             continue
         out.append(c)
     return out
+
+
+def flatten(df: DataFrame) -> DataFrame:
+    """Flatten one level of nesting, whatever the columns.
+
+    A struct's fields become ``parent_child`` columns.  A list of structs gives a
+    row per element, several lists one per combination; an empty or NULL list
+    keeps the row with NULLs.  Other columns are copied.
+    """
+    lists = [f.name for f in df.schema.fields
+             if isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType)]
+    for name in lists:
+        df = df.select(*[F.explode_outer(f"`{c}`").alias(c) if c == name else F.col(f"`{c}`") for c in df.columns])
+    out = []
+    for f in df.schema.fields:
+        column = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, StructType):
+            out += [column.getField(c).alias(f"{f.name}_{c}") for c in f.dataType.fieldNames()]
+        else:
+            out.append(column)
+    return df.select(*out)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..errors import ConfigError
 from ..functions.ids import hex_to_decimal
 from ..functions.ip import ipv4_is_valid, ipv4_number
+from .columns import flatten
 
 # Link statuses that count as a match (compared exactly).
 MATCHED_STATUSES = ("Match", "MATCH", "MATCHED")
@@ -54,13 +55,7 @@ def flatten_actions(visits: DataFrame, keep: Sequence[str] | None = None) -> Dat
 def flatten_nested(visits: DataFrame, id_cols: Sequence[str] = ("idvisit", "visitor_id")) -> DataFrame:
     """Flatten one level: list elements to rows, struct fields to
     ``parent_child`` columns.  Every input row is flattened (copies too)."""
-    exploded = visits.select(*id_cols, F.explode_outer("actions").alias("__a"), "custom")
-    action_fields = visits.schema["actions"].dataType.elementType.fieldNames()
-    custom_fields = visits.schema["custom"].dataType.fieldNames()
-    return exploded.select(
-        *id_cols,
-        *[F.col(f"__a.{f}").alias(f"actions_{f}") for f in action_fields],
-        *[F.col(f"custom.{f}").alias(f"custom_{f}") for f in custom_fields])
+    return flatten(visits.select(*id_cols, "actions", "custom"))
 
 
 def ip_range_table(ranges: DataFrame) -> DataFrame:

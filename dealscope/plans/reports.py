@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..errors import ConfigError
 from ..operators import stats
 from ..operators.columns import numeric_columns
 from ..operators.opportunities import OPPORTUNITY_FEATURES, nan_as_null, opportunity_rows
@@ -123,6 +124,41 @@ def catalog_groups(catalog: DataFrame, features, group_col: str = "feature_sub_t
     return {g: [f for f in features if f in cols] for g, cols in sorted(groups.items())}
 
 
+def selected_groups(groups: dict[str, list[str]], include=None, ignore=None) -> dict[str, list[str]]:
+    """The groups named in ``include``, or all but those in ``ignore``; unknown
+    names have no effect, and without a list all groups are taken."""
+    if include is not None and ignore is not None:
+        raise ConfigError("give either the groups to include or those to ignore")
+    if include is not None:
+        return {g: c for g, c in groups.items() if g in include}
+    return {g: c for g, c in groups.items() if g not in (ignore or ())}
+
+
+def interaction_group_stats(interactions: DataFrame, include=None, ignore=None) -> DataFrame:
+    """Statistics of every count column of the selected families of interactions,
+    and of each family's total per row (named like the family)."""
+    families: dict[str, list[str]] = {}
+    for c in interactions.columns:
+        if "_time_bckt" in c:
+            families.setdefault(c.split("_time_bckt")[0], []).append(c)
+    groups = selected_groups(families, include, ignore)
+    columns = [c for group in groups.values() for c in group]
+    rows = nan_as_null(interactions).select(*columns)
+    totals = [sum((F.coalesce(F.col(c), F.lit(0.0)) for c in group), F.lit(0.0)).alias(g) for g, group in groups.items()]
+    found = stats.describe(rows.select("*", *totals), columns + list(groups))
+    return found.select(F.regexp_extract("column_name", "^(.*?)(_time_bckt.*)?$", 1).alias("group_name"), "*")
+
+
+def selected_group_stats(spark: SparkSession, root: str, include=("num_pos_chat", "num_neg_chat", "no_such_group"),
+                         ignore=("opentasks", "Num_Pos_Chat")) -> DataFrame:
+    """Interaction statistics for a list of families, and for all but another list."""
+    interactions = read_table(spark, root, "interactions")
+    chosen = interaction_group_stats(interactions, include=include).withColumn("mode", F.lit("include"))
+    others = interaction_group_stats(interactions, ignore=ignore).withColumn("mode", F.lit("ignore"))
+    return chosen.unionByName(others).select(
+        "mode", "group_name", "column_name", "min", "max", "mean", "median", "std", "var", "qdev")
+
+
 def group_stats(spark: SparkSession, root: str, group_col: str = "feature_sub_type") -> DataFrame:
     """Statistics of per-row group totals for each catalog group of predictors."""
     groups = catalog_groups(read_table(spark, root, "predictor_catalog"), FEATURES, group_col)

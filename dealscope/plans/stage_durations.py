@@ -39,6 +39,46 @@ def index_stage_durations(spark: SparkSession, root: str) -> DataFrame:
     return indexed.select("stage_fact_pk", "min", "max", "median", "s_qfi")
 
 
+# Which opportunities of a stage reach the next one, as SQL over stage_facts (DuckDB).
+STAGE_CONVERSION_SQL = """
+WITH f AS (
+  SELECT product_code, opportunity_id, stage_start_date AS day,
+         TRY_CAST(regexp_extract(stage_name, '^[0-9]+') AS INTEGER) AS stage
+  FROM stage_facts WHERE exclude_from_stats = 'NO' AND opportunity_id IS NOT NULL
+), entered AS (
+  SELECT product_code, stage, CAST(date_trunc('month', day) AS DATE) AS month, opportunity_id, min(day) AS day
+  FROM f WHERE stage NOT IN (9, 10) GROUP BY ALL
+)
+SELECT e.product_code, e.stage, e.month, count(*) AS opportunities, count(*) FILTER (WHERE reached) AS reached,
+       count(*) FILTER (WHERE reached) / count(*) AS share
+FROM (SELECT *, EXISTS (SELECT 1 FROM f WHERE f.product_code = entered.product_code AND f.stage = entered.stage + 1
+                        AND f.opportunity_id = entered.opportunity_id AND f.day >= entered.day) AS reached
+      FROM entered) e
+GROUP BY e.product_code, e.stage, e.month
+"""
+
+OUTCOME_STAGES = (9, 10)  # won and lost
+
+
+def stage_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the opportunities that enter a stage in a month and later reach
+    the next stage, per product.  Won and lost end the way, so they only count
+    as reached."""
+    stage = F.regexp_extract("stage_name", "^[0-9]+", 0).try_cast("int")
+    facts = (read_table(spark, root, "stage_facts")
+             .filter((F.col("exclude_from_stats") == "NO") & F.col("opportunity_id").isNotNull())
+             .select("product_code", "opportunity_id", F.col("stage_start_date").alias("day"), stage.alias("stage"))
+             .filter(F.col("stage").isNotNull()))
+    keys = ["product_code", "stage", "opportunity_id"]
+    entered = (facts.filter(~F.col("stage").isin(*OUTCOME_STAGES))
+               .groupBy(*keys, F.trunc("day", "month").alias("month")).agg(F.min("day").alias("day")))
+    last = facts.groupBy(*keys).agg(F.max("day").alias("last")).withColumn("stage", F.col("stage") - 1)
+    reached = F.count_if(F.coalesce(F.col("last") >= F.col("day"), F.lit(False)))
+    return (entered.join(last, keys, "left").groupBy("product_code", "stage", "month")
+            .agg(F.count("*").alias("opportunities"), reached.alias("reached"))
+            .withColumn("share", F.col("reached") / F.col("opportunities")))
+
+
 def stage_duration_index_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Index stage durations and write the statistics back into the stage table.
 
