@@ -26,6 +26,7 @@ from .words import ALPHANUMERIC, byte_codes, text_pieces, words_of
 SIZES = (3, 4, 5)  # bytes in an n-gram; a word's ends count as one each
 TABLE_BITS = 18
 PASSAGE_WORDS = 16
+PADDING = 50  # neutral n-grams added to each passage, so that a single odd word is no passage
 SAMPLE_TEXTS = (2_100, 700)  # clean and toxic texts in the training sample, at most
 SAMPLE_TEXT_BYTES = 1 << 17  # longer texts are not sampled for training
 
@@ -79,7 +80,7 @@ class ToxicityModel:
         if not len(passages.text):
             return np.empty(0)
         total = np.add.reduceat(self.weights[passages.ids], passages.start[:-1], dtype=np.float64)
-        return total / np.diff(passages.start) + self.base
+        return total / (np.diff(passages.start) + PADDING) + self.base
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probability that each text is toxic; a text without words has the base rate."""
@@ -99,7 +100,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
-def train(texts: list[bytes], toxic: np.ndarray, width: int = 8, rounds: int = 4, epochs: int = 3,
+def train(texts: list[bytes], toxic: np.ndarray, width: int = 8, rounds: int = 3, epochs: int = 2,
           rate: float = 0.5, seed: int = 7) -> ToxicityModel:
     """Learn from texts labelled 1 (toxic) or 0.
 
@@ -154,13 +155,13 @@ def _train(texts: list[bytes], toxic: np.ndarray, width: int, rounds: int, epoch
                 size = counts[batch]
                 first = np.cumsum(size) - size
                 ids = passages.ids[np.repeat(passages.start[batch] - first, size) + np.arange(size.sum())]
-                mean = np.add.reduceat(vectors[ids], first) / size[:, None]
+                mean = np.add.reduceat(vectors[ids], first) / (size[:, None] + PADDING)
                 logits = mean @ softmax + bias
                 chance = np.exp(logits - logits.max(1, keepdims=True))
                 chance /= chance.sum(1, keepdims=True)
                 wrong = (chance - np.stack([~labels[batch], labels[batch]], 1)).astype(np.float32) / len(batch)
                 # Each step is scaled by the root of past squared gradients (Adagrad).
-                back = np.repeat(wrong @ softmax.T / size[:, None], size, 0)
+                back = np.repeat(wrong @ softmax.T / (size[:, None] + PADDING), size, 0)
                 seen, place = np.unique(ids, return_inverse=True)
                 pull = np.stack([np.bincount(place, back[:, k], len(seen)) for k in range(width)], 1).astype(np.float32)
                 squares[0][seen] += (pull ** 2).mean(1, keepdims=True)
