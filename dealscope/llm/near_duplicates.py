@@ -25,7 +25,7 @@ from .components import connected_components
 from .storage import stored
 from .words import BLANK_SEPARATED, mix, text_pieces, window_hashes, words_of
 
-SKETCH_BITS = 2048
+SKETCH_BITS = 1024
 BANDS = np.unique(np.ceil(1.5 ** np.arange(0, 90)).astype(np.float64))  # least size of each band
 
 
@@ -182,16 +182,25 @@ def _linked(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
 
 
 def _shared_keys(docs: DataFrame, like: Similarity) -> DataFrame:
-    """key, class and pivot (the key's least class) of all keys of two or more classes."""
+    """key, class and pivot of all keys of two or more classes.
+
+    The pivot of a key is its class with the most neighbours in all keys.  Copies that
+    were each edited elsewhere may be linked only by way of their original, and the
+    original shares more keys with them than they do with each other.
+    """
     keys = _sketch_keys(docs, like)
-    shared = keys.groupBy("key").agg(F.min("class").alias("pivot"), F.max("class").alias("last")).where("pivot < last")
-    return keys.join(shared.select("key", "pivot"), "key").distinct()
+    shared = keys.groupBy("key").agg(F.min("class").alias("first"), F.max("class").alias("last")).where("first < last")
+    entries = stored(keys.join(shared.select("key"), "key").distinct(), "near-duplicates")
+    crowds = entries.groupBy("key").agg(F.count("*").alias("crowd"))
+    central = entries.join(crowds, "key").groupBy("class").agg(F.sum("crowd").alias("neighbours"))
+    pivots = entries.join(central, "class").groupBy("key").agg(F.max(F.struct("neighbours", "class")).alias("top"))
+    return entries.join(pivots.select("key", F.col("top.class").alias("pivot")), "key")
 
 
 def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
     """doc_id, n_shingles and component_id (the least doc_id that links reach).
 
-    First every class is compared with the least class of each key, which settles
+    First every class is compared with the most central class of each key, which settles
     large groups in as many comparisons as they have members.  Then, for keys whose
     classes are still in several components, members outside the key's largest
     known component are compared with all others, so no link is missed.
