@@ -1,12 +1,12 @@
 """Continuous visit landing with Structured Streaming.
 
 Visit files arriving in a folder are read as a stream.  Each micro-batch is
-landed like the batch job (IP check, flatten, IP geography) and appended to
-the landing table, which is partitioned by visit date.  A resent copy is
-dropped within its batch and against the rows already landed for the same
-visit dates (an anti-join that only reads those date partitions), so copies
-in later batches add nothing and a micro-batch replayed after a failure
-writes nothing twice.  Progress lives in the checkpoint folder, so a restart
+landed like the batch job (IP check, flatten, IP geography) and added to the
+landing table, which is partitioned by visit date and micro-batch.  A resent
+copy is dropped within its batch and against the rows that other batches landed
+for the same visit dates (an anti-join that only reads those date partitions).
+A micro-batch replayed after a failure overwrites its own partitions, so what a
+cut-off write left behind is neither lost nor doubled.  Progress lives in the checkpoint folder, so a restart
 continues where the last committed batch ended.  No watermark discards late
 visits: a visit of any date is landed when it arrives.
 """
@@ -29,21 +29,28 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def land_batch(batch: DataFrame, ranges: DataFrame, landing_path: str, quarantine_path: str) -> None:
-    """Land one micro-batch, skipping visits that are already stored."""
+def _replace(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Write the rows of a micro-batch in place of an earlier try."""
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "batch_id").parquet(path))
+
+
+def land_batch(batch: DataFrame, batch_id: int, ranges: DataFrame, landing_path: str, quarantine_path: str) -> None:
+    """Land one micro-batch, skipping visits that other batches have stored."""
     spark = batch.sparkSession
     landed, quarantine = web.land_visits(batch, ranges)
     existing = _stored(spark, landing_path)
     if existing is not None:
         # One row per visit date of the batch: a calendar-bounded table.
         dates = landed.select("server_date").distinct()
-        seen = existing.join(F.broadcast(dates), "server_date", "left_semi").select("idvisit").distinct()
+        seen = existing.filter(F.col("batch_id") != batch_id).join(F.broadcast(dates), "server_date", "left_semi").select("idvisit").distinct()
         landed = landed.join(seen, "idvisit", "left_anti")
-    landed.hint("rebalance", "server_date").write.mode("append").partitionBy("server_date").parquet(landing_path)
+    _replace(landed.hint("rebalance", "server_date"), landing_path, batch_id, "server_date")
     known_bad = _stored(spark, quarantine_path)
     if known_bad is not None:
-        quarantine = quarantine.join(known_bad.select("idvisit").distinct(), "idvisit", "left_anti")
-    quarantine.write.mode("append").parquet(quarantine_path)
+        known_bad = known_bad.filter(F.col("batch_id") != batch_id).select("idvisit").distinct()
+        quarantine = quarantine.join(known_bad, "idvisit", "left_anti")
+    _replace(quarantine, quarantine_path, batch_id)
 
 
 def start_visit_landing(spark: SparkSession, source: str, schema: StructType, ranges: DataFrame,
@@ -60,7 +67,7 @@ def start_visit_landing(spark: SparkSession, source: str, schema: StructType, ra
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.load(source)
     writer = (stream.writeStream.foreachBatch(
-        lambda batch, _batch_id: land_batch(batch, ranges, landing_path, quarantine_path))
+        lambda batch, batch_id: land_batch(batch, batch_id, ranges, landing_path, quarantine_path))
         .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -11,6 +11,7 @@ from dealscope.operators.kmeans import fit_kmeans
 from dealscope.operators.web import GEO_KEY
 from dealscope.plans import exports, nightly, web
 from dealscope.sources.files import write_csv
+from dealscope.streaming import visits as streaming
 
 
 @pytest.fixture()
@@ -75,6 +76,21 @@ def test_imported_results_are_appended(spark, tmp_path):
         assert got.count() == times
 
 
+def test_a_half_written_batch_is_landed_once_when_replayed(spark, sf0001, tmp_path):
+    visits = spark.read.parquet(f"{sf0001}/web_visits.parquet").limit(200)
+    ranges = spark.read.parquet(f"{sf0001}/ip_ranges.parquet")
+    whole, cut = (str(tmp_path / x / "landing") for x in ("whole", "cut"))
+    streaming.land_batch(visits, 0, ranges, whole, f"{whole}-bad")
+    part = spark.read.parquet(whole).filter("action_pos = 1 and idvisit % 3 = 0")
+    part.write.partitionBy("server_date", "batch_id").parquet(cut)
+    for _ in range(2):
+        streaming.land_batch(visits, 0, ranges, cut, f"{cut}-bad")
+    streaming.land_batch(visits, 1, ranges, cut, f"{cut}-bad")  # resent later
+    for suffix in ("", "-bad"):
+        got, want = (sorted(map(str, spark.read.parquet(p + suffix).collect())) for p in (cut, whole))
+        assert got == want and got
+
+
 def test_a_step_counts_as_done_with_all_its_tables(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "landing"))
     assert nightly._done(spark, [str(tmp_path / "landing")])
