@@ -25,7 +25,6 @@ from .components import connected_components
 from .storage import stored
 from .words import BLANK_SEPARATED, mix, text_pieces, window_hashes, words_of
 
-SKETCH_BITS = 1024
 BANDS = np.unique(np.ceil(1.5 ** np.arange(0, 90)).astype(np.float64))  # least size of each band
 
 
@@ -124,10 +123,23 @@ def _sketch_keys(docs: DataFrame, like: Similarity) -> DataFrame:
     return docs.select("text").mapInArrow(keys, "key long, class long")
 
 
-def _bit_sketches(hashes: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
-    """SKETCH_BITS parities of each of n sets: every shingle flips one bit."""
-    flipped = np.bincount(text * SKETCH_BITS + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=n * SKETCH_BITS)
-    return np.packbits((flipped & 1).astype(bool).reshape(n, SKETCH_BITS), axis=1)
+def bit_sketch(shingles: np.ndarray) -> bytes:
+    """Parities of a set: each shingle flips the bit of its hash.  There are at least
+    four bits for a shingle, and always a power of two of them."""
+    bits = 256
+    while bits < 4 * len(shingles):
+        bits *= 2
+    flipped = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flipped.astype(bool), bitorder="little").tobytes()
+
+
+def bits_apart(a: bytes, b: bytes) -> int:
+    """In how many bits two sketches differ; the longer one is folded to the length of
+    the other.  The sets differ in at least as many shingles."""
+    short, long = (np.frombuffer(x, np.uint64) for x in sorted((a, b), key=len))
+    while len(long) > len(short):
+        long = long[:len(long) // 2] ^ long[len(long) // 2:]
+    return int(np.bitwise_count(short ^ long).sum())
 
 
 def _sets(texts: DataFrame, like: Similarity) -> DataFrame:
@@ -138,9 +150,7 @@ def _sets(texts: DataFrame, like: Similarity) -> DataFrame:
             end = np.searchsorted(text, np.arange(len(texts)), "right")
             start = np.append(0, end[:-1])
             packed = [hashes[a:b].tobytes() for a, b in zip(start, end)]
-            bits = [x.tobytes() for i in range(0, len(texts), 1024) for x in _bit_sketches(
-                hashes[start[i]:end[min(i + 1023, len(texts) - 1)]], text[start[i]:end[min(i + 1023, len(texts) - 1)]] - i,
-                min(1024, len(texts) - i))]
+            bits = [bit_sketch(hashes[a:b]) for a, b in zip(start, end)]
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(end - start), pa.array(bits, pa.binary()), pa.array(packed, pa.binary())],
                 ["class", "size", "sketch", "shingles"])
@@ -155,9 +165,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     ruled out without their sets."""
     def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-                           for i in (2, 3))
-            apart = np.bitwise_count(left ^ right).sum(1, dtype=np.int64)
+            apart = np.fromiter(map(bits_apart, batch.column(2).to_pylist(), batch.column(3).to_pylist()), np.int64, batch.num_rows)
             both = batch.column(4).to_numpy()
             keep = (100 + like.percent) * apart <= (100 - like.percent) * both
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from dealscope.llm import contamination, near_duplicates, repeats
 from dealscope.llm.components import connected_components
 from dealscope.llm.suffix_sort import suffix_array
@@ -67,6 +69,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == _groups(texts, 4, 85)
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 60, 700, 3000):
+        a = rng.integers(0, 2**63, size, dtype=np.uint64)
+        b = np.concatenate([a[size // 5:], rng.integers(0, 2**63, size // 3, dtype=np.uint64)])
+        apart = near_duplicates.bits_apart(near_duplicates.bit_sketch(a), near_duplicates.bit_sketch(b))
+        assert 0.5 * len(np.setxor1d(a, b)) <= apart <= len(np.setxor1d(a, b))
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(documents(spark, [])).collect() == []
 
