@@ -25,8 +25,3 @@ def class_name(code: Column) -> Column:
     for k in sorted(CLASS_NAMES, reverse=True):
         expr = F.when(code == k, F.lit(CLASS_NAMES[k])).otherwise(expr)
     return expr
-
-
-def verbose_name(name: Column) -> Column:
-    """Title-case form of a class name: EXTREMELY_LIKELY -> Extremely Likely."""
-    return F.initcap(F.replace(F.lower(name), F.lit("_"), F.lit(" ")))

@@ -41,16 +41,3 @@ def paired_distance(pairs: Sequence[tuple[Column, Column]]) -> Column:
     for t in terms[1:]:
         total = total + t
     return F.sqrt(total)
-
-
-def squared_distance(pairs: Sequence[tuple[Column, Column]]) -> Column:
-    """Sum of squared differences of (a, b) pairs (no NULL handling)."""
-    total = F.lit(0.0)
-    for a, b in pairs:
-        total = total + (a - b) * (a - b)
-    return total
-
-
-def sign(col: Column) -> Column:
-    """-1, 0 or 1; the sign of 0 is 0."""
-    return F.signum(col)

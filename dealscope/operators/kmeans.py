@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..errors import ConfigError, DataError
-from ..functions.classes import class_name
 
 _GID = "__gid"
 _X = "__x"
@@ -273,9 +272,3 @@ def assign_to_ranked(rows: DataFrame, ranked: DataFrame, features: Sequence[str]
             .withColumn("cluster_class", F.get(F.col("__cls"), F.col("__n.i")).cast("int"))
             .withColumn("distance_to_centroid", F.sqrt(F.col("__n.d")))
             .drop("__n", "__cs", "__cls"))
-
-
-def named(df: DataFrame, class_col: str = "cluster_class", name_col: str = "cluster_class_name") -> DataFrame:
-    return df.withColumn(name_col, class_name(F.col(class_col)))
-
-

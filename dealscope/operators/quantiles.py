@@ -43,14 +43,3 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     value = F.col("__lo") + F.col("__frac") * (F.col("__hi") - F.col("__lo"))
     return picked.groupBy(*keys, "n").agg(
         *[F.max(F.when(F.col("__q") == i, value)).alias(name) for i, name in enumerate(names)])
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` with NULL equal to NULL, keeping one copy of the keys."""
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])

@@ -8,8 +8,6 @@ sales stage with that stage's own statistics.
 
 from __future__ import annotations
 
-import datetime as dt
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from dealscope.errors import ConfigError
 from dealscope.operators import prepare
