@@ -26,17 +26,17 @@ from .words import BLANK_SEPARATED, run_hashes, byte_codes, mix, text_pieces, wi
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             "n_lines", "n_upper", "n_marks", "n_echo_words")
 
+# Where the estimation starts: the share of good texts, and how often a vote of a rule
+# is bad on good and on bad texts.  This guess weighs as much as PRIOR_WEIGHT of the corpus.
 GOOD_SHARE = 0.9
-FALSE_ALARMS = 0.002
-FEWEST_HITS = 0.1
+BAD_VOTES = (0.02, 0.3)
+PRIOR_WEIGHT = 0.3
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes by SQL conditions over the measures; abstains where neither holds.
-
-    A symptom of bad texts says little by its absence, so most rules only vote bad.
-    """
+    """Votes by SQL conditions over the measures; abstains where neither holds, as
+    between the two bounds or where a text is too short to tell."""
 
     name: str
     bad: str = "false"
@@ -46,15 +46,18 @@ class Rule:
         return F.when(F.expr(self.bad), -1).when(F.expr(self.good), 1).otherwise(0)
 
 
+# Symbols have two rules, so that a text of little else counts as worse than a table or code.
 RULES = (
-    Rule("repeated windows", bad="n_repeat_words > 0.2 * n_words"),
-    Rule("repeated lines", bad="n_dup_lines > 2 and n_dup_lines > 0.3 * n_lines"),
-    Rule("echoed words", bad="n_echo_words > 0.1 * n_words"),
-    Rule("symbols", bad="n_symbols > 0.1 * n_words"),
-    Rule("capitals", bad="n_upper > 0.3 * word_chars"),
-    Rule("exclamations", bad="n_marks > 0.2 * n_words"),
-    Rule("word length", bad="word_chars > 15 * n_words or word_chars < 2 * n_words"),
-    Rule("length", bad="n_words < 10"),
+    Rule("repeated windows", "n_repeat_words > 0.2 * n_words", "n_words >= 50 and n_repeat_words < 0.05 * n_words"),
+    Rule("repeated lines", "n_dup_lines > 2 and n_dup_lines > 0.3 * n_lines", "n_lines > 2 and n_dup_lines < 0.1 * n_lines"),
+    Rule("echoed words", "n_echo_words > 0.1 * n_words", "n_words >= 50 and n_echo_words < 0.03 * n_words"),
+    Rule("symbols", "n_symbols > 0.1 * n_words", "n_symbols < 0.02 * n_words"),
+    Rule("mostly symbols", "n_symbols > 0.3 * n_words", "n_symbols < 0.2 * n_words"),
+    Rule("capitals", "n_upper > 0.3 * word_chars", "n_upper > 0 and n_upper < 0.1 * word_chars"),
+    Rule("exclamations", "n_marks > 0.2 * n_words", "n_marks < 0.05 * n_words"),
+    Rule("word length", "word_chars > 15 * n_words or word_chars < 2 * n_words",
+         "word_chars > 3 * n_words and word_chars < 10 * n_words"),
+    Rule("length", "n_words < 10", "n_words >= 50"),
 )
 
 
@@ -127,43 +130,35 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def estimate_votes(patterns: Sequence[Sequence[int]], counts: Sequence[int],
-                   share: float = GOOD_SHARE, rounds: int = 50) -> np.ndarray:
+                   share: float = GOOD_SHARE, rounds: int = 100) -> tuple[float, np.ndarray]:
     """Expectation-maximisation over vote patterns.
 
-    Returns, for [good, bad] x rule x [-1, 0, 1], the probability of each vote.  The
-    share of good texts is given: texts without any vote can't tell it.
-    A rule is taken to vote bad on at most FALSE_ALARMS of
-    the good texts and on at least FEWEST_HITS of the bad ones.  This tells the two
-    classes apart, and keeps rules that fire together from passing for the only sign
-    of a bad text.
+    Returns the share of good texts and, for [good, bad] x rule, how often the rule
+    votes bad on such texts when it votes.  Whether it abstains tells nothing.  The
+    first guess stays in as a prior: it tells the two classes apart, and keeps rules
+    that fire together from passing for the only sign of a bad text.
     """
-    votes, weight = np.asarray(patterns, int) + 1, np.asarray(counts, float)
-    total = weight.sum()
-    prior = np.array([[0.002, 0.5, 0.498], [0.15, 0.45, 0.4]])[:, None, :] * max(1.0, total / 10)
-    chance = np.repeat(prior / prior.sum(2, keepdims=True), votes.shape[1], 1)
-    hot = np.eye(3)[votes]
+    votes, weight = np.asarray(patterns, int), np.asarray(counts, float)
+    bad, good = (votes == -1).astype(float), (votes == 1).astype(float)
+    prior = PRIOR_WEIGHT * max(weight.sum(), 10.0)
+    start = np.repeat(np.array(BAD_VOTES)[:, None], votes.shape[1], 1)
+    chance, found = start, share
     for _ in range(rounds):
-        good = _posterior(votes, share, chance)
-        soft = np.stack([good, 1 - good]) * weight
-        counted = np.einsum("cp,prv->crv", soft, hot) + prior
-        chance = counted / counted.sum(2, keepdims=True)
-        bad = np.stack([np.minimum(chance[0, :, 0], FALSE_ALARMS), np.maximum(chance[1, :, 0], FEWEST_HITS)])
-        chance[:, :, 1:] *= ((1 - bad) / chance[:, :, 1:].sum(2))[:, :, None]
-        chance[:, :, 0] = bad
-    return chance
+        for_bad, for_good = _vote_odds(chance)
+        p = 1 / (1 + np.exp(-np.clip(bad @ for_bad + good @ for_good + _log_odds(found), -700, 700)))
+        soft = np.stack([p, 1 - p]) * weight
+        chance = (soft @ bad + prior * start) / (soft @ (bad + good) + prior)
+        found = (soft[0].sum() + prior * share) / (weight.sum() + prior)
+    return float(found), chance
 
 
-def _posterior(votes: np.ndarray, share: float, chance: np.ndarray) -> np.ndarray:
-    odds = _vote_odds(chance)[np.arange(votes.shape[1]), votes].sum(1) + np.log(share) - np.log(1 - share)
-    return 1 / (1 + np.exp(np.clip(-odds, -700, 700)))
+def _log_odds(share: float) -> float:
+    return float(np.log(share) - np.log(1 - share))
 
 
-def _vote_odds(chance: np.ndarray) -> np.ndarray:
-    """Log odds for good that each vote of each rule adds; abstaining adds none,
-    so a text with one clear fault isn't excused by the faults it lacks."""
-    odds = np.log(chance[0]) - np.log(chance[1])
-    odds[:, 1] = 0
-    return odds
+def _vote_odds(chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log odds for good that a bad and a good vote of each rule add."""
+    return np.log(chance[0]) - np.log(chance[1]), np.log(1 - chance[0]) - np.log(1 - chance[1])
 
 
 def judge(measured: DataFrame, rules: Sequence[Rule] = RULES, share: float = GOOD_SHARE) -> DataFrame:
@@ -174,10 +169,9 @@ def judge(measured: DataFrame, rules: Sequence[Rule] = RULES, share: float = GOO
     names = [f"_vote{i}" for i in range(len(rules))]
     voted = measured.select("*", *(r.vote().alias(n) for r, n in zip(rules, names)))
     seen = voted.groupBy(*names).count().collect()  # at most 3^rules rows
-    chance = estimate_votes([r[:-1] for r in seen] or [[0] * len(rules)], [r[-1] for r in seen] or [1],
-                            share)
-    score = F.lit(float(np.log(share) - np.log(1 - share)))
-    for name, (bad, _, good) in zip(names, _vote_odds(chance).tolist()):
+    found, chance = estimate_votes([r[:-1] for r in seen] or [[0] * len(rules)], [r[-1] for r in seen] or [1], share)
+    score = F.lit(_log_odds(found))
+    for name, bad, good in zip(names, *(x.tolist() for x in _vote_odds(chance))):
         score = score + F.when(F.col(name) == 1, good).when(F.col(name) == -1, bad).otherwise(0.0)
     return voted.withColumn("p_good", 1 / (1 + F.exp(-score))).drop(*names)
 

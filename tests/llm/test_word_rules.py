@@ -31,6 +31,15 @@ def test_votes_drop_texts_with_one_clear_fault(spark):
     assert {r.doc_id for r in judged if r.p_good < 0.5} == set(range(60, 64))
 
 
+def test_votes_keep_sound_texts_with_one_weak_fault(spark):
+    good = [" ".join(f"Word{i}x{k} and{k} more{i}." for k in range(20)) for i in range(60)]
+    table = " ".join(f"cell{k} of{k} row{k} no{k} {k}" + " |" * (k % 4 != 0) for k in range(40))
+    capitals = " ".join(f"HEADING{k} then some{k} words{k} below" for k in range(20))
+    junk = [" ".join(f"w{i}%%% $$$" for i in range(k, k + 30)) for k in range(4)]
+    judged = quality.judge(quality.measure_texts(documents(spark, [*good, table, capitals, *junk]))).collect()
+    assert {r.doc_id for r in judged if r.p_good < 0.5} == set(range(62, 66))
+
+
 def test_quality_of_an_empty_table(spark):
     assert quality.judge(quality.measure_texts(documents(spark, []))).collect() == []
 
