@@ -74,6 +74,19 @@ def test_reputation_is_borrowed_from_the_domain(spark):
     assert rates["new.bad.org"].high > rates["a.bad.org"].high
 
 
+def test_pages_without_a_rule_are_blocked_on_bad_hosts(spark):
+    # Made-up hosts and pages.
+    text = "<script>if (a < b && c) { $x$ }</script><p>" + " ".join(f"word{k}" for k in range(60)) + "</p>"
+    junk = "<p>" + "BUY NOW!! $$$ " * 30 + "</p>"
+    hosts = [(f"h{i}.site{i % 5}.org", text, 12) for i in range(20)] + [("www.junk.org", junk, 15), ("big-casino.org", text, 15), ("unknown.site1.org", None, 15)]
+    rows = [(f"https://{host}/de/{k}", html) for host, html, n in hosts for k in range(n)]
+    rows += [("https://www.junk.org/fr/", junk), ("https://h1.site1.org/fr/", text)]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    got = urls.filter_pages(pages, [urls.UrlRule("block", "org", "/fr/")]).where("rule is null").select("host", "verdict").distinct().collect()
+    assert len(got) == len(hosts)
+    assert {r.host for r in got if r.verdict == "block"} == {"www.junk.org", "big-casino.org"}
+
+
 @pytest.fixture(scope="module")
 def encoder():
     return tokens.load_encoder(os.path.join(os.environ["TOKENIZER_DIR"], tokens.MODEL_FILE))
