@@ -8,6 +8,12 @@ each whole document and each of its lines, so notices inside a text are found as
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from importlib import resources
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,10 +50,27 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE
 OR PERFORMANCE OF THIS SOFTWARE."""
 
-# A licence speaks of a license or of a permission.  Texts that do neither are
-# passed over before the costly steps.
+# Most licences speak of a license or of a permission.  Texts that have neither these nor
+# a telling word of the other known texts are passed over before the costly steps.
 SUBJECTS = ("licen", "permission")
 
+
+def _full_texts() -> Iterator[tuple[str, str]]:
+    """(licence, text) of the files in license_texts, named licence[_variant].txt; also
+    without what follows the terms, and lists also without numbers."""
+    for file in sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt").split("_")[0], file.read_text("utf-8")
+        yield name, text
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        if end:
+            yield name, terms + end
+            yield name, terms
+        if name.startswith("BSD"):
+            plain = re.sub(r"(?m)^\s*\d\. ", "* ", text)
+            title = name.replace("-", " ", 1) + " License\n"
+            yield from ((name, plain), (name, title + text), (name, title + plain))
+
+
 # Licence texts and the one-line notices that refer to a licence: (licence, text).
 KNOWN_LICENSES = (
     ("MIT", _MIT),
@@ -62,6 +85,7 @@ KNOWN_LICENSES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_full_texts(),
 )
 
 
@@ -69,7 +93,7 @@ def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, each framed by single spaces.
 
     Copyright lines, blank lines and lines of punctuation only become empty."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright\b|\(c\)|©)[^\n]*$", "")
+    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright\b(?! (?:holder|owner|notice|law|license|and|or|in)\b)|\(c\)|©|all rights reserved)[^\n]*$", "")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for variant, usual in EQUIVALENT_WORDS.items():
         plain = F.regexp_replace(plain, rf"\b{variant}\b", usual)
@@ -84,23 +108,33 @@ def _digests(texts: DataFrame) -> DataFrame:
         F.array(F.sha2(F.array_join("_lines", " "), 256)), F.transform("_lines", lambda x: F.sha2(x, 256)))))
 
 
-def _on_subject() -> Column:
-    plain = F.lower("text")
-    return F.contains(plain, F.lit(SUBJECTS[0])) | F.contains(plain, F.lit(SUBJECTS[1]))
+def subjects(texts: Sequence[str]) -> list[str]:
+    """Strings of which every document with one of the known texts has at least one:
+    SUBJECTS, and the longest word of each text that has none of them."""
+    found = list(SUBJECTS)
+    spelled = {w for pair in EQUIVALENT_WORDS.items() for x in pair for w in x.split()}
+    for text in map(str.lower, texts):
+        if not any(x in text for x in found):
+            words = set(re.findall(r"[^\W_]+", text))
+            found.append(max(sorted(words - spelled or words), key=len))
+    return found
+
+
+def _on_subject(text: Column, words: Sequence[str]) -> Column:
+    """Whether text has one of the words; it is brought to lower case once."""
+    return F.exists(F.array(F.lower(text)), lambda x: reduce(or_, (F.contains(x, F.lit(w)) for w in words)))
 
 
 def known_digests(known: DataFrame) -> DataFrame:
-    """license and digest of each known text (license, text); fails on a text that
-    the search would pass over."""
-    digest = F.when(_on_subject(), F.element_at("_units", 1)).otherwise(
-        F.raise_error(F.lit("a known licence text must speak of a license or a permission")))
-    return _digests(known).select("license", digest.alias("digest")).distinct()
+    """license and digest of each known text (license, text)."""
+    return _digests(known).select("license", F.element_at("_units", 1).alias("digest")).distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """doc_id, licenses (sorted, each once) and whole_text: whether the document
     as a whole is a known text.  Documents without a match get an empty list."""
-    spoken = docs.select("doc_id", "text").where(_on_subject())
+    words = subjects([r.text for r in known.select("text").collect()])  # a small reference table
+    spoken = docs.select("doc_id", "text").where(_on_subject(F.col("text"), words))
     units = _digests(spoken).select("doc_id", F.posexplode("_units").alias("_at", "digest"))
     found = units.join(known_digests(known), "digest")
     found = found.groupBy("doc_id").agg(F.array_sort(F.collect_set("license")).alias("licenses"),

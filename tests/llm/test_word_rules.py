@@ -54,6 +54,15 @@ def test_licences_in_spite_of_case_punctuation_and_spelling(spark):
     assert got == {0: (["MIT"], True), 1: (["MIT"], False), 2: ([], False), 3: ([], False), 4: ([], False)}
 
 
+def test_full_texts_of_common_licences(spark):
+    texts = dict(reversed([x for x in licenses.KNOWN_LICENSES if len(x[1]) > 1000]))
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-SA-4.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    docs = documents(spark, ["Copyright 2020 Someone\nAll rights reserved.\n\n" + texts[n].upper() for n in names])
+    known = spark.createDataFrame(licenses.KNOWN_LICENSES, "license string, text string")
+    got = {r.doc_id: (r.licenses, r.whole_text) for r in licenses.scan_licenses(docs, known).collect()}
+    assert got == {i: ([n], True) for i, n in enumerate(names)}
+
+
 def test_url_rules_and_parts(spark):
     rows = [(1, "https://www.Example.com/en/a?x"), (2, "http://example.com/en/"), (3, "http://a.example.com/de"), (4, "http://b.net/fr/x#y"),
             (5, None), (6, "no scheme/en/"), (7, "http://xexample.net/en/1"), (8, "http://a.com"), (9, "http://a.com?/x://y")]
