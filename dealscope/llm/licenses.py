@@ -3,7 +3,9 @@
 A text and a known licence are the same if they differ only in case, punctuation,
 blanks, copyright lines and spelling variants.  Both are brought into one
 canonical form whose digest is looked up in a hash join.  The units looked up are
-each whole document and each of its lines, so notices inside a text are found as well.
+each whole document and, from each place where the first words of a known text stand,
+runs of as many words as those texts have.  So licences and notices inside a text are
+found as well, however their lines are wrapped.
 """
 
 from __future__ import annotations
@@ -89,23 +91,49 @@ KNOWN_LICENSES = (
 )
 
 
-def canonical_lines(text: Column) -> Column:
-    """The lines of a text in canonical form, each framed by single spaces.
+def canonical_text(text: Column) -> Column:
+    """The words of a text in canonical form, joined by single spaces.
 
-    Copyright lines, blank lines and lines of punctuation only become empty."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright\b(?! (?:holder|owner|notice|law|license|and|or|in)\b)|\(c\)|©|all rights reserved)[^\n]*$", "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
+    Copyright lines are left out, and the names in a clause against endorsement are
+    taken as the copyright holder's."""
+    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*"
+                             r"(copyright\b(?! (?:holder|owner|notice|law|license|and|or|in)\b)|\(c\)|©|all rights reserved)[^\n]*$", "")
+    plain = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
     for variant, usual in EQUIVALENT_WORDS.items():
         plain = F.regexp_replace(plain, rf"\b{variant}\b", usual)
-    return F.split(plain, "\n")
+    return F.regexp_replace(plain, r"\bneither the name of (?:\S+ ){1,15}?nor the names of its contributors\b",
+                            "neither the name of the copyright holder nor the names of its contributors")
 
 
-def _digests(texts: DataFrame) -> DataFrame:
-    """texts with units: the digests of the whole text and, if there are more
-    than one, of each line."""
-    lines = F.filter(F.transform(canonical_lines(F.col("text")), lambda x: F.trim(x)), lambda x: x != "")
-    return texts.withColumn("_lines", lines).withColumn("_units", F.array_distinct(F.concat(
-        F.array(F.sha2(F.array_join("_lines", " "), 256)), F.transform("_lines", lambda x: F.sha2(x, 256)))))
+def _first_words(known: Sequence[str]) -> tuple[int, dict[str, list[int]]]:
+    """How many words tell where a known canonical text may start (three, or fewer if
+    one is shorter), and for each such start the lengths in words of its texts."""
+    words = [text.split(" ") for text in known]
+    n = min([3, *map(len, words)])
+    lengths: dict[str, set[int]] = {}
+    for w in words:
+        lengths.setdefault(" ".join(w[:n]), set()).add(len(w))
+    return n, {start: sorted(found) for start, found in lengths.items()}
+
+
+def _digests(text: Column, known: Sequence[str]) -> Column:
+    """Digests of a canonical text, first of the whole and then of each run of words
+    that starts like a known canonical text and is as long."""
+    n, lengths = _first_words(known)
+    by_start = F.create_map(*(x for start, found in lengths.items() for x in (F.lit(start), F.array(*map(F.lit, found)))))
+    firsts = sorted({start.split(" ")[0] for start in lengths})
+
+    def runs(words: Column) -> Column:
+        start = lambda i: F.concat_ws(" ", *(F.get(words, i + k) for k in range(n)))
+        places = F.filter(F.sequence(F.lit(0), F.size(words) - 1),
+                          lambda i: F.get(words, i).isin(firsts) & start(i).isin(list(lengths)))
+        return F.flatten(F.transform(places, lambda i: F.transform(
+            F.element_at(by_start, start(i)), lambda size: F.sha2(F.array_join(F.slice(words, i + 1, size), " "), 256))))
+
+    # Bound to a variable, so that the canonical form is made once for all its uses.
+    units = F.transform(F.array(text), lambda x: F.concat(
+        F.array(F.sha2(x, 256)), F.flatten(F.transform(F.array(F.split(x, " ")), runs))))
+    return F.array_distinct(F.get(units, F.lit(0)))
 
 
 def subjects(texts: Sequence[str]) -> list[str]:
@@ -125,18 +153,16 @@ def _on_subject(text: Column, words: Sequence[str]) -> Column:
     return F.exists(F.array(F.lower(text)), lambda x: reduce(or_, (F.contains(x, F.lit(w)) for w in words)))
 
 
-def known_digests(known: DataFrame) -> DataFrame:
-    """license and digest of each known text (license, text)."""
-    return _digests(known).select("license", F.element_at("_units", 1).alias("digest")).distinct()
-
-
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """doc_id, licenses (sorted, each once) and whole_text: whether the document
     as a whole is a known text.  Documents without a match get an empty list."""
-    words = subjects([r.text for r in known.select("text").collect()])  # a small reference table
-    spoken = docs.select("doc_id", "text").where(_on_subject(F.col("text"), words))
-    units = _digests(spoken).select("doc_id", F.posexplode("_units").alias("_at", "digest"))
-    found = units.join(known_digests(known), "digest")
+    texts = known.select("license", "text", canonical_text(F.col("text")).alias("plain")).collect()  # a small reference table
+    if not texts:
+        return docs.select("doc_id", F.array().cast("array<string>").alias("licenses"), F.lit(False).alias("whole_text"))
+    spoken = docs.where(_on_subject(F.col("text"), subjects([r.text for r in texts])))
+    units = spoken.select("doc_id", F.posexplode(_digests(canonical_text(F.col("text")), [r.plain for r in texts])).alias("_at", "digest"))
+    digests = known.select("license", F.sha2(canonical_text(F.col("text")), 256).alias("digest")).distinct()
+    found = units.join(F.broadcast(digests), "digest")
     found = found.groupBy("doc_id").agg(F.array_sort(F.collect_set("license")).alias("licenses"),
                                         F.max(F.col("_at") == 0).alias("whole_text"))
     return (docs.select("doc_id").join(found.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")

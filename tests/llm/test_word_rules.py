@@ -2,6 +2,7 @@
 
 import os
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -63,6 +64,17 @@ def test_full_texts_of_common_licences(spark):
     assert got == {i: ([n], True) for i, n in enumerate(names)}
 
 
+def test_licences_inside_longer_texts(spark):
+    body = {name: text for name, text in reversed(licenses.KNOWN_LICENSES) if len(text) > 500}
+    comment = "\n".join(" * " + line for line in textwrap.wrap(body["MIT"], 60))
+    bsd = body["BSD-3-Clause"].replace("the copyright holder nor", "Some Company Ltd. nor")
+    texts = [f"/* Copyright (c) 2020 Someone\n *\n{comment}\n */\nint main() {{ return 0; }}\n", f"Parts:\n\n{bsd}\n\nand\n\n{body['ISC']}\nEnd.",
+             "Intro.\n" + body["MIT"][:400] + "\nCut off."]
+    known = spark.createDataFrame(licenses.KNOWN_LICENSES, "license string, text string")
+    got = {r.doc_id: (r.licenses, r.whole_text) for r in licenses.scan_licenses(documents(spark, texts), known).collect()}
+    assert got == {0: (["MIT"], False), 1: (["BSD-3-Clause", "ISC"], False), 2: ([], False)}
+
+
 def test_url_rules_and_parts(spark):
     rows = [(1, "https://www.Example.com/en/a?x"), (2, "http://example.com/en/"), (3, "http://a.example.com/de"), (4, "http://b.net/fr/x#y"),
             (5, None), (6, "no scheme/en/"), (7, "http://xexample.net/en/1"), (8, "http://a.com"), (9, "http://a.com?/x://y")]
