@@ -6,7 +6,7 @@ bounded size, so a very common word is no heavier than others.  Each shard becom
 file of sorted arrays in the shared folder; scoring tasks map those files into
 memory and look pairs up by binary search, without moving any text.
 
-Words are told apart by 64-bit hashes for word counts and by 32-bit ones in pairs.
+Words and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return (before >> np.uint64(32) << np.uint64(32)) | (tokens >> np.uint64(32))
+    """A hash of both words; with the word before, it gives the token back."""
+    return mix(before) ^ tokens
 
 
 def _shard(keys: np.ndarray, n: int) -> np.ndarray:
@@ -56,7 +57,7 @@ def _packed(table: str, keys: np.ndarray, values: list[np.ndarray], n: int) -> I
     shard = _shard(keys, n)
     order = np.argsort(shard, kind="stable")
     bounds = np.searchsorted(shard[order], np.arange(n + 1))
-    keys, values = keys[order], np.stack(values, 1).astype(np.uint32)[order]
+    keys, values = keys[order], np.stack([v.astype(np.uint32) for v in values], 1)[order]
     for i in range(n):
         if bounds[i + 1] > bounds[i]:
             part = slice(bounds[i], bounds[i + 1])
@@ -71,14 +72,18 @@ def _rows(rows: Iterable[tuple]) -> pa.RecordBatch:
         zip(*rows), (pa.string(), pa.int64(), pa.binary(), pa.binary()))], ["table", "shard", "keys", "counts"])
 
 
-def _summed(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys of packed rows and the sums of their counts."""
+def _summed(table: pa.Table, width: int, carried: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys of packed rows and the sums of their counts.  The last
+    `carried` columns belong to the key and are taken as they are."""
     keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]])
     counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]]).reshape(-1, width)
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(counts[order].astype(np.int64), first, axis=0)
+    counts = counts[order].astype(np.int64)
+    sums = np.add.reduceat(counts, first, axis=0)
+    sums[:, width - carried:] = counts[first, width - carried:]
+    return keys[first], sums
 
 
 def write_arrays(uri: str, columns: dict[str, np.ndarray]) -> None:
@@ -145,9 +150,8 @@ class BigramModel:
     def token_scores(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Log10 probability of each token after the one before it."""
         # Lowest order: how many different words a word follows.
-        ends = tokens >> np.uint64(32)
-        short, at = np.unique(np.concatenate([ends, before >> np.uint64(32)]), return_inverse=True)
-        follows, total, ones, twos, more = self._look_up("contexts", short, ["follows", "total", "ones", "twos", "more"])
+        both, at = np.unique(np.concatenate([tokens, before]), return_inverse=True)
+        follows, total, ones, twos, more = self._look_up("contexts", both, ["follows", "total", "ones", "twos", "more"])
         own, context = at[:len(tokens)], at[len(tokens):]
         alike = 1 / (self.types + 1)
         lower = (((follows - self.word_discount[np.minimum(follows, 3)]) / max(self.pair_types, 1))
@@ -185,10 +189,10 @@ def train(docs: DataFrame) -> BigramModel:
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush() -> pa.RecordBatch:
             tokens, before = (np.concatenate(x) for x in zip(*held))
-            rows = []
-            for table, keys in (("words", tokens), ("pairs", _pairs(before, tokens))):
-                keys, counts = np.unique(keys, return_counts=True)
-                rows += _packed(table, keys, [counts], shards)
+            words, counts = np.unique(tokens, return_counts=True)
+            rows = [*_packed("words", words, [counts], shards)]
+            pairs, at, counts = np.unique(_pairs(before, tokens), return_index=True, return_counts=True)
+            rows += _packed("pairs", pairs, [counts, before[at] & np.uint64(0xFFFFFFFF), before[at] >> np.uint64(32)], shards)
             return _rows(rows)
 
         held, size = [], 0
@@ -204,9 +208,12 @@ def train(docs: DataFrame) -> BigramModel:
     def kept(table: pa.Table) -> pa.Table:
         """Write one shard; return its counts of counts."""
         name, shard = table["table"][0].as_py(), table["shard"][0].as_py()
-        keys, counts = _summed(table, 1)
-        counts = counts[:, 0]
-        write_arrays(f"{folder}/{name}/{shard}.arrow", {"key": keys, "count": counts.astype(np.uint32)})
+        keys, values = _summed(table, 3, carried=2) if name == "pairs" else _summed(table, 1)
+        counts = values[:, 0]
+        columns = {"key": keys, "count": counts.astype(np.uint32)}
+        if name == "pairs":
+            columns["before"] = values[:, 1].astype(np.uint64) | values[:, 2].astype(np.uint64) << np.uint64(32)
+        write_arrays(f"{folder}/{name}/{shard}.arrow", columns)
         some = np.bincount(np.minimum(counts, 5), minlength=6)
         return pa.table({"table": [name], "shard": [shard], "total": [int(counts.sum())], "types": [len(counts)],
                          **{f"n{i}": [int(some[i])] for i in range(1, 5)}})
@@ -222,7 +229,7 @@ def train(docs: DataFrame) -> BigramModel:
             for shard in batch.column(0).to_pylist():
                 arrays = read_arrays(f"{folder}/pairs/{shard}.arrow")
                 key, count = arrays["key"], arrays["count"].astype(np.int64)
-                both = np.concatenate([key & np.uint64(0xFFFFFFFF), key >> np.uint64(32)])
+                both = np.concatenate([key ^ mix(arrays["before"]), arrays["before"]])
                 none = np.zeros(len(key), np.int64)
                 columns = [np.append(none + 1, none), *(np.append(none, x) for x in (count, count == 1, count == 2, count > 2))]
                 words, place = np.unique(both, return_inverse=True)

@@ -69,6 +69,18 @@ def _step(model, before, word):
     return model.token_scores(tokens, previous)[1]
 
 
+def test_words_with_half_a_hash_in_common_are_told_apart(spark):
+    names = [f"w{i}" for i in range(300_000)]
+    hashes = language_model.words_of([" ".join(names).encode()], language_model.BLANK_SEPARATED, True).hash
+    half = hashes >> np.uint64(32)
+    order = np.argsort(half, kind="stable")
+    at = np.flatnonzero(half[order][1:] == half[order][:-1])[0]
+    seen, unseen = names[order[at]], names[order[at + 1]]
+    model = language_model.train(documents(spark, [f"a {seen} b {seen} c {seen} d"] * 3))
+    scores = {r.doc_id: r.score for r in language_model.score_texts(documents(spark, [f"a {unseen} b", "a unknown b"]), model).collect()}
+    assert math.isclose(scores[0], scores[1])
+
+
 def test_language_model_without_training_texts(spark):
     model = language_model.train(documents(spark, []))
     assert [r.score <= 0 for r in language_model.score_texts(documents(spark, ["a b", None]), model).collect()] == [True, True]
