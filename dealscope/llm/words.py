@@ -27,6 +27,8 @@ def _byte_table(separators: Iterable[int]) -> np.ndarray:
 BLANK_SEPARATED = _byte_table([0x20, *range(0x09, 0x0E)])
 # Words are runs of ASCII letters and digits and of all non-ASCII characters.
 ALPHANUMERIC = _byte_table([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
+# Words are runs of ASCII letters and of all non-ASCII characters.
+LETTERS = _byte_table([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_CODES = np.random.default_rng(20_240).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
