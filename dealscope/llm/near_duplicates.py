@@ -25,6 +25,8 @@ from .components import connected_components
 from .storage import stored
 from .words import BLANK_SEPARATED, mix, text_pieces, window_hashes, words_of
 
+BLOCK = 256  # sketches that meet those of another block at once
+SPREAD = 64  # blocks of a large family that one task compares with the others
 BANDS = np.unique(np.ceil(1.5 ** np.arange(0, 90)).astype(np.float64))  # least size of each band
 
 
@@ -189,6 +191,57 @@ def _linked(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     return beside(pairs, "shingles").mapInArrow(verified, "a long, b long")
 
 
+def _across(placed: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """Pairs (a, b) from different components of a family whose sketches are near enough.
+
+    placed has class, family and component.  Sketches are compared in blocks, and only
+    pairs that may be linked become rows."""
+    sizes = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
+    sizes = (sizes.groupBy("family").agg(F.sum("n").alias("n"), F.count("*").alias("components"),
+                                         F.max(F.struct("n", "component")).alias("main")).where("components > 1")
+             .select("family", F.ceil(F.col("n") / BLOCK).alias("parts"), F.col("main.component").alias("main")))
+    members = (placed.join(sizes, "family").join(sets.select("class", "size", "sketch"), "class")
+               .withColumn("part", F.pmod("class", "parts")).withColumn("width", F.log2(F.octet_length("sketch")).cast("int")))
+    spread = F.ceil(F.col("parts") / SPREAD)
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("family", "parts", "part", "width").agg(
+            F.collect_list(F.struct("class", "component", "size", "sketch")).alias(name))
+
+    # Linked sets differ in size by no more than this power of two, and so do their sketches.
+    reach = int(np.ceil(np.log2(100 / like.percent)))
+    left = blocks(members.where("component <> main"), "x").withColumn("of", F.explode(F.sequence(F.lit(0), spread - 1))).select("family", "of", "width", "x")
+    right = blocks(members, "y").select("family", F.pmod("part", spread).alias("of"), "y",
+                                        F.explode(F.sequence(F.col("width") - reach, F.col("width") + reach)).alias("width"))
+
+    def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [near_sketches(x.values, y.values, like) for x, y in zip(*batch.columns)]
+            a, b = (np.concatenate(c) for c in zip(*found)) if found else [np.empty(0, np.int64)] * 2
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    return left.join(right, ["family", "of", "width"]).select("x", "y").mapInArrow(near, "a long, b long").distinct()
+
+
+def near_sketches(x: pa.StructArray, y: pa.StructArray, like: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of x and y in different components that their sketches don't rule out."""
+    def sketches(block: pa.StructArray) -> np.ndarray:
+        return np.frombuffer(b"".join(block.field("sketch").to_pylist()), np.uint64).reshape(len(block), -1)
+
+    bits = [sketches(x), sketches(y)]
+    shorter = min(b.shape[1] for b in bits)
+    while (longer := max(b.shape[1] for b in bits)) > shorter:
+        bits = [b[:, :longer // 2] ^ b[:, longer // 2:] if b.shape[1] == longer else b for b in bits]
+    (class_x, component_x, size_x), (class_y, component_y, size_y) = (
+        [block.field(c).to_numpy() for c in ("class", "component", "size")] for block in (x, y))
+    found = []
+    for i, sketch in enumerate(bits[0]):
+        apart = np.bitwise_count(bits[1] ^ sketch).sum(axis=1, dtype=np.int64)
+        may = (100 + like.percent) * apart <= (100 - like.percent) * (size_x[i] + size_y)
+        found.append(np.flatnonzero(may & (component_y != component_x[i])))
+    return np.repeat(class_x, [len(f) for f in found]), class_y[np.concatenate(found)]
+
+
 def _shared_keys(docs: DataFrame, like: Similarity) -> DataFrame:
     """key, class and pivot of all keys of two or more classes.
 
@@ -209,9 +262,10 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
     """doc_id, n_shingles and component_id (the least doc_id that links reach).
 
     First every class is compared with the most central class of each key, which settles
-    large groups in as many comparisons as they have members.  Then, for keys whose
-    classes are still in several components, members outside the key's largest
-    known component are compared with all others, so no link is missed.
+    large groups in as many comparisons as they have members.  Classes that keys connect
+    are a family, and linked classes share a key.  So where a family is still in several
+    components, members outside the largest one are compared with all others by their
+    sketches, and no link is missed.
     Texts without words (or NULL) are linked with nothing.
     """
     docs = docs.select("doc_id", "text")
@@ -225,19 +279,9 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
     links = stored(_linked(stars, sets, like), "near-duplicates")
     groups = connected_components(links)
 
-    # Where a key's classes aren't in one component yet: all pairs across components,
-    # with the pivot's component as the one whose members aren't paired with each other.
-    placed = entries.join(groups.toDF("class", "component"), "class", "left").select(
-        "key", "class", "pivot", F.coalesce("component", "class").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
-                                      F.max(F.when(F.col("class") == F.col("pivot"), F.col("component"))).alias("main"))
-    open_ = stored(placed.join(mixed.where("_low < _high").select("key", "main"), "key"), "near-duplicates")
-    outside = open_.where("component <> main").select("key", F.col("class").alias("x"), F.col("component").alias("cx"))
-    inside = open_.select("key", F.col("class").alias("y"), F.col("component").alias("cy"))
-    across = (outside.join(inside, "key").where("cx <> cy")
-              .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-              .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    more = stored(_linked(across, sets, like), "near-duplicates")
+    families = connected_components(stars).toDF("class", "family")
+    placed = families.join(groups.toDF("class", "component"), "class", "left").withColumn("component", F.coalesce("component", "class"))
+    more = stored(_linked(_across(placed, sets, like), sets, like), "near-duplicates")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
