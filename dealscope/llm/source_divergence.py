@@ -87,10 +87,11 @@ def _numbered(terms: DataFrame) -> DataFrame:
     terms = terms.withColumn("band", band).withColumn("width", F.greatest(F.lit(1), F.floor(F.lit(64) / F.pow(F.lit(2), F.greatest(F.lit(0), F.col("band") - 7)))).cast("int"))
     words = terms.groupBy("lang", "band", "width").agg(F.count("*").alias("size")).select(
         "lang", "band", F.ceil(F.col("size") / F.col("width")).alias("words"))
-    placed = terms.join(words, ["lang", "band"]).withColumn("place", F.pmod(F.xxhash64("term"), F.col("words")))
-    at = F.row_number().over(Window.partitionBy("lang", "band", "place").orderBy("term")) - 1
+    placed = terms.join(words, ["lang", "band"]).withColumn(
+        "place", F.xxhash64("lang", "band", F.pmod(F.xxhash64("term"), F.col("words"))))
+    at = F.row_number().over(Window.partitionBy("place").orderBy("lang", "band", "term")) - 1
     return (placed.withColumn("at", at)
-            .withColumn("word", F.struct("band", "place", F.floor(F.col("at") / F.col("width")).alias("part")))
+            .withColumn("word", F.struct("place", F.floor(F.col("at") / F.col("width")).alias("part")))
             .withColumn("bit", F.expr("shiftleft(1L, at % width)"))
             .drop("band", "width", "words", "place", "at"))
 
