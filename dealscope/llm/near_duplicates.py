@@ -262,10 +262,10 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
     """doc_id, n_shingles and component_id (the least doc_id that links reach).
 
     First every class is compared with the most central class of each key, which settles
-    large groups in as many comparisons as they have members.  Classes that keys connect
-    are a family, and linked classes share a key.  So where a family is still in several
-    components, members outside the largest one are compared with all others by their
-    sketches, and no link is missed.
+    large groups in as many comparisons as they have members.  Classes that were compared
+    with the same one are a family, and linked classes always have one in common.  So where
+    a family is still in several components, members outside the largest one are compared
+    with all others by their sketches, and no link is missed.
     Texts without words (or NULL) are linked with nothing.
     """
     docs = docs.select("doc_id", "text")
@@ -279,7 +279,7 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
     links = stored(_linked(stars, sets, like), "near-duplicates")
     groups = connected_components(links)
 
-    families = connected_components(stars).toDF("class", "family")
+    families = stars.toDF("family", "class").union(stars.select("a", "a")).distinct()
     placed = families.join(groups.toDF("class", "component"), "class", "left").withColumn("component", F.coalesce("component", "class"))
     more = stored(_linked(_across(placed, sets, like), sets, like), "near-duplicates")
     if not more.isEmpty():
