@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..errors import ConfigError
 from ..functions.classes import class_name
 from ..functions.numeric import nan_to_null
 from ..session import shared_dir
 from . import prepare
-from .kmeans import assign_to_ranked, fit_kmeans, rank_centers
+from .kmeans import RANKING_SPACES, assign_to_ranked, fit_kmeans, rank_centers
 
 _G = "__group"
 
@@ -65,9 +66,13 @@ def drop_to_zero(df: DataFrame, features: Sequence[str], group_col: str | None,
 
 def prepare_for_fit(rows: DataFrame, features: Sequence[str], factors: dict[str, float] | None = None,
                     group_col: str | None = None, stage_prefix: str | None = None,
-                    zscore: bool = True, ideal_method: str = "mean", missing: str = "mean") -> DataFrame:
+                    zscore: bool = True, ideal_method: str = "mean", missing: str = "mean",
+                    space: str = "mixed") -> DataFrame:
     """Drop (zero) constant columns, fill NULLs by the method ``missing``, append the
-    ideal row, scale to [0, 1], apply weights and z-score - per group."""
+    ideal row, scale to [0, 1], apply weights and z-score - per group.  In the
+    ``mixed`` space the ideal row isn't z-scored."""
+    if space not in RANKING_SPACES:
+        raise ConfigError(f"unknown ranking space {space!r}; use one of {RANKING_SPACES}")
     groups = [group_col] if group_col else []
     df = rows.select("id", *groups, *[nan_to_null(c).alias(c) for c in features])
     df = drop_to_zero(df, features, group_col, stage_prefix)
@@ -77,16 +82,23 @@ def prepare_for_fit(rows: DataFrame, features: Sequence[str], factors: dict[str,
     if factors:
         df = prepare.apply_weights(df, features, factors)
     if zscore:
-        df = prepare.zscore_scale(df, features, groups)
+        scored = prepare.zscore_scale(df, features, groups)
+        ideal = F.col("is_ideal")
+        df = scored if space == "consistent" else scored.filter(~ideal).unionByName(df.filter(ideal))
     return df
 
 
 def classify(rows: DataFrame, features: Sequence[str], factors: dict[str, float] | None = None,
              group_col: str | None = None, stage_prefix: str | None = None, k: int = 5,
              restarts: int = 10, max_iter: int = 300, seed: int = 1, min_group_rows: int | None = None,
-             zscore: bool = True, missing: str = "mean", ideal_method: str = "mean") -> ClassifyResult:
+             zscore: bool = True, missing: str = "mean", ideal_method: str = "mean",
+             space: str = "mixed") -> ClassifyResult:
     """Classify ``rows`` (``id``, optional group column, features).
 
+    Z-scores cancel positive weights, so these don't change which rows form a
+    cluster.  In the ``mixed`` space they move the ideal point, and with it the
+    ranking of the clusters; in the ``consistent`` space they have no effect.
+
     Groups with fewer than ``min_group_rows`` rows (default: k when grouping)
     and rows with a NULL group get a NULL class; no row is lost.
     """
@@ -105,7 +117,7 @@ def classify(rows: DataFrame, features: Sequence[str], factors: dict[str, float]
                    .withColumn("cluster_class_name", class_name(F.col("cluster_class")))
                    .select("id", *groups, "cluster_class", "distance_to_centroid", "cluster_class_name"))
         return ClassifyResult(classes=classes, centers=None, prepared=rows, costs={})
-    prepared = prepare_for_fit(rows, features, factors, group_col, stage_prefix, zscore, ideal_method, missing)
+    prepared = prepare_for_fit(rows, features, factors, group_col, stage_prefix, zscore, ideal_method, missing, space)
     # The fit reads the prepared rows many times: cut the lineage once, in the
     # session's shared checkpoint folder.
     shared_dir(prepared.sparkSession)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..errors import ConfigError, DataError
+from .prepare import zscore_scale
 
 _GID = "__gid"
 _X = "__x"
@@ -142,7 +143,7 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: st
             if not todo:
                 break
             rows = expand(todo)
-            u = _uniform(seed, id_col, F.col("__run"), step)
+            u = _uniform(seed, id_col, F.col("__run") % restarts, step)  # whatever other groups there are
             if step == 0:
                 pick_key = u
             else:
@@ -244,6 +245,27 @@ def rank_centers(centers: DataFrame, ideal: DataFrame, features: Sequence[str],
             .drop(*[f"__i_{c}" for c in features]))
 
 
+RANKING_SPACES = ("mixed", "consistent")
+
+
+def rank_in_space(prepared: DataFrame, features: Sequence[str], cluster_col: str, space: str = "mixed") -> DataFrame:
+    """Rank the clusters of prepared rows against their ideal, the column means.
+
+    Centres are always means of z-scores.  In the ``mixed`` space the ideal keeps the
+    units of the prepared rows, so that scales and weights of features count; in the
+    ``consistent`` space it is turned into z-scores as well.  Rows without a cluster
+    count in the statistics only.
+    """
+    if space not in RANKING_SPACES:
+        raise ConfigError(f"unknown ranking space {space!r}; use one of {RANKING_SPACES}")
+    ideal = prepared.agg(*[F.avg(c).alias(c) for c in features])
+    centers = (zscore_scale(prepared, features).filter(F.col(cluster_col).isNotNull())
+               .groupBy(F.col(cluster_col).alias("label")).agg(*[F.avg(c).alias(c) for c in features]))
+    if space == "consistent":  # the mean of z-scores
+        ideal = ideal.select(*[F.lit(0.0).alias(c) for c in features])
+    return rank_centers(centers, ideal, features)
+
+
 def _sum(terms):
     total = F.lit(0.0)
     for t in terms:

@@ -26,21 +26,26 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def latest_snapshot(crm: DataFrame, refresh_col: str = "last_refreshed_date") -> DataFrame:
-    """Rows whose refresh time equals the latest refresh time of the whole table.
+def latest_snapshot(crm: DataFrame, refresh_col: str = "last_refreshed_date", same_day: bool = False) -> DataFrame:
+    """Rows whose refresh time equals the latest refresh time of the whole table, or
+    with ``same_day`` falls on its date: the rows of one refresh may differ by seconds.
 
     The maximum is a scalar subquery, so the equality filter is pushed into the
     Parquet scan once the subquery has run; nothing is collected by hand.
     """
     latest = crm.select(F.max(refresh_col)).scalar()
-    return crm.filter(F.col(refresh_col) == latest)
+    return crm.filter(F.col(refresh_col) >= F.to_date(latest) if same_day else F.col(refresh_col) == latest)
 
 
-def opportunity_rows(crm: DataFrame, features=OPPORTUNITY_FEATURES) -> DataFrame:
+def opportunity_rows(crm: DataFrame, features=OPPORTUNITY_FEATURES, same_day: bool = False) -> DataFrame:
     """``id`` (= vs_id), ``stage`` (= current_ss) and the features as doubles,
     NaN as NULL, for the latest snapshot."""
-    latest = latest_snapshot(crm)
-    return latest.select(
+    return feature_rows(latest_snapshot(crm, same_day=same_day), features)
+
+
+def feature_rows(crm: DataFrame, features=OPPORTUNITY_FEATURES) -> DataFrame:
+    """``id``, ``stage`` and the features as doubles, NaN as NULL, of all rows given."""
+    return crm.select(
         F.col("vs_id").alias("id"),
         F.col("current_ss").alias("stage"),
         *[nan_to_null(c).alias(c) for c in features],

@@ -16,7 +16,7 @@ combinations ``TwoStep`` and ``Weighted``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -226,42 +226,45 @@ def stretch(score: Column, high: float = LABEL_HIGH, low: float = LABEL_LOW) ->
     return F.when(score > 0, F.lit(high)).otherwise(F.lit(-low)) * score
 
 
-def sense_sentence() -> Column:
-    """5 * sum of sense net scores / sqrt(scored words), 0 if none scored."""
+def sense_sentence(high: float = LABEL_HIGH, low: float = LABEL_LOW) -> Column:
+    """Sum of sense net scores / sqrt(scored words), stretched to the label range;
+    0 if none scored."""
     n = F.col("sense_n")
-    return F.when(n > 0, stretch(F.col("sense_sum") / F.sqrt(n.cast("double")))).otherwise(F.lit(0.0))
+    return F.when(n > 0, stretch(F.col("sense_sum") / F.sqrt(n.cast("double")), high, low)).otherwise(F.lit(0.0))
 
 
-def concept_sentence() -> Column:
-    """For each n in 1..3 with matches: s_n = 5 * mean polarity of the
-    matches; the sentence takes the s_n largest in absolute value (lowest n
+def concept_sentence(high: float = LABEL_HIGH, low: float = LABEL_LOW) -> Column:
+    """For each n in 1..3 with matches: s_n = mean polarity of the matches,
+    stretched to the label range; the sentence takes the s_n largest in absolute value (lowest n
     on ties), 0 when nothing matches."""
     cands = []
     for n in range(1, MAX_CONCEPT_WORDS + 1):
         cnt = F.col(f"concept_n{n}")
-        s_n = stretch(F.col(f"concept_sum{n}") / cnt)
+        s_n = stretch(F.col(f"concept_sum{n}") / cnt, high, low)
         cands.append(F.when(cnt > 0, F.struct(F.negative(F.abs(s_n)).alias("k"), F.lit(n).alias("n"),
                                               s_n.alias("s"))))
     return F.coalesce(F.least(*cands)["s"], F.lit(0.0))
 
 
-def sentence_scores(stats: DataFrame, lex: Lexicons) -> DataFrame:
+def sentence_scores(stats: DataFrame, lex: Lexicons, labels: Mapping[int, str] = LABELS) -> DataFrame:
     """Per sentence: the Simple, SentiWordNet and SenticNet sentence scores."""
+    ends = float(max(labels)), float(min(labels))
     return stats.select("text_id", "sentence_no", lexicon_sentence(lex.max_phrase_words).alias("Simple"),
-                        sense_sentence().alias("SentiWordNet"), concept_sentence().alias("SenticNet"))
+                        sense_sentence(*ends).alias("SentiWordNet"), concept_sentence(*ends).alias("SenticNet"))
 
 
 def text_scores(texts: DataFrame, lex: Lexicons, names: Sequence[str] = ANALYSERS,
                 weights: Sequence[float] = DEFAULT_WEIGHTS, id_col: str = "text_id",
-                text_col: str = "text") -> DataFrame:
-    """One row per text with a score column per named analyser.
+                text_col: str = "text", labels: Mapping[int, str] = LABELS) -> DataFrame:
+    """One row per text with a score column per named analyser.  The ends of
+    ``labels`` are the score range of a sentence.
 
     Text score = sum of sentence scores / sqrt(number of sentences); 0 for
     a NULL text or one without sentences."""
     unknown = [n for n in names if n not in ANALYSERS]
     if unknown:
         raise ConfigError(f"unknown analyser(s) {unknown}; use one of {list(ANALYSERS)}")
-    per_sentence = sentence_scores(sentence_stats(grams(tokens(texts, lex, id_col, text_col), lex), lex), lex)
+    per_sentence = sentence_scores(sentence_stats(grams(tokens(texts, lex, id_col, text_col), lex), lex), lex, labels)
     has = F.col("sentence_no").isNotNull()
     n = F.count_if(has).cast("double")
     rolled = per_sentence.groupBy("text_id").agg(*[
@@ -294,12 +297,12 @@ def weighted(scores: Sequence[Column], weights: Sequence[float] | None = None) -
     return total
 
 
-def label(score: Column | str) -> Column:
-    """One of seven labels for the score clamped to [-5, 5] and rounded half
+def label(score: Column | str, labels: Mapping[int, str] = LABELS) -> Column:
+    """The label for the score clamped to the ends of ``labels`` and rounded half
     to even; the score itself is not clamped."""
     score = F.col(score) if isinstance(score, str) else score
-    r = F.bround(F.least(F.greatest(score, F.lit(LABEL_LOW)), F.lit(LABEL_HIGH)), 0).cast("int")
+    r = F.bround(F.least(F.greatest(score, F.lit(float(min(labels)))), F.lit(float(max(labels)))), 0).cast("int")
     out = F.lit(None).cast("string")
-    for k in sorted(LABELS):
-        out = F.when(r == k, F.lit(LABELS[k])).otherwise(out)
+    for k in sorted(labels):
+        out = F.when(r == k, F.lit(labels[k])).otherwise(out)
     return F.when(score.isNotNull(), out)

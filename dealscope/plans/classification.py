@@ -52,7 +52,8 @@ def _factors(spark: SparkSession, root: str) -> dict[str, float]:
 def classify_by_stage(spark: SparkSession, root: str, k: int = 5, restarts: int = 10) -> DataFrame:
     """Classes within each sales stage; stages with fewer than k rows and rows
     without a stage get NULL."""
-    result = classify(_rows(spark, root), FEATURES, _factors(spark, root), group_col="stage",
+    rows = opportunity_rows(read_table(spark, root, "crm_records"), same_day=True)
+    result = classify(rows, FEATURES, _factors(spark, root), group_col="stage",
                       stage_prefix=STAGE_PREFIX, k=k, restarts=restarts)
     return result.classes.select("id", F.col("stage").cast("int"),
                                  F.col("cluster_class").alias("cluster_class_by_stage"),

@@ -172,7 +172,7 @@ def prepare_features(spark: SparkSession, root: str, drop: Sequence[str] = ("vs_
     catalog weights.  Raises when no column or row is left or a NULL
     survives."""
     crm = read_table(spark, root, "crm_records")
-    latest = nan_as_null(latest_snapshot(crm)).withColumn("id", F.col("vs_id"))
+    latest = nan_as_null(latest_snapshot(crm, same_day=True)).withColumn("id", F.col("vs_id"))
     constant = set(constant_columns(latest, [c for c in latest.columns if c != "id"]))
     df = latest.select(*[c for c in latest.columns if c not in constant])
     df = drop_named_columns(df, list(drop))

@@ -3,10 +3,13 @@ five analysers, labels, confusion counts and the scoring job."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sentiment as S
+from ..operators.web import BUCKETS, DEFAULT_BUCKET_PERCENTS, DEFAULT_HORIZON_DAYS, bucket_membership, bucket_offsets
 from ..session import run_folder
 from ..sources.store import read_stored, write_table
 from ..sources.tables import read_table
@@ -325,6 +328,48 @@ def sentiment_labels(spark: SparkSession, root: str, analyser: str = "Simple") -
     return scored.select("text_id", "score", S.label(F.col("score")).alias("label"))
 
 
+def own_label_sentiment(spark: SparkSession, root: str, labels: Mapping[int, str], analyser: str = "SentiWordNet") -> DataFrame:
+    """Score and label texts with a label table of the user's own, whose lowest and
+    highest keys are also the score range of a sentence."""
+    texts, lex = _inputs(spark, root)
+    scored = S.text_scores(texts, lex, [analyser], labels=labels).withColumnRenamed(analyser, "score")
+    # Scores on the edge between two labels differ in their last bits only.
+    return scored.select("text_id", "score", S.label(F.round("score", 9), labels).alias("label"))
+
+
+COUNTED_SOURCES = {"chat": "chat", "email": "email", "tweet": "tweets"}  # source of a text to its counts
+TICKETS = "support_ticket"
+NEUTRAL = 1e-9  # scores this close to 0 are neither positive nor negative
+
+
+def text_interaction_job(spark: SparkSession, root: str, horizon_days: int = DEFAULT_HORIZON_DAYS,
+                         percents: Sequence[int | None] = DEFAULT_BUCKET_PERCENTS, out: str | None = None) -> DataFrame:
+    """Interaction counts of every customer from the texts it sent: support requests,
+    and positive and negative chats, emails and tweets, in five recency buckets."""
+    texts, lex = _inputs(spark, root)
+    anchor = texts.select(F.max(F.to_date("created_at"))).scalar()
+    age = F.datediff(anchor, F.to_date("created_at"))
+    counted = texts.filter(F.col("source").isin(*COUNTED_SOURCES, TICKETS) & F.col("customer_id").isNotNull()
+                           & age.between(0, bucket_offsets(horizon_days, percents)[-1]))
+    buckets = bucket_membership(F.to_date("created_at"), anchor, horizon_days, percents)
+    # Support requests count whatever they say, so only the others are scored.
+    scored = S.text_scores(counted.filter(F.col("source") != TICKETS), lex, ["Simple"]).withColumnRenamed("Simple", "score")
+    rows = counted.join(scored, "text_id", "left").select("customer_id", "source", "score", F.explode(buckets).alias("bucket"))
+    families = {"num_support_req": F.col("source") == TICKETS}
+    for source, name in COUNTED_SOURCES.items():
+        families[f"num_pos_{name}"] = (F.col("source") == source) & (F.col("score") > NEUTRAL)
+        families[f"num_neg_{name}"] = (F.col("source") == source) & (F.col("score") < -NEUTRAL)
+    cells = {f"{family}_time_bckt{b}": F.count_if(is_in & (F.col("bucket") == b)).cast("double")
+             for family, is_in in families.items() for b in BUCKETS}
+    counts = rows.groupBy("customer_id").agg(*[cell.alias(name) for name, cell in cells.items()])
+    customers = texts.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    result = customers.join(counts, "customer_id", "left").select(
+        F.col("customer_id").alias("account_id"), *[F.coalesce(name, F.lit(0.0)).alias(name) for name in cells])
+    out = out or run_folder(spark, "text_interactions")
+    write_table(result, out)
+    return read_stored(spark, out)
+
+
 def sentiment_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Confusion counts of every analyser on judged texts.  A score >= 0
     predicts positive; ``tp`` counts correctly found negatives."""

@@ -38,7 +38,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_banner_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = LATIN_1) -> DataFrame:
+def _csv_options(multi_line: bool) -> dict[str, str]:
+    """Options to read CSV.  Values that span lines keep a file in one task; without
+    them, large files are split among tasks."""
+    return {**CSV_ROUND_TRIP, "multiLine": str(multi_line).lower()}
+
+
+def read_banner_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = LATIN_1,
+                    multi_line: bool = True) -> DataFrame:
     """Read CSV exports that start with a banner line, then a header line.
 
     Each file's first line (the banner) is skipped by the reader; its header
@@ -51,7 +58,7 @@ def read_banner_csv(spark: SparkSession, path: str, schema: StructType, encoding
         raise SourceError(f"CSV source {path!r} does not exist")
     as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
     raw = (spark.read.schema(as_text).option("header", "true").option("enforceSchema", "true")
-           .option("encoding", encoding).options(**CSV_ROUND_TRIP).csv(path))
+           .option("encoding", encoding).options(**_csv_options(multi_line)).csv(path))
     is_header = None
     for f in schema.fields:
         c = F.col(f.name) == F.lit(f.name)
@@ -70,17 +77,19 @@ def _convert(col, dtype):
     return col.try_cast(dtype)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", encoding: str = "UTF-8") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", encoding: str = "UTF-8",
+              partition_by: Sequence[str] = ()) -> str:
     """Write a CSV folder with a header line; ``read_csv`` with the same schema
     gives back the same rows, NULLs, commas, quotes and non-ASCII text included."""
-    (df.write.mode(mode).option("header", "true").option("encoding", encoding)
+    (df.write.mode(mode).partitionBy(*partition_by).option("header", "true").option("encoding", encoding)
      .options(**CSV_WRITE).csv(path))
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8",
+             multi_line: bool = True) -> DataFrame:
     return _restore_empty(spark.read.schema(schema).option("header", "true").option("encoding", encoding)
-                          .options(**CSV_ROUND_TRIP).csv(path))
+                          .options(**_csv_options(multi_line)).csv(path))
 
 
 _CORRUPT = "_corrupt_record"
@@ -120,27 +129,28 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, columns: Sequence
     return df.select(*columns) if columns else df
 
 
-def snake_case(name: str) -> str:
-    """Header to snake_case: lower case, runs of other characters to '_'."""
-    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
-    return re.sub(r"[^0-9a-zA-Z]+", "_", s).strip("_").lower()
+# Results-spreadsheet headers with names of their own.
+IMPORT_RENAMES = {"EarliestYear": "earliest_year", "LatestYear": "latest_year",
+                  "% of time product sold": "percent_of_time_product_sold"}
 
 
-# Results-spreadsheet headers that are renamed before snake-casing.
-IMPORT_RENAMES = {"Cluster Class": "cluster_class_name", "Pred Run Date": "pred_run_date", "Id": "id"}
+def results_column(header: str) -> str | None:
+    """Column name of a results-spreadsheet header; None for one that isn't
+    imported: the unnamed row number and the class name, which the class implies."""
+    name = IMPORT_RENAMES.get(header.strip(), re.sub("[- ]", "_", header.strip().lower()))
+    unnamed = not name or name == _EMPTY_MARK or re.match(r"_c\d+$|unnamed", name)
+    return None if unnamed or name == "cluster_class_name" else name
 
 
 def import_results_csv(spark: SparkSession, path: str, as_of, score_columns: Sequence[str] = (),
-                       drop: Sequence[str] = ("unnamed", "class_name"), encoding: str = LATIN_1) -> DataFrame:
-    """Read an exported results spreadsheet (CSV, Latin-1): rename and
-    snake-case the headers, drop unnamed and class-name columns, turn blank
-    scores into 0 (a number, never a digit sum), and parse m/d/yy run dates
-    (years 69..99 as 19xx, blank as ``as_of``)."""
+                       encoding: str = LATIN_1, multi_line: bool = True) -> DataFrame:
+    """Read an exported results spreadsheet (CSV, Latin-1): name the columns, drop
+    the unnamed and the class-name one, turn blank scores into 0 (a number, never
+    a digit sum), and parse m/d/yy run dates (years 69..99 as 19xx, blank as ``as_of``)."""
     raw = _restore_empty(spark.read.option("header", "true").option("encoding", encoding)
-                         .options(**CSV_ROUND_TRIP).csv(path))
-    names = [snake_case(IMPORT_RENAMES.get(c.strip(), c)) for c in raw.columns]
-    df = raw.toDF(*names)
-    df = df.select(*[c for c in df.columns if not any(c.startswith(d) for d in drop) and c])
+                         .options(**_csv_options(multi_line)).csv(path))
+    names = [results_column(c) for c in raw.columns]
+    df = raw.toDF(*[name or f"__{i}" for i, name in enumerate(names)]).select(*filter(None, names))
     for c in score_columns:
         if c in df.columns:
             df = df.withColumn(c, F.coalesce(F.trim(F.col(c)).try_cast("double"), F.lit(0.0)))
