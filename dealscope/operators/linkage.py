@@ -1,14 +1,12 @@
 """Linking web visitors' organisations to CRM accounts.
 
 Names are compared by their 3-letter pieces, weighted by how rare a piece is among
-the accounts.  Candidates come from equal domains and from shared rare pieces, so
-no organisation is compared with all accounts; a piece that very many accounts have
-says little, and names that share nothing rarer aren't alike.
+the accounts.  Only names that share one of their rarer pieces, and organisations
+with the same domain, are compared at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,19 +21,18 @@ COMMON_WORDS = ("ag", "broadband", "cable", "co", "company", "corp", "fiber", "g
 
 @dataclass(frozen=True)
 class Linking:
-    """How alike names must be, and how near places.  A pair is a Match if the domain is
-    the same or nearly so the name (``same``), and a Likely Match if the name is only
-    similar (``similar``) but the places lie within ``near_km``."""
+    """How alike names must be, and how near places.  A pair is a Match if its domains are
+    equal or its names nearly so (``same``), and a Likely Match if the names are only
+    ``similar`` but the places lie within ``near_km``."""
 
     same: float = 0.9
     similar: float = 0.5
     near_km: float = 100.0
-    key_pieces: int = 4  # rarest pieces of a name that look for candidates
 
 
 def organisation_stem(name: Column) -> Column:
-    """A name without case, accents on the end of words, legal form and line of business."""
-    words = F.split(F.regexp_replace(F.regexp_replace(F.lower(name), r"\.(?=\w\b|$|\s)", ""), r"[^\p{L}\p{N}]+", " "), " ")
+    """A name in lower case without blanks, legal form and line of business."""
+    words = F.split(F.regexp_replace(F.regexp_replace(F.lower(name), r"\.", ""), r"[^\p{L}\p{N}]+", " "), " ")
     return F.array_join(F.filter(words, lambda w: (w != "") & ~w.isin(*COMMON_WORDS)), "")
 
 
@@ -45,59 +42,59 @@ def domain_stem(domain: Column) -> Column:
     return organisation_stem(F.regexp_replace(host, r"\.[^.]*$", ""))
 
 
-def _pieces(stems: Column) -> Column:
-    """Distinct 3-letter pieces of all stems, their ends marked."""
-    def cut(stem: Column) -> Column:
-        padded = F.concat(F.lit("^"), stem, F.lit("$"))
-        return F.when(stem != "", F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - 2, F.lit(1))),
-                                              lambda i: F.substring(padded, i, F.lit(3)))).otherwise(F.array())
-
-    return F.array_distinct(F.flatten(F.transform(F.array_compact(stems), cut)))
+def _pieces(names: DataFrame) -> DataFrame:
+    """name and each distinct 3-letter piece of it, with its ends marked."""
+    padded = F.concat(F.lit("^"), F.col("name"), F.lit("$"))
+    cut = F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda i: F.substring(padded, i, F.lit(3)))
+    return names.filter("name <> ''").select("name").distinct().select("name", F.explode(F.array_distinct(cut)).alias("piece"))
+
+
+def similar_names(left: DataFrame, right: DataFrame, least: float) -> DataFrame:
+    """Pairs (name, other) of names from two tables (name) with a similarity of at least
+    ``least``: the weight of the pieces they share against that of all their pieces.
+
+    Pieces of a name are ordered by weight.  A pair that is similar enough shares one of
+    the first pieces of both, before the rest weighs too little, so joining on
+    those finds every pair and leaves common pieces out.
+    """
+    pieces = [_pieces(names) for names in (left, right)]
+    known = pieces[1].groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
+    total = right.select("name").distinct().select(F.count(F.lit(1))).scalar()
+    weight = F.log((total + 2) / (F.coalesce("n", F.lit(0)) + 1))
+    weighed = [rows.join(known, "piece", "left").select("name", "piece", weight.alias("weight")) for rows in pieces]
+    of_name = Window.partitionBy("name")
+    rest = of_name.orderBy(F.desc("weight"), "piece").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    (x, first_x), (y, first_y) = ((rows, rows.withColumn("sum", F.sum("weight").over(of_name)).withColumn("rest", F.sum("weight").over(rest))
+                                   .filter(F.col("rest") >= F.col("sum") * (least / (2 - least) - 1e-9))) for rows in weighed)
+    other = F.col("name").alias("other")
+    pairs = (first_x.select("name", "piece", F.col("sum").alias("a"))
+             .join(first_y.select(other, "piece", F.col("sum").alias("b")), "piece").select("name", "other", "a", "b").distinct())
+    shared = pairs.join(x, "name").join(y.select(other, "piece"), ["other", "piece"])
+    return (shared.groupBy("name", "other", "a", "b").agg(F.sum("weight").alias("shared"))
+            .select("name", "other", (2 * F.col("shared") / (F.col("a") + F.col("b"))).alias("similarity"))
+            .filter(F.col("similarity") >= least))
 
 
 def link_organisations(visitors: DataFrame, accounts: DataFrame, like: Linking = Linking()) -> DataFrame:
     """The best account of every visitor organisation and how sure the link is.
 
     Both tables have ``id``, ``names`` (array of stems), ``domain``, ``latitude`` and ``longitude``.
-    Returns ``id``, ``account``, ``similarity`` (0 to 1), ``distance_km`` and
-    ``matched_status``: Match, Likely Match or Unmatch.  An organisation without a similar account is an
-    Unmatch with the most similar candidate, or none."""
-    def pieces(rows: DataFrame) -> DataFrame:
-        return rows.select("id", F.explode(_pieces(F.col("names"))).alias("piece"))
-
-    of_accounts = pieces(accounts)
-    total = accounts.count()
-    weight = F.log((F.lit(total) + 1) / F.col("n"))
-    common = of_accounts.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
-    # A piece that no account has still counts against likeness, as the rarest do.
-    of_visitors = pieces(visitors).join(common, "piece", "left").withColumn("weight", F.coalesce(weight, F.log(F.lit(total + 1.0))))
-    of_accounts = of_accounts.join(common, "piece").withColumn("weight", weight)
-    rarest = Window.partitionBy("id").orderBy(F.desc("weight"), "piece")
-    keys = of_visitors.filter("n IS NOT NULL").withColumn("rank", F.row_number().over(rarest)).filter(F.col("rank") <= like.key_pieces)
-
-    by_piece = keys.select("id", "piece").join(of_accounts.select(F.col("id").alias("account"), "piece"), "piece").select("id", "account")
-    by_domain = (visitors.select("id", "domain").join(accounts.select(F.col("id").alias("account"), "domain"), "domain").select("id", "account"))
-    candidates = by_piece.union(by_domain).distinct()
-
-    shared = (candidates.join(of_visitors.select("id", "piece", "weight"), "id")
-              .join(of_accounts.select(F.col("id").alias("account"), "piece"), ["account", "piece"])
-              .groupBy("id", "account").agg(F.sum("weight").alias("shared")))
-    sums = [rows.groupBy("id").agg(F.sum("weight").alias("sum")) for rows in (of_visitors, of_accounts)]
-    both = (candidates.join(shared, ["id", "account"], "left").join(sums[0], "id", "left")
-            .join(sums[1].select(F.col("id").alias("account"), F.col("sum").alias("other")), "account", "left"))
-    places = [rows.select("id", F.lower("domain").alias("domain"), "latitude", "longitude") for rows in (visitors, accounts)]
-    both = both.join(places[0], "id").join(places[1].select(F.col("id").alias("account"), *[
-        F.col(c).alias(f"account_{c}") for c in ("domain", "latitude", "longitude")]), "account")
-    likeness = F.coalesce(2 * F.col("shared") / (F.col("sum") + F.col("other")), F.lit(0.0))
-    distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("account_latitude"), F.col("account_longitude"))
-    same_domain = F.coalesce(F.col("domain") == F.col("account_domain"), F.lit(False))
-    scored = both.select("id", "account", likeness.alias("similarity"), distance.alias("distance_km"), same_domain.alias("same_domain"))
-    near = F.coalesce(F.col("distance_km") <= like.near_km, F.lit(False))
-    certainty = (F.when(F.col("same_domain") | (F.col("similarity") >= like.same), 2)
-                 .when((F.col("similarity") >= like.similar) & near, 1).otherwise(0))
-    best = F.struct(certainty.alias("certainty"), "same_domain", "similarity", F.coalesce(-F.col("distance_km"), F.lit(-1e9)).alias("nearness"),
-                    F.col("account").alias("account"), "distance_km")
-    chosen = scored.groupBy("id").agg(F.max(best).alias("best"))
+    Returns ``id``, ``account``, ``similarity`` (0 to 1), ``distance_km`` and ``matched_status``:
+    Match, Likely Match or Unmatch.  An Unmatch carries its most similar account, if any."""
+    web, crm = (rows.select("id", F.explode(F.array_distinct(F.array_compact("names"))).alias("name")) for rows in (visitors, accounts))
+    alike = similar_names(web, crm, like.similar)
+    account = F.col("id").alias("account")
+    by_name = web.join(alike, "name").join(crm.select(account, F.col("name").alias("other")), "other").select("id", "account", "similarity")
+    keyed = [rows.select("id", F.lower(F.trim("domain")).alias("domain"), "latitude", "longitude") for rows in (visitors, accounts)]
+    by_domain = (keyed[0].join(keyed[1].select(account, "domain"), "domain").select("id", "account", F.lit(1.0).alias("similarity")))
+    pairs = by_name.union(by_domain).groupBy("id", "account").agg(F.max("similarity").alias("similarity"))
+    placed = pairs.join(keyed[0], "id").join(keyed[1].select(account, F.col("latitude").alias("__lat"), F.col("longitude").alias("__lon")), "account")
+    distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("__lat"), F.col("__lon"))
+    near = F.coalesce(distance <= like.near_km, F.lit(False))
+    certainty = F.when(F.col("similarity") >= like.same, 2).when(near, 1).otherwise(0)
+    best = F.struct(certainty.alias("certainty"), "similarity", F.coalesce(-distance, F.lit(float("-inf"))).alias("nearness"),
+                    "account", distance.alias("distance_km"))
+    chosen = placed.groupBy("id").agg(F.max(best).alias("best"))
     status = F.when(F.col("best.certainty") == 2, "Match").when(F.col("best.certainty") == 1, "Likely Match").otherwise("Unmatch")
     return visitors.select("id").join(chosen, "id", "left").select(
         "id", "best.account", "best.similarity", "best.distance_km", status.alias("matched_status"))
