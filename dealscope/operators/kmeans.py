@@ -1,6 +1,7 @@
 """K-means over DataFrames, many fits at once.
 
-Every group (e.g. a sales stage) and every restart is fitted in the same
+Groups of a bounded size (``TASK_VALUES``) are fitted whole, each in one task.  For
+larger ones every group (e.g. a sales stage) and every restart is fitted in the same
 pass: one Lloyd iteration is one Spark job that joins the rows to a tiny,
 broadcast table of current centres, finds each row's nearest centre with
 array expressions, and aggregates per-cluster sums and counts.  Only the
@@ -18,6 +19,8 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ from .prepare import zscore_scale
 _GID = "__gid"
 _X = "__x"
 _MASK52 = (1 << 52) - 1
+TASK_VALUES = 2_000_000  # rows times features of a group that one task fits, 16 MB
 
 
 @dataclass
@@ -73,6 +77,51 @@ def _nearest_flat(xs: Sequence[Column], k: int, dim: int) -> Column:
     return F.expr(f"least({', '.join(cands)})" if len(cands) > 1 else cands[0])
 
 
+def fit_rows(x: np.ndarray, k: int, restarts: int, max_iter: int, seed: int, init: str,
+             tol: float) -> tuple[np.ndarray, float, int]:
+    """Centres, cost and iterations of the best of several starts on rows in memory.
+    Equal rows count as one with a weight, so their order doesn't matter."""
+    points, weight = np.unique(x, axis=0, return_counts=True)
+    k, best = min(k, len(points)), None
+
+    def away(centers: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centers) ** 2).sum(axis=2)
+
+    for start in range(restarts):
+        rng = np.random.default_rng([seed, start])
+        centers = points[rng.choice(len(points), 1, p=weight / weight.sum())]
+        while len(centers) < k:
+            chance = away(centers).min(axis=1)
+            chance = weight * (chance if init == "k-means++" else chance > 0)
+            centers = np.concatenate([centers, points[rng.choice(len(points), 1, p=chance / chance.sum())]])
+        for turn in range(1, max_iter + 1):
+            distance = away(centers)
+            label, before = distance.argmin(axis=1), centers
+            rows = np.bincount(label, weight, k)
+            centers = np.stack([np.bincount(label, weight * c, k) for c in points.T], axis=1) / np.maximum(rows, 1)[:, None]
+            if not rows.all():  # a centre without rows moves to the row farthest from its own
+                centers[rows == 0] = before[rows == 0]
+                centers[rows.argmin()] = points[distance.min(axis=1).argmax()]
+            if ((centers - before) ** 2).sum(axis=1).max() <= tol:
+                break
+        cost = float(weight @ away(centers).min(axis=1))
+        if best is None or cost < best[1]:
+            best = centers, cost, turn
+    return best
+
+
+def _fit_in_tasks(data: DataFrame, dim: int, *settings) -> dict:
+    """Centres, cost and iterations of every group, each fitted in one task."""
+    def fit(group: pa.Table) -> pa.Table:
+        x = np.stack([group[f"__f{i}"].to_numpy() for i in range(dim)], axis=1)
+        centers, cost, turns = fit_rows(x, *settings)
+        return pa.table({_GID: group[_GID].slice(0, 1), "centers": [centers.tolist()], "cost": [cost], "turns": [turns]})
+
+    rows = data.select(_GID, *[f"__f{i}" for i in range(dim)]).groupBy(_GID).applyInArrow(
+        fit, f"{_GID} long, centers array<array<double>>, cost double, turns long")
+    return {r[_GID]: (r.centers, r.cost, r.turns) for r in rows.collect()}
+
+
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: str | None = None,
                id_col: str = "id", restarts: int = 10, max_iter: int = 300, seed: int = 1,
                init: str = "k-means++", tol: float = 1e-12) -> KMeansFit:
@@ -103,10 +152,12 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: st
             .persist(StorageLevel.MEMORY_AND_DISK))
     xs = [F.col(f"__f{i}") for i in range(dim)]
     try:
-        groups = sorted(r[_GID] for r in data.select(_GID).distinct().collect())
-        keys = [(g, r) for g in groups for r in range(restarts)]
-        if not keys:
+        sizes = {r[_GID]: r["count"] for r in data.groupBy(_GID).count().collect()}
+        if not sizes:
             raise DataError("no rows to cluster")
+        small = [g for g, n in sizes.items() if 0 < n * dim <= TASK_VALUES]
+        fitted = _fit_in_tasks(data.filter(F.col(_GID).isin(small)), dim, k, restarts, max_iter, seed, init, tol) if small else {}
+        keys = [(g, r) for g in sorted(sizes.keys() - fitted.keys()) for r in range(restarts)]
         index = {key: i for i, key in enumerate(keys)}
         runs: dict = {key: [] for key in keys}
 
@@ -204,10 +255,8 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: st
             g = key[0]
             if g not in best or costs[key] < costs[best[g]]:
                 best[g] = key
-        out_rows = []
-        for g, key in best.items():
-            for label, c in enumerate(runs[key]):
-                out_rows.append((g, label, *[float(v) for v in c]))
+        fitted.update({g: (runs[key], costs[key], iters.get(key, 0)) for g, key in best.items()})
+        out_rows = [(g, label, *[float(v) for v in c]) for g, (cs, _, _) in fitted.items() for label, c in enumerate(cs)]
         schema = StructType([StructField(_GID, LongType()), StructField("label", IntegerType())]
                             + [StructField(f, DoubleType()) for f in features])
         centers = spark.createDataFrame(out_rows, schema)
@@ -219,8 +268,8 @@ def fit_kmeans(df: DataFrame, features: Sequence[str], k: int = 5, group_col: st
                        .withColumnRenamed(_GID, group_col))
         else:
             centers = centers.drop(_GID)
-        return KMeansFit(centers=centers, costs={g: costs[key] for g, key in best.items()},
-                         iterations={g: iters.get(key, 0) for g, key in best.items()},
+        return KMeansFit(centers=centers, costs={g: cost for g, (_, cost, _) in fitted.items()},
+                         iterations={g: turns for g, (_, _, turns) in fitted.items()},
                          seconds=time.perf_counter() - started)
     finally:
         data.unpersist()

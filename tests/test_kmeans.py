@@ -1,12 +1,19 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dealscope.operators.classify import classify
 from dealscope.operators.kmeans import assign_to_ranked, fit_kmeans, rank_centers
 
 
+@pytest.fixture(params=[0, 2_000_000], ids=["over many tasks", "in one task"], autouse=True)
+def task_values(request, monkeypatch):
+    """Both ways to fit a group must give such results."""
+    monkeypatch.setattr("dealscope.operators.kmeans.TASK_VALUES", request.param)
+
+
 def blobs(spark, groups=(1,), per=40, seed=3):
     rng = random.Random(seed)
     centres = [(0.0, 0.0), (10.0, 0.0), (0.0, 10.0), (10.0, 10.0), (20.0, 20.0)]
