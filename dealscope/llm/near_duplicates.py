@@ -125,11 +125,11 @@ def _sketch_keys(docs: DataFrame, like: Similarity) -> DataFrame:
     return docs.select("text").mapInArrow(keys, "key long, class long")
 
 
-def bit_sketch(shingles: np.ndarray) -> bytes:
+def bit_sketch(shingles: np.ndarray, spacious: int = 4) -> bytes:
     """Parities of a set: each shingle flips the bit of its hash.  There are at least
-    four bits for a shingle, and always a power of two of them."""
-    bits = 256
-    while bits < 4 * len(shingles):
+    `spacious` bits for a shingle, and always a power of two of them."""
+    bits = 64
+    while bits < spacious * len(shingles):
         bits *= 2
     flipped = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(flipped.astype(bool), bitorder="little").tobytes()
@@ -145,19 +145,20 @@ def bits_apart(a: bytes, b: bytes) -> int:
 
 
 def _sets(texts: DataFrame, like: Similarity) -> DataFrame:
-    """class, size, sketch (parity bits) and shingles (sorted 64-bit hashes) of every text."""
+    """class, size, sketch (parity bits), coarse (fewer of them) and shingles (sorted
+    64-bit hashes) of every text."""
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_pieces(batches):
             hashes, text = shingle_sets(texts, like.width)
             end = np.searchsorted(text, np.arange(len(texts)), "right")
             start = np.append(0, end[:-1])
             packed = [hashes[a:b].tobytes() for a, b in zip(start, end)]
-            bits = [bit_sketch(hashes[a:b]) for a, b in zip(start, end)]
+            bits, coarse = ([bit_sketch(hashes[a:b], n) for a, b in zip(start, end)] for n in (4, 1))
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(end - start), pa.array(bits, pa.binary()), pa.array(packed, pa.binary())],
-                ["class", "size", "sketch", "shingles"])
+                [rows.column(0), pa.array(end - start), pa.array(bits, pa.binary()), pa.array(coarse, pa.binary()),
+                 pa.array(packed, pa.binary())], ["class", "size", "sketch", "coarse", "shingles"])
 
-    return texts.select("class", "text").mapInArrow(sets, "class long, size long, sketch binary, shingles binary")
+    return texts.select("class", "text").mapInArrow(sets, "class long, size long, sketch binary, coarse binary, shingles binary")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
@@ -194,13 +195,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
 def _across(placed: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """Pairs (a, b) from different components of a family whose sketches are near enough.
 
-    placed has class, family and component.  Sketches are compared in blocks, and only
-    pairs that may be linked become rows."""
+    placed has class, family and component.  Coarse sketches are compared in blocks, and
+    only pairs that may be linked become rows."""
     sizes = placed.groupBy("family", "component").agg(F.count("*").alias("n"))
     sizes = (sizes.groupBy("family").agg(F.sum("n").alias("n"), F.count("*").alias("components"),
                                          F.max(F.struct("n", "component")).alias("main")).where("components > 1")
              .select("family", F.ceil(F.col("n") / BLOCK).alias("parts"), F.col("main.component").alias("main")))
-    members = (placed.join(sizes, "family").join(sets.select("class", "size", "sketch"), "class")
+    members = (placed.join(sizes, "family").join(sets.select("class", "size", F.col("coarse").alias("sketch")), "class")
                .withColumn("part", F.pmod("class", "parts")).withColumn("width", F.log2(F.octet_length("sketch")).cast("int")))
     spread = F.ceil(F.col("parts") / SPREAD)
 
