@@ -211,9 +211,9 @@ def _across(placed: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
 
     # Linked sets differ in size by no more than this power of two, and so do their sketches.
     reach = int(np.ceil(np.log2(100 / like.percent)))
-    left = blocks(members.where("component <> main"), "x").withColumn("of", F.explode(F.sequence(F.lit(0), spread - 1))).select("family", "of", "width", "x")
-    right = blocks(members, "y").select("family", F.pmod("part", spread).alias("of"), "y",
-                                        F.explode(F.sequence(F.col("width") - reach, F.col("width") + reach)).alias("width"))
+    left = blocks(members.where("component <> main"), "x").withColumn("of", F.explode(F.sequence(F.lit(0), spread - 1))).select("family", "of", F.col("width").alias("width_x"), "x")
+    right = blocks(members, "y").select("family", F.pmod("part", spread).alias("of"), F.col("width").alias("width_y"), "y")
+    alike = F.abs(F.col("width_x") - F.col("width_y")) <= reach
 
     def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +221,7 @@ def _across(placed: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
             a, b = (np.concatenate(c) for c in zip(*found)) if found else [np.empty(0, np.int64)] * 2
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    return left.join(right, ["family", "of", "width"]).select("x", "y").mapInArrow(near, "a long, b long").distinct()
+    return left.join(right, ["family", "of"]).where(alike).select("x", "y").mapInArrow(near, "a long, b long").distinct()
 
 
 def near_sketches(x: pa.StructArray, y: pa.StructArray, like: Similarity) -> tuple[np.ndarray, np.ndarray]:
