@@ -1,19 +1,18 @@
 """Score texts with an interpolated modified Kneser-Ney bigram model.
 
-Spark counts words and pairs of neighbouring words over the training texts.  Tasks
-send packed arrays of sorted hashes with counts, dealt by hash to shards of a
-bounded size, so a very common word is no heavier than others.  Each shard becomes a
-file of sorted arrays in the shared folder; scoring tasks map those files into
+Spark first counts the words of the training texts by their 64-bit hashes and numbers
+them by their place in the sorted arrays; then it counts pairs of neighbouring words
+as pairs of numbers.  Tasks send packed, compressed arrays, dealt by hash to shards of
+a bounded size, so a very common word is no heavier than others.  Each shard becomes
+files of sorted arrays in the shared folder; scoring tasks map those files into
 memory and look pairs up by binary search, without moving any text.
-
-Words and pairs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,6 +30,8 @@ SHARD_BYTES = 16 << 20  # of training text per shard
 FEWEST_SHARDS = 32
 FLUSH_TOKENS = 2_000_000  # counted together in a task before they are sent
 START, END = np.uint64(0x53746172742E2E2E), np.uint64(0x456E642E2E2E2E2E)  # around every text
+WORD_BITS = np.uint64(40)  # of a word's number; the rest of a pair's key is for the word before
+WORD_COLUMNS = ("follows", "total", "ones", "twos", "more")
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -42,48 +43,62 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return tokens, before
 
 
-def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """A hash of both words; with the word before, it gives the token back."""
-    return mix(before) ^ tokens
-
-
 def _shard(keys: np.ndarray, n: int) -> np.ndarray:
-    """The shard of each key; keys of a shard are sorted among themselves."""
+    """The shard of each key, dealt evenly."""
     return ((mix(keys) >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
 
 
-def _packed(table: str, keys: np.ndarray, values: list[np.ndarray], n: int) -> Iterator[tuple]:
-    """One row for each shard that has keys: table, shard, keys and values."""
-    shard = _shard(keys, n)
-    order = np.argsort(shard, kind="stable")
-    bounds = np.searchsorted(shard[order], np.arange(n + 1))
-    keys, values = keys[order], np.stack([v.astype(np.uint32) for v in values], 1)[order]
-    for i in range(n):
-        if bounds[i + 1] > bounds[i]:
-            part = slice(bounds[i], bounds[i + 1])
-            yield table, i, keys[part].tobytes(), values[part].tobytes()
+def _pair_shard(before: np.ndarray, word: np.ndarray, n: int) -> np.ndarray:
+    return _shard(mix(before.astype(np.uint64)) ^ word.astype(np.uint64), n)
 
 
-_PACKED = "table string, shard long, keys binary, counts binary"
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """Columns of whole numbers, the first one sorted, in few bytes: the first is kept
+    as steps, and bytes of the same weight lie together, so that zeros vanish."""
+    table = np.stack([c.astype(np.uint64) for c in columns])
+    table[0, 1:] -= table[0, :-1].copy()
+    planes = table.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-def _rows(rows: Iterable[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(c), kind) for c, kind in zip(
-        zip(*rows), (pa.string(), pa.int64(), pa.binary(), pa.binary()))], ["table", "shard", "keys", "counts"])
+def _unpack(data: bytes, size: int, width: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size * width, codec="zstd", asbytes=True), np.uint8)
+    table = planes.reshape(width, 8, size).transpose(0, 2, 1).copy().view(np.uint64)[..., 0]
+    table[0] = np.cumsum(table[0], dtype=np.uint64)
+    return table
 
 
-def _summed(table: pa.Table, width: int, carried: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys of packed rows and the sums of their counts.  The last
-    `carried` columns belong to the key and are taken as they are."""
-    keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["keys"]])
-    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]]).reshape(-1, width)
+_PACKED = "shard long, size long, data binary"
+
+
+def _packed(shard: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each shard that has entries; they keep their order within it."""
+    order = np.argsort(shard, kind="stable")
+    columns = [c[order] for c in columns]
+    shards, first = np.unique(shard[order], return_index=True)
+    size = np.diff(np.append(first, len(order)))
+    data = [_pack([c[a:a + n] for c in columns]) for a, n in zip(first, size)]
+    return pa.RecordBatch.from_arrays([pa.array(shards, pa.int64()), pa.array(size, pa.int64()), pa.array(data, pa.binary())],
+                                      ["shard", "size", "data"])
+
+
+def _unpacked(table: pa.Table, width: int) -> np.ndarray:
+    """The columns of all rows of a shard, end to end."""
+    return np.concatenate([_unpack(data, size, width) for size, data in zip(
+        table["size"].to_pylist(), table["data"].to_pylist())], axis=1)
+
+
+def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sums of their values (one row per column)."""
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    counts = counts[order].astype(np.int64)
-    sums = np.add.reduceat(counts, first, axis=0)
-    sums[:, width - carried:] = counts[first, width - carried:]
-    return keys[first], sums
+    return keys[first], np.add.reduceat(values[..., order].astype(np.int64), first, axis=-1)
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
 def write_arrays(uri: str, columns: dict[str, np.ndarray]) -> None:
@@ -104,7 +119,7 @@ def read_arrays(uri: str) -> dict[str, np.ndarray]:
     local = isinstance(files, pyarrow.fs.LocalFileSystem)
     source = pa.memory_map(path) if local else pa.BufferReader(files.open_input_file(path).read_buffer())
     table = pa.ipc.open_file(source).read_all()
-    return {name: table[name].chunk(0).to_numpy() if table.num_rows else np.empty(0, np.uint64) for name in table.column_names}
+    return {name: table[name].chunk(0).to_numpy() for name in table.column_names}
 
 
 def _discounts(n: list[int]) -> np.ndarray:
@@ -116,48 +131,97 @@ def _discounts(n: list[int]) -> np.ndarray:
     return np.append(0.0, np.clip(found, 0.05, np.arange(1, 4) - 0.05))
 
 
+class WordNumbers:
+    """The distinct words of the training texts, numbered shard by shard in the order
+    of their hashes; what is known of each word lies at its place in the shard."""
+
+    def __init__(self, folder: str, sizes: np.ndarray):
+        self.folder, self.first = folder, np.append(0, np.cumsum(sizes))  # number of each shard's first word
+        self._open: dict = {}
+
+    def _arrays(self, table: str, shard: int) -> dict[str, np.ndarray]:
+        if (table, shard) not in self._open:
+            self._open[table, shard] = read_arrays(f"{self.folder}/{table}/{shard}.arrow")
+        return self._open[table, shard]
+
+    def shard(self, numbers: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.first, numbers, "right") - 1
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers of words, -1 for unknown ones."""
+        numbers = np.full(len(hashes), -1, np.int64)
+        for shard, at in _by_shard(_shard(hashes, len(self.first) - 1)):
+            if self.first[shard + 1] > self.first[shard]:
+                place, known = _places(self._arrays("words", shard)["key"], hashes[at])
+                numbers[at[known]] = self.first[shard] + place[known]
+        return numbers
+
+    def known(self, numbers: np.ndarray, table: str, columns: Iterable[str]) -> list[np.ndarray]:
+        """Columns of `table` for numbered words, 0 for unknown ones."""
+        found = [np.zeros(len(numbers), np.int64) for _ in columns]
+        there = np.flatnonzero(numbers >= 0)
+        for shard, at in _by_shard(self.shard(numbers[there])):
+            arrays, at = self._arrays(table, shard), there[at]
+            for out, name in zip(found, columns):
+                out[at] = arrays[name][numbers[at] - self.first[shard]]
+        return found
+
+
+def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places of its entries."""
+    order = np.argsort(shard, kind="stable")
+    shards, first = np.unique(shard[order], return_index=True)
+    yield from zip(shards.tolist(), np.split(order, first[1:]))
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is in sorted keys (not empty), and whether it is there."""
+    place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return place, keys[place] == wanted
+
+
 @dataclass
 class BigramModel:
     """A trained model; its arrays stay in files under `folder`."""
 
     folder: str
-    shards: int
-    tokens: int  # training tokens
-    types: int  # distinct ones
-    pair_types: int
-    pair_discount: np.ndarray
-    word_discount: np.ndarray
-    word_rest: float  # share of the lowest order that goes to all words alike
+    words: WordNumbers
+    pair_sizes: np.ndarray  # distinct pairs of each shard
+    tokens: int = 0  # training tokens
+    types: int = 0  # distinct ones
+    pair_types: int = 0
+    pair_discount: np.ndarray = field(default_factory=lambda: np.zeros(4))
+    word_discount: np.ndarray = field(default_factory=lambda: np.zeros(4))
+    word_rest: float = 1.0  # share of the lowest order that goes to all words alike
     _open: dict = field(default_factory=dict, repr=False, compare=False)
 
-    def _look_up(self, table: str, keys: np.ndarray, columns: list[str]) -> list[np.ndarray]:
-        """Values of keys, 0 for unknown ones."""
-        found = [np.zeros(len(keys), np.int64) for _ in columns]
-        shard = _shard(keys, self.shards)
-        order = np.lexsort((keys, shard))
-        bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
-        for i in np.flatnonzero(np.diff(bounds)):
-            if (table, i) not in self._open:
-                self._open[table, i] = read_arrays(f"{self.folder}/{table}/{i}.arrow")
-            arrays, at = self._open[table, i], order[bounds[i]:bounds[i + 1]]
-            if len(arrays["key"]):
-                place = np.minimum(np.searchsorted(arrays["key"], keys[at]), len(arrays["key"]) - 1)
-                known = arrays["key"][place] == keys[at]
-                for out, name in zip(found, columns):
-                    out[at[known]] = arrays[name][place[known]]
+    def _pair_counts(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """How often each pair of numbered words was seen."""
+        found = np.zeros(len(word), np.int64)
+        there = np.flatnonzero((before >= 0) & (word >= 0))
+        for shard, at in _by_shard(_pair_shard(before[there], word[there], len(self.pair_sizes))):
+            if not self.pair_sizes[shard]:
+                continue
+            if shard not in self._open:
+                self._open[shard] = [read_arrays(f"{self.folder}/{t}/{shard}.arrow") for t in ("before", "pairs")]
+            (first, pairs), at = self._open[shard], there[at]
+            place, known = _places(first["word"], before[at])
+            at, place = at[known], place[known]
+            place, known = _places(pairs["key"], place.astype(np.uint64) << WORD_BITS | word[at].astype(np.uint64))
+            found[at[known]] = pairs["count"][place[known]]
         return found
 
     def token_scores(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Log10 probability of each token after the one before it."""
-        # Lowest order: how many different words a word follows.
         both, at = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        follows, total, ones, twos, more = self._look_up("contexts", both, ["follows", "total", "ones", "twos", "more"])
         own, context = at[:len(tokens)], at[len(tokens):]
-        alike = 1 / (self.types + 1)
+        numbers = self.words.of(both)
+        # Lowest order: how many different words a word follows.
+        follows, total, ones, twos, more = self.words.known(numbers, "contexts", WORD_COLUMNS)
         lower = (((follows - self.word_discount[np.minimum(follows, 3)]) / max(self.pair_types, 1))
-                 + self.word_rest * alike)[own]
-        pair, at_pair = np.unique(_pairs(before, tokens), return_inverse=True)
-        seen, = (x[at_pair] for x in self._look_up("pairs", pair, ["count"]))
+                 + self.word_rest / (self.types + 1))[own]
+        pair, at_pair = np.unique(context * len(both) + own, return_inverse=True)
+        seen = self._pair_counts(numbers[pair // len(both)], numbers[pair % len(both)])[at_pair]
         d = self.pair_discount
         rest = np.where(total > 0, (d[1] * ones + d[2] * twos + d[3] * more) / np.maximum(total, 1), 1.0)
         chance = (seen - d[np.minimum(seen, 3)]) / np.maximum(total, 1)[context] + rest[context] * lower
@@ -170,12 +234,46 @@ class BigramModel:
         size = words.counts() + 1
         first = np.cumsum(size) - size
         word, at_word = np.unique(tokens, return_inverse=True)
-        count, = (x[at_word] for x in self._look_up("words", word, ["count"]))
+        count = self.words.known(self.words.of(word), "words", ["count"])[0][at_word]
         base = np.log10((count + 1) / (self.tokens + self.types + 1))
         return {"n_tokens": size, "n_known": np.add.reduceat((count > 0).astype(np.int64), first),
                 "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(self.token_scores(tokens, before), first)}
 
 
+_FIGURES = "shard long, size long, total long, types long, n1 long, n2 long, n3 long, n4 long"
+
+
+def _figures(shard: int, counts: np.ndarray) -> pa.Table:
+    """Entries of a shard, the sum of their counts, how many are not 0, and how many are 1, 2, 3 and 4."""
+    some = np.bincount(np.minimum(counts, 5), minlength=6)
+    return pa.table({"shard": [shard], "size": [len(counts)], "total": [int(counts.sum())], "types": [int(some[1:].sum())],
+                     **{f"n{i}": [int(some[i])] for i in range(1, 5)}})
+
+
+def _count_tokens(docs: DataFrame, packed: Callable[[np.ndarray, np.ndarray], pa.RecordBatch]) -> DataFrame:
+    """Rows that `packed` makes of the tokens of many texts and the ones before them."""
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, texts in text_pieces(batches):
+            held.append(_tokens(words_of(texts, BLANK_SEPARATED, lower=True)))
+            size += len(held[-1][0])
+            if size >= FLUSH_TOKENS:
+                yield packed(*map(np.concatenate, zip(*held)))
+                held, size = [], 0
+        if held:
+            yield packed(*map(np.concatenate, zip(*held)))
+
+    return docs.select("text").mapInArrow(counted, _PACKED)
+
+
+def _sizes(figures: DataFrame, shards: int) -> np.ndarray:
+    """Entries of each shard: one number per SHARD_BYTES of text."""
+    sizes = np.zeros(shards, np.int64)
+    for r in figures.select("shard", "size").collect():
+        sizes[r.shard] = r["size"]
+    return sizes
+
+
 def train(docs: DataFrame) -> BigramModel:
     """Count the texts of docs (text) and store the model in the shared folder.
     NULL texts count as empty: just an end."""
@@ -186,82 +284,81 @@ def train(docs: DataFrame) -> BigramModel:
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(FEWEST_SHARDS, -(-total // SHARD_BYTES))
 
-    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> pa.RecordBatch:
-            tokens, before = (np.concatenate(x) for x in zip(*held))
-            words, counts = np.unique(tokens, return_counts=True)
-            rows = [*_packed("words", words, [counts], shards)]
-            pairs, at, counts = np.unique(_pairs(before, tokens), return_index=True, return_counts=True)
-            rows += _packed("pairs", pairs, [counts, before[at] & np.uint64(0xFFFFFFFF), before[at] >> np.uint64(32)], shards)
-            return _rows(rows)
+    def packed_words(tokens: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
+        # The start of a text gets a number as well, but is never counted.
+        words, counts = np.unique(np.append(tokens, START), return_counts=True)
+        return _packed(_shard(words, shards), [words, np.where(words == START, 0, counts)])
 
-        held, size = [], 0
-        for _, texts in text_pieces(batches):
-            held.append(_tokens(words_of(texts, BLANK_SEPARATED, lower=True)))
-            size += len(held[-1][0])
-            if size >= FLUSH_TOKENS:
-                yield flush()
-                held, size = [], 0
-        if held:
-            yield flush()
-
-    def kept(table: pa.Table) -> pa.Table:
-        """Write one shard; return its counts of counts."""
-        name, shard = table["table"][0].as_py(), table["shard"][0].as_py()
-        keys, values = _summed(table, 3, carried=2) if name == "pairs" else _summed(table, 1)
-        counts = values[:, 0]
-        columns = {"key": keys, "count": counts.astype(np.uint32)}
-        if name == "pairs":
-            columns["before"] = values[:, 1].astype(np.uint64) | values[:, 2].astype(np.uint64) << np.uint64(32)
-        write_arrays(f"{folder}/{name}/{shard}.arrow", columns)
-        some = np.bincount(np.minimum(counts, 5), minlength=6)
-        return pa.table({"table": [name], "shard": [shard], "total": [int(counts.sum())], "types": [len(counts)],
-                         **{f"n{i}": [int(some[i])] for i in range(1, 5)}})
-
-    figures = "table string, shard long, total long, types long, n1 long, n2 long, n3 long, n4 long"
-    written = stored(docs.select("text").mapInArrow(counted, _PACKED).groupBy("table", "shard").applyInArrow(kept, figures),
-                     "bigram-shards")
+    def kept_words(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
+        words, counts = _unpacked(table, 2)
+        words, counts = _summed(words, counts)
+        write_arrays(f"{folder}/words/{shard}.arrow", {"key": words, "count": _narrow(counts)})
+        return _figures(shard, counts)
+
+    word_figures = stored(_count_tokens(docs, packed_words).groupBy("shard").applyInArrow(kept_words, _FIGURES), "bigram-shards")
+    words = WordNumbers(folder, _sizes(word_figures, shards))
+
+    def packed_pairs(tokens: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
+        both, at = np.unique(np.concatenate([before, tokens]), return_inverse=True)
+        numbers = words.of(both)
+        order = np.argsort(numbers)
+        numbers, rank = numbers[order], np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        at = rank[at]
+        pairs, counts = np.unique(at[:len(tokens)] * len(both) + at[len(tokens):], return_counts=True)
+        first, second = numbers[pairs // len(both)], numbers[pairs % len(both)]
+        return _packed(_pair_shard(first, second, shards), [first, second, counts])
+
+    def kept_pairs(table: pa.Table) -> pa.Table:
+        """Write the pairs of a shard, each word before others only once."""
+        shard = table["shard"][0].as_py()
+        first, second, counts = _unpacked(table, 3)
+        first, place = np.unique(first, return_inverse=True)
+        keys, counts = _summed(place.astype(np.uint64) << WORD_BITS | second, counts)
+        write_arrays(f"{folder}/before/{shard}.arrow", {"word": first.astype(np.int64)})
+        write_arrays(f"{folder}/pairs/{shard}.arrow", {"key": keys, "count": _narrow(counts)})
+        return _figures(shard, counts)
+
+    pair_figures = stored(_count_tokens(docs, packed_pairs).groupBy("shard").applyInArrow(kept_pairs, _FIGURES), "bigram-shards")
 
     def around(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each word of a shard's pairs: how many words it follows; as the word
         before, its occurrences and how many pairs were seen once, twice, more often."""
         for batch in batches:
             for shard in batch.column(0).to_pylist():
-                arrays = read_arrays(f"{folder}/pairs/{shard}.arrow")
-                key, count = arrays["key"], arrays["count"].astype(np.int64)
-                both = np.concatenate([key ^ mix(arrays["before"]), arrays["before"]])
-                none = np.zeros(len(key), np.int64)
-                columns = [np.append(none + 1, none), *(np.append(none, x) for x in (count, count == 1, count == 2, count > 2))]
-                words, place = np.unique(both, return_inverse=True)
-                yield _rows(_packed("contexts", words, [np.bincount(place, c, len(words)) for c in columns], shards))
+                pairs = read_arrays(f"{folder}/pairs/{shard}.arrow")
+                first = read_arrays(f"{folder}/before/{shard}.arrow")["word"]
+                place, count = (pairs["key"] >> WORD_BITS).astype(np.int64), pairs["count"]
+                second, follows = np.unique(pairs["key"] & ((np.uint64(1) << WORD_BITS) - np.uint64(1)), return_counts=True)
+                known = np.union1d(first, second.astype(np.int64))
+                columns = np.zeros((len(WORD_COLUMNS), len(known)), np.int64)
+                columns[0, np.searchsorted(known, second.astype(np.int64))] = follows
+                for column, values in zip(columns[1:], (count, count == 1, count == 2, count > 2)):
+                    column[np.searchsorted(known, first)] = np.bincount(place, values, len(first))
+                yield _packed(words.shard(known), [known, *columns])
 
     def kept_contexts(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
-        keys, counts = _summed(table, 5)
-        names = ("follows", "total", "ones", "twos", "more")
-        write_arrays(f"{folder}/contexts/{shard}.arrow", {"key": keys, **{n: counts[:, i].astype(np.uint32) for i, n in enumerate(names)}})
-        some = np.bincount(np.minimum(counts[:, 0], 5), minlength=6)
-        return pa.table({"table": ["contexts"], "shard": [shard], "total": [int(counts[:, 0].sum())], "types": [len(keys)],
-                         **{f"n{i}": [int(some[i])] for i in range(1, 5)}})
-
-    pairs = written.where("table = 'pairs'").select("shard").repartition("shard")
-    contexts = stored(pairs.mapInArrow(around, _PACKED).groupBy("shard").applyInArrow(kept_contexts, figures), "bigram-shards")
-    sums = {r["table"]: r for r in written.union(contexts).groupBy("table").agg(
-        *(F.sum(c).alias(c) for c in ("total", "types", "n1", "n2", "n3", "n4"))).collect()}  # three rows
-    for table in ("words", "pairs", "contexts"):  # shards without keys
-        there = {r.shard for r in written.union(contexts).where(F.col("table") == table).select("shard").collect()}
-        for shard in set(range(shards)) - there:
-            write_arrays(f"{folder}/{table}/{shard}.arrow", {"key": np.empty(0, np.uint64)})
-    if not sums:
-        return BigramModel(folder, shards, 0, 0, 0, np.zeros(4), np.zeros(4), 1.0)
-    low = sums["contexts"]
-    off = _discounts([low.n1, low.n2, low.n3, low.n4])
-    more = sums["pairs"].types  # words that follow others; each is discounted once
-    seen = [low.n1, low.n2]
-    rest = (off[1] * seen[0] + off[2] * seen[1] + off[3] * max(0, sums["words"].types - sum(seen))) / more
-    pairs_row = sums["pairs"]
-    return BigramModel(folder, shards, sums["words"].total, sums["words"].types, more,
-                       _discounts([pairs_row.n1, pairs_row.n2, pairs_row.n3, pairs_row.n4]), off, float(rest))
+        numbers, *columns = _unpacked(table, 1 + len(WORD_COLUMNS))
+        numbers, columns = _summed(numbers, np.stack(columns))
+        # Every word of the shard is in some pair, so the arrays are in step with its words.
+        write_arrays(f"{folder}/contexts/{shard}.arrow", {n: _narrow(c) for n, c in zip(WORD_COLUMNS, columns)})
+        return _figures(shard, columns[0])
+
+    pairs = pair_figures.select("shard").repartition("shard")
+    contexts = stored(pairs.mapInArrow(around, _PACKED).groupBy("shard").applyInArrow(kept_contexts, _FIGURES), "bigram-shards")
+    model = BigramModel(folder, words, _sizes(pair_figures, shards))
+    if not model.pair_sizes.any():
+        return model
+    word, pair, low = (t.agg(*(F.sum(c).alias(c) for c in ("total", "types", "n1", "n2", "n3", "n4"))).first()
+                       for t in (word_figures, pair_figures, contexts))
+    model.tokens, model.types, model.pair_types = word.total, word.types, pair.types
+    model.pair_discount = _discounts([pair.n1, pair.n2, pair.n3, pair.n4])
+    model.word_discount = off = _discounts([low.n1, low.n2, low.n3, low.n4])
+    # Every distinct word is discounted once.
+    model.word_rest = float(off[1] * low.n1 + off[2] * low.n2 + off[3] * (low.types - low.n1 - low.n2)) / pair.types
+    return model
 
 
 def score_texts(docs: DataFrame, model: BigramModel) -> DataFrame:

@@ -69,6 +69,44 @@ def _step(model, before, word):
     return model.token_scores(tokens, previous)[1]
 
 
+def _discounts(counts):
+    n = [sum(c == i for c in counts) for i in range(1, 5)]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [0, *(min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.05), i - 0.05) for i in (1, 2, 3))]
+
+
+def test_language_model_against_plain_counts(spark):
+    """Interpolated modified Kneser-Ney, worked out from dictionaries."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.7)) % 400}" for _ in range(60)) for _ in range(60)]
+    around = lambda t: ["<s>", *t.split(), "</s>"]
+    pairs = Counter(p for t in texts for p in zip(around(t), around(t)[1:]))
+    follows, total = Counter(w for _, w in pairs), Counter()
+    for (before, _), n in pairs.items():
+        total[before] += n
+    d, low = _discounts(pairs.values()), _discounts(follows.values())
+    alike = sum(low[min(n, 3)] for n in follows.values()) / len(pairs) / (len(follows) + 1)
+
+    def chance(before, word):
+        lower = (follows[word] - low[min(follows[word], 3)]) / len(pairs) + alike
+        if not total[before]:
+            return lower
+        rest = sum(d[min(n, 3)] for (b, _), n in pairs.items() if b == before) / total[before]
+        return (pairs[before, word] - d[min(pairs[before, word], 3)]) / total[before] + rest * lower
+
+    model = language_model.train(documents(spark, texts))
+    new = [texts[0], "w1 w2 unseen w1 w1 w399", "w3", ""]
+    for text, score in zip(new, model.score([t.encode() for t in new])["score"]):
+        assert math.isclose(score, sum(math.log10(chance(*p)) for p in zip(around(text), around(text)[1:])))
+
+
+def test_packed_numbers_come_back():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 1000):
+        columns = [np.sort(rng.integers(0, 2**64, n, dtype=np.uint64)), rng.integers(0, 2**40, n, dtype=np.uint64)]
+        assert (language_model._unpack(language_model._pack(columns), n, 2) == np.stack(columns)).all()
+
+
 def test_words_with_half_a_hash_in_common_are_told_apart(spark):
     names = [f"w{i}" for i in range(300_000)]
     hashes = language_model.words_of([" ".join(names).encode()], language_model.BLANK_SEPARATED, True).hash
