@@ -73,7 +73,7 @@ _PACKED = "shard long, size long, data binary"
 
 def _packed(shard: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
     """One row for each shard that has entries; they keep their order within it."""
-    order = np.argsort(shard, kind="stable")
+    order = np.argsort(_narrow(shard), kind="stable")
     columns = [c[order] for c in columns]
     shards, first = np.unique(shard[order], return_index=True)
     size = np.diff(np.append(first, len(order)))
@@ -156,6 +156,17 @@ class WordNumbers:
                 numbers[at[known]] = self.first[shard] + place[known]
         return numbers
 
+    def ranked(self, before: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct words' numbers in ascending order, and the places there of the
+        words before and of the tokens.  Pairs in this order are found fast."""
+        both, at = np.unique(np.concatenate([before, tokens]), return_inverse=True)
+        numbers = self.of(both)
+        order = np.argsort(numbers)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        at = rank[at]
+        return numbers[order], at[:len(before)], at[len(before):]
+
     def known(self, numbers: np.ndarray, table: str, columns: Iterable[str]) -> list[np.ndarray]:
         """Columns of `table` for numbered words, 0 for unknown ones."""
         found = [np.zeros(len(numbers), np.int64) for _ in columns]
@@ -169,7 +180,7 @@ class WordNumbers:
 
 def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard with the places of its entries."""
-    order = np.argsort(shard, kind="stable")
+    order = np.argsort(_narrow(shard), kind="stable")
     shards, first = np.unique(shard[order], return_index=True)
     yield from zip(shards.tolist(), np.split(order, first[1:]))
 
@@ -213,15 +224,13 @@ class BigramModel:
 
     def token_scores(self, tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
         """Log10 probability of each token after the one before it."""
-        both, at = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        own, context = at[:len(tokens)], at[len(tokens):]
-        numbers = self.words.of(both)
+        numbers, context, own = self.words.ranked(before, tokens)
         # Lowest order: how many different words a word follows.
         follows, total, ones, twos, more = self.words.known(numbers, "contexts", WORD_COLUMNS)
         lower = (((follows - self.word_discount[np.minimum(follows, 3)]) / max(self.pair_types, 1))
                  + self.word_rest / (self.types + 1))[own]
-        pair, at_pair = np.unique(context * len(both) + own, return_inverse=True)
-        seen = self._pair_counts(numbers[pair // len(both)], numbers[pair % len(both)])[at_pair]
+        pair, at_pair = np.unique(context * len(numbers) + own, return_inverse=True)
+        seen = self._pair_counts(numbers[pair // len(numbers)], numbers[pair % len(numbers)])[at_pair]
         d = self.pair_discount
         rest = np.where(total > 0, (d[1] * ones + d[2] * twos + d[3] * more) / np.maximum(total, 1), 1.0)
         chance = (seen - d[np.minimum(seen, 3)]) / np.maximum(total, 1)[context] + rest[context] * lower
@@ -300,14 +309,9 @@ def train(docs: DataFrame) -> BigramModel:
     words = WordNumbers(folder, _sizes(word_figures, shards))
 
     def packed_pairs(tokens: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
-        both, at = np.unique(np.concatenate([before, tokens]), return_inverse=True)
-        numbers = words.of(both)
-        order = np.argsort(numbers)
-        numbers, rank = numbers[order], np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        at = rank[at]
-        pairs, counts = np.unique(at[:len(tokens)] * len(both) + at[len(tokens):], return_counts=True)
-        first, second = numbers[pairs // len(both)], numbers[pairs % len(both)]
+        numbers, context, own = words.ranked(before, tokens)
+        pairs, counts = np.unique(context * len(numbers) + own, return_counts=True)
+        first, second = numbers[pairs // len(numbers)], numbers[pairs % len(numbers)]
         return _packed(_pair_shard(first, second, shards), [first, second, counts])
 
     def kept_pairs(table: pa.Table) -> pa.Table:
