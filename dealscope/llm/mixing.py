@@ -30,10 +30,17 @@ def share_budget(supply: Mapping[tuple, int], budget: float, weights: Mapping[tu
                  epochs: int = 4) -> dict[tuple, float]:
     """Tokens for each leaf of `supply` (path to tokens available).
 
-    weights has a weight for any path in the tree; others weigh 1.  No leaf gets
-    more than `epochs` times its tokens."""
+    weights has a weight for any path in the tree; others weigh 1, and 0 shuts a branch
+    out.  No leaf gets more than `epochs` times its tokens."""
     if not supply:
         return {}
+    # Text below a branch of weight 0 is never read, so no level above may count on it.
+    usable = {path: tokens if all(weights.get(path[:i + 1], 1.0) > 0 for i in range(len(path))) else 0
+              for path, tokens in supply.items()}
+    return _share(usable, budget, weights, epochs)
+
+
+def _share(supply: Mapping[tuple, int], budget: float, weights: Mapping[tuple, float], epochs: int) -> dict[tuple, float]:
     if list(supply) == [()]:
         return {(): min(budget, epochs * supply[()])}
     branches: dict = {}
@@ -53,7 +60,7 @@ def share_budget(supply: Mapping[tuple, int], budget: float, weights: Mapping[tu
             given[b] = room[b]
         left = budget - sum(given[b] for b in branches if b not in open_ or b in full)
         open_ -= full
-    return {(b, *path): tokens for b, leaves in branches.items() for path, tokens in share_budget(
+    return {(b, *path): tokens for b, leaves in branches.items() for path, tokens in _share(
         leaves, given[b], {p[1:]: w for p, w in weights.items() if len(p) > 1 and p[0] == b}, epochs).items()}
 
 

@@ -133,6 +133,12 @@ def test_shortages_go_to_siblings_first():
     assert mixing.share_budget({}, 100, {}) == {}
 
 
+def test_text_of_weight_0_leaves_its_share_to_others():
+    supply = {("a", "x"): 500, ("a", "y"): 10, ("b", "z"): 500, ("c", "v"): 900}
+    got = mixing.share_budget(supply, 200, {("a", "x"): 0.0, ("c",): 0.0}, epochs=1)
+    assert got == {("a", "x"): 0, ("a", "y"): 10, ("b", "z"): 190, ("c", "v"): 0}
+
+
 def test_mix_keeps_to_the_budget(spark):
     rows = [(i, prose(i, 50), "en" if i % 4 else None, f"s{i % 3}") for i in range(400)] + [(900, None, "en", "s0"), (901, "", None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").selectExpr("*", "7 as epoch")
