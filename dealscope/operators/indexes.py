@@ -25,6 +25,12 @@ CATEGORY_SHORT_NAMES = {
     "SALES_HISTORY": "sh",
 }
 
+# Columns of the feature table that scoring fills, with their types.
+SCORE_COLUMNS = {
+    "cluster_class": "int", "distance_to_centroid": "double", "qfi_overall": "double",
+    **{f"qfi_{s}_{kind}": "double" for s in CATEGORY_SHORT_NAMES.values() for kind in ("intra", "inter")},
+}
+
 
 def stage_duration_index(stage_facts: DataFrame, include_value: str = "NO",
                          approximate_median: bool = False) -> DataFrame:

@@ -8,23 +8,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.indexes import CATEGORY_SHORT_NAMES, quality_index
-from ..session import run_folder
+from ..operators.indexes import SCORE_COLUMNS, quality_index
 from ..sources.store import read_stored, write_table
 
 
 def quality_index_job(spark: SparkSession, classified: DataFrame, features: Sequence[str],
-                      categories: Mapping[str, Sequence[str]], run_date, out: str | None = None) -> DataFrame:
-    """Score classified rows (``id``, ``cluster_class``, features) and write
-    the scores into the feature table partition of ``run_date`` (a rerun
-    replaces that date only).  Returns the stored scores."""
-    scores = quality_index(classified, features, categories)
-    cols = ["id", "cluster_class", "distance_to_centroid", "qfi_overall"] + [
-        f"qfi_{s}_{kind}" for s in CATEGORY_SHORT_NAMES.values() for kind in ("intra", "inter")]
-    dated = scores.select(*cols).withColumn("pred_run_date", F.lit(run_date).cast("date"))
-    out = out or run_folder(spark, "quality_index")
-    write_table(dated, out, partition_by=["pred_run_date"])
-    return read_stored(spark, out).filter(F.col("pred_run_date") == F.lit(run_date).cast("date"))
+                      categories: Mapping[str, Sequence[str]], run_date, feature_table: str) -> DataFrame:
+    """Score classified rows (``id``, ``cluster_class``, features) and write the
+    scores back to the feature table at ``feature_table``.
+
+    Its unscored rows with a score become the rows of ``run_date``; a rerun replaces
+    that date only.  The unscored rows stay for a rerun to start from, until the next
+    CRM landing replaces them.  Returns the scores of ``run_date`` as stored.
+    """
+    scores = quality_index(classified, features, categories).select("id", *SCORE_COLUMNS).dropDuplicates(["id"])
+    unscored = read_stored(spark, feature_table).filter(F.col("pred_run_date").isNull())
+    scored = (unscored.drop("pred_run_date", *SCORE_COLUMNS).join(scores.withColumnRenamed("id", "vs_id"), "vs_id")
+              .withColumn("pred_run_date", F.lit(run_date).cast("date")))
+    # Only the partition of the run date is replaced, never the one being read.
+    write_table(scored, feature_table, partition_by=["pred_run_date"])
+    stored = read_stored(spark, feature_table).filter(F.col("pred_run_date") == F.lit(run_date).cast("date"))
+    return stored.select(F.col("vs_id").alias("id"), *SCORE_COLUMNS, F.col("pred_run_date").cast("date")).distinct()
 
 
 def export_run(classes: DataFrame, run_date, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The nightly refresh: every job in order for one run date.
 
-Each step writes its tables under the run folder.  A step whose tables are
+Each step writes its tables under the run folder; the last one fills in the scores of
+the feature table.  A step whose tables are
 all stored is not run again, so after a failure the same call resumes
 at the first unfinished step.
 """
@@ -33,30 +34,31 @@ def nightly_refresh_job(spark: SparkSession, root: str, run_date, out: str) -> D
     Returns one row per step with its table and row count."""
     features = list(OPPORTUNITY_FEATURES)
 
+    feature_table = f"{out}/feature_table/features"
+
     def classify_step(path):
         return classification.classify_opportunities_job(spark, root, run_date, path)
 
-    def index_step(path):
+    def index_step(_):
         classes = spark.read.parquet(f"{out}/classification/classes").filter(
             F.col("pred_run_date") == F.lit(run_date).cast("date")).select("id", "cluster_class")
         rows = opportunity_rows(read_table(spark, root, "crm_records")).join(classes, "id")
-        return indexes.quality_index_job(spark, rows, features, {"crm": features}, run_date, path)
+        return indexes.quality_index_job(spark, rows, features, {"crm": features}, run_date, feature_table)
 
     steps = [
-        ("visit_landing", lambda p: web.visit_landing_job(spark, root, p), ["landing", "quarantine"]),
-        ("web_features", lambda p: web.web_activity_feature_job(spark, root, p), [""]),
-        ("crm_landing", lambda p: crm.crm_landing_job(spark, root, p), [""]),
-        ("master", lambda p: crm.master_table_job(spark, root, p), [""]),
-        ("feature_table", lambda p: crm.feature_table_job(spark, root, p), ["features", "rejects"]),
-        ("classification", classify_step, ["classes", "normalized", "centroids"]),
-        ("quality_index", index_step, [""]),
+        ("visit_landing", lambda p: web.visit_landing_job(spark, root, p), ["visit_landing/landing", "visit_landing/quarantine"]),
+        ("web_features", lambda p: web.web_activity_feature_job(spark, root, p), ["web_features"]),
+        ("crm_landing", lambda p: crm.crm_landing_job(spark, root, p), ["crm_landing"]),
+        ("master", lambda p: crm.master_table_job(spark, root, p), ["master"]),
+        ("feature_table", lambda p: crm.feature_table_job(spark, root, p), ["feature_table/features", "feature_table/rejects"]),
+        ("classification", classify_step, [f"classification/{t}" for t in ("classes", "normalized", "centroids")]),
+        ("quality_index", index_step, [f"feature_table/features/pred_run_date={run_date}"]),
     ]
     report = []
     for name, run, tables in steps:
-        path = f"{out}/{name}"
-        paths = [f"{path}/{table}" if table else path for table in tables]
+        paths = [f"{out}/{table}" for table in tables]
         if not _done(spark, paths):
-            run(path)
+            run(f"{out}/{name}")
         stored = paths[0]
         report.append((name, stored, spark.read.parquet(stored).count()))
     return spark.createDataFrame(report, "step string, path string, rows long")

@@ -1,5 +1,6 @@
 """Jobs run again on new data, and small rules that once went wrong."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,9 @@ from dealscope.functions.ids import hex_to_decimal
 from dealscope.functions.ip import ipv4_is_valid
 from dealscope.operators.kmeans import fit_kmeans
 from dealscope.operators.web import GEO_KEY
-from dealscope.plans import exports, nightly, web
+from dealscope.operators.indexes import SCORE_COLUMNS
+from dealscope.operators.opportunities import OPPORTUNITY_FEATURES, opportunity_rows
+from dealscope.plans import crm, exports, indexes, nightly, web
 from dealscope.sources.files import write_csv
 from dealscope.streaming import visits as streaming
 
@@ -95,3 +98,37 @@ def test_a_step_counts_as_done_with_all_its_tables(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "landing"))
     assert nightly._done(spark, [str(tmp_path / "landing")])
     assert not nightly._done(spark, [str(tmp_path / "landing"), str(tmp_path / "quarantine")])
+
+
+def test_scores_are_written_back_to_the_feature_table(spark, sf0001, tmp_path):
+    table, features = f"{tmp_path}/features", list(OPPORTUNITY_FEATURES)
+    seeded = crm.feature_table_job(spark, sf0001, str(tmp_path)).count()
+    rows = opportunity_rows(spark.read.parquet(f"{sf0001}/crm_records.parquet"))
+    classed = rows.withColumn("cluster_class", F.pmod("id", F.lit(2)).cast("int"))
+    want = {r.id: r.qfi_overall for r in indexes.quality_index(classed, features).collect()}
+    score = lambda df, day: indexes.quality_index_job(spark, df, features, {"crm": features}, day, table)
+    score(classed.filter("id % 3 = 0"), "2026-06-30")
+    score(classed.filter("id % 3 = 0"), "2026-07-01")
+    assert {r.id: r.qfi_overall for r in score(classed, "2026-06-30").collect()} == want
+    stored = spark.read.parquet(table)
+    by_day = {str(r[0]): r[1] for r in stored.groupBy("pred_run_date").count().collect()}
+    assert by_day == {"None": seeded, "2026-06-30": seeded, "2026-07-01": sum(i % 3 == 0 for i in want)}
+    assert stored.filter("pred_run_date IS NULL").agg(*(F.count(c) for c in SCORE_COLUMNS)).first() == (0,) * len(SCORE_COLUMNS)
+
+
+def test_the_nightly_job_resumes_where_it_broke(spark, sf0001, tmp_path, monkeypatch):
+    day, out = dt.date(2026, 6, 30), str(tmp_path / "night")
+
+    def broken(*_):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(nightly.indexes, "quality_index_job", broken)
+        with pytest.raises(RuntimeError):
+            nightly.nightly_refresh_job(spark, sf0001, day, out)
+    for module, job in ((web, "visit_landing_job"), (crm, "feature_table_job"), (nightly.classification, "classify_opportunities_job")):
+        monkeypatch.setattr(module, job, broken)  # done already
+    report = {r.step: r for r in nightly.nightly_refresh_job(spark, sf0001, day, out).collect()}
+    assert len(report) == 7 and report["quality_index"].rows > 0
+    scored = spark.read.parquet(f"{out}/feature_table/features").filter(F.col("pred_run_date") == F.lit(day))
+    assert scored.filter("qfi_overall IS NULL").count() == 0 and scored.count() == report["quality_index"].rows
