@@ -1,7 +1,7 @@
 """The nightly refresh: every job in order for one run date.
 
-Each step writes its tables under the run folder; the last one fills in the scores of
-the feature table.  A step whose tables are
+Each step writes its tables under the run folder; later steps read
+them instead of landing visits again, and the last one fills in the scores of the feature table.  A step whose tables are
 all stored is not run again, so after a failure the same call resumes
 at the first unfinished step.
 """
@@ -36,6 +36,13 @@ def nightly_refresh_job(spark: SparkSession, root: str, run_date, out: str) -> D
 
     feature_table = f"{out}/feature_table/features"
 
+    def landed():
+        return spark.read.parquet(f"{out}/visit_landing/landing")
+
+    def master_step(path):
+        features = spark.read.parquet(f"{out}/web_features").drop("record_set_id")
+        return crm.master_table_job(spark, root, path, (landed(), features))
+
     def classify_step(path):
         return classification.classify_opportunities_job(spark, root, run_date, path)
 
@@ -47,9 +54,9 @@ def nightly_refresh_job(spark: SparkSession, root: str, run_date, out: str) -> D
 
     steps = [
         ("visit_landing", lambda p: web.visit_landing_job(spark, root, p), ["visit_landing/landing", "visit_landing/quarantine"]),
-        ("web_features", lambda p: web.web_activity_feature_job(spark, root, p), ["web_features"]),
+        ("web_features", lambda p: web.web_activity_feature_job(spark, root, p, landed()), ["web_features"]),
         ("crm_landing", lambda p: crm.crm_landing_job(spark, root, p), ["crm_landing"]),
-        ("master", lambda p: crm.master_table_job(spark, root, p), ["master"]),
+        ("master", master_step, ["master"]),
         ("feature_table", lambda p: crm.feature_table_job(spark, root, p), ["feature_table/features", "feature_table/rejects"]),
         ("classification", classify_step, [f"classification/{t}" for t in ("classes", "normalized", "centroids")]),
         ("quality_index", index_step, [f"feature_table/features/pred_run_date={run_date}"]),

@@ -163,14 +163,16 @@ def geo_visitor_features(landed: DataFrame, action_log: DataFrame, activity_conf
                             *web.feature_columns())
 
 
-def web_activity_feature_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Landed visits to the web feature table.
+def web_activity_feature_job(spark: SparkSession, root: str, store: str | None = None,
+                             landed: DataFrame | None = None) -> DataFrame:
+    """Landed visits (those stored by an earlier landing, if given) to the web feature table.
 
     A run covers all visits up to its date, so it replaces the rows of that
     date and leaves other dates alone.  Record-set ids are kept from run to run.
     """
     visits = _visits(spark, root)
-    landed, _ = web.land_visits(visits, read_table(spark, root, "ip_ranges"))
+    if landed is None:
+        landed, _ = web.land_visits(visits, read_table(spark, root, "ip_ranges"))
     anchor = visits.select(F.max("server_date")).scalar()
     store = store or run_folder(spark, "web_features")
     stored = try_read(spark, store)

@@ -122,6 +122,8 @@ def test_the_nightly_job_resumes_where_it_broke(spark, sf0001, tmp_path, monkeyp
     def broken(*_):
         raise RuntimeError("lost")
 
+    landings, land = [], web.web.land_visits
+    monkeypatch.setattr(web.web, "land_visits", lambda *args: landings.append(1) or land(*args))
     with monkeypatch.context() as m:
         m.setattr(nightly.indexes, "quality_index_job", broken)
         with pytest.raises(RuntimeError):
@@ -129,6 +131,9 @@ def test_the_nightly_job_resumes_where_it_broke(spark, sf0001, tmp_path, monkeyp
     for module, job in ((web, "visit_landing_job"), (crm, "feature_table_job"), (nightly.classification, "classify_opportunities_job")):
         monkeypatch.setattr(module, job, broken)  # done already
     report = {r.step: r for r in nightly.nightly_refresh_job(spark, sf0001, day, out).collect()}
+    assert len(landings) == 1  # later steps read what the first one stored
+    master = spark.read.parquet(f"{out}/master").select(*crm.MASTER_COLUMNS)
+    assert sorted(map(str, master.collect())) == sorted(map(str, crm.master_rows(spark, sf0001).select(*crm.MASTER_COLUMNS).collect()))
     assert len(report) == 7 and report["quality_index"].rows > 0
     scored = spark.read.parquet(f"{out}/feature_table/features").filter(F.col("pred_run_date") == F.lit(day))
     assert scored.filter("qfi_overall IS NULL").count() == 0 and scored.count() == report["quality_index"].rows
