@@ -57,6 +57,14 @@ def test_visit_files_reject_broken_files(spark, tmp_path):
         read_visit_files(spark, str(good.parent), schema)
 
 
+def test_visit_files_are_read_without_a_cached_copy(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "visits")
+    spark.createDataFrame([('[\n{"idvisit": 1},\n{"idvisit": 2}\n]',)], "value string").write.option("compression", "gzip").text(path)
+    schema = spark.createDataFrame([], "idvisit long").schema
+    monkeypatch.setattr(type(spark.range(1)), "cache", None)
+    assert sorted(r.idvisit for r in read_visit_files(spark, path, schema).collect()) == [1, 2]
+
+
 def test_export_replaces_only_its_run_date(spark, tmp_path):
     path = str(tmp_path / "classes")
     a = spark.createDataFrame([(1, 0), (2, 1)], "id long, cluster_class int")
