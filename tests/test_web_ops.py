@@ -1,4 +1,6 @@
 import datetime as dt
+import io
+from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
@@ -67,3 +69,23 @@ def test_upsert_replaces_matching_keys_only(spark):
     new = spark.createDataFrame([("a", 1, 9.0), (None, 1, 8.0), ("c", 2, 7.0)], "v string, d int, x double")
     got = sorted((r.v or "", r.d, r.x) for r in web.upsert(old, new, ["v", "d"]).collect())
     assert got == [("", 1, 8.0), ("a", 1, 9.0), ("b", 1, 2.0), ("c", 2, 7.0)]
+
+
+def test_landing_moves_whole_visits_once(spark):
+    visits = spark.createDataFrame(
+        [(i, "AB", "new", "1.2.3.4", dt.date(2026, 1, 1), dt.datetime(2026, 1, 1), 1, None, None, [("a", "u", "p", 1)] * 2) for i in (1, 1, 2)],
+        "idvisit long, visitor_id string, visitor_type string, visit_ip string, server_date date, server_timestamp timestamp_ntz, "
+        "visit_count long, matching_key string, matched_status string, "
+        "actions array<struct<type:string,url:string,page_title:string,time_spent:int>>")
+    ranges = spark.createDataFrame([(0, 4294967295, "d", "i", "c", "k", 1.0, 2.0)],
+                                   "ip_from long, ip_to long, domain string, isp string, city string, country string, "
+                                   "latitude double, longitude double")
+    seen = visits.filter("idvisit = 2")
+    for known, ids in ((None, [1, 1, 2, 2]), (seen, [1, 1])):
+        landed, _ = web.land_visits(visits, F.broadcast(ranges), known)
+        with redirect_stdout(io.StringIO()) as plan:
+            landed.explain()
+        assert sorted(r.idvisit for r in landed.collect()) == ids
+        moved = [line for line in plan.getvalue().splitlines() if "Exchange hashpartitioning" in line or "Generate" in line]
+        assert "Generate" in moved[0]  # flattened after the last shuffle
+        assert sum("__part" in line for line in moved[1:]) == 1 and not any("(idvisit" in line for line in moved)
