@@ -1,7 +1,9 @@
 """Suffix sorting, repeated passages, near-duplicate groups and benchmark overlap."""
 
+import io
 import random
 import re
+from contextlib import redirect_stdout
 
 import numpy as np
 
@@ -110,3 +112,43 @@ def test_phrases_with_words_between(spark):
     items = spark.createDataFrame([(1, "one two three four")], "item_id long, text string")
     assert contamination.find_items(index, items, slack=0).count() == 0
     assert {r.doc_id for r in contamination.find_items(index, items, slack=1).collect()} == {0}
+
+
+def test_sketch_keys_are_made_and_shuffled_once(spark, monkeypatch):
+    plans, store = [], near_duplicates.stored
+
+    def explained(df, name):
+        with redirect_stdout(io.StringIO()) as plan:
+            df.explain()
+        plans.append(plan.getvalue())
+        return store(df, name)
+
+    monkeypatch.setattr(near_duplicates, "stored", explained)
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f g")], "doc_id long, text string")
+    near_duplicates._shared_keys(docs, near_duplicates.Similarity())
+    assert plans[0].count("MapInArrow") == 1 and plans[0].count("Exchange hashpartitioning") == 1
+
+
+def test_only_repeated_parts_are_sorted_and_equal_ones_once(monkeypatch):
+    """Made-up texts of random letters around shared passages."""
+    rng, sizes, sort = random.Random(5), [], repeats.repeated_strings
+
+    def letters(n):
+        return bytes(rng.choices(b"abcd", k=n))
+
+    shared = letters(150)
+    texts = [letters(200) + shared + letters(90), shared + letters(300), letters(40) + shared, letters(50) + shared[20:], b"ab" * 80, letters(9)]
+    monkeypatch.setattr(repeats, "repeated_strings", lambda parts: sizes.append(sum(map(len, parts))) or sort(parts))
+    got = [set() for _ in texts]
+    for text, start, end in zip(*repeats.repeated_parts(texts)):
+        got[text].update(range(start, end))
+    want, known = [set() for _ in texts], set()
+    for i, text in enumerate(texts):
+        for at in range(len(text) - repeats.LENGTH + 1):
+            string = text[at:at + repeats.LENGTH]
+            if string in known:
+                want[i].update(range(at, at + repeats.LENGTH))
+            known.add(string)
+    assert got == want
+    assert sizes == [150 + 130 + 160]
+    assert not len(repeats.repeated_parts([letters(120)])[0])
