@@ -71,6 +71,27 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == _groups(texts, 4, 85)
 
 
+def test_near_duplicates_of_large_families_meet_in_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL", 3)
+    rng, texts = random.Random(9), []
+    for _ in range(4):  # groups that share their first 20 words with each other
+        words = [f"w{k}" for k in range(20)] + [f"e{rng.random()}" for _ in range(40)]
+        for _ in range(9):
+            words[rng.randrange(20, 60)] = f"e{rng.random()}"
+            texts.append(" ".join(words))
+    got = near_duplicates.near_duplicate_groups(documents(spark, texts), near_duplicates.Similarity(4, 85))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == _groups(texts, 4, 85)
+
+
+def test_whole_sets_are_stored_for_similar_texts_only(spark, monkeypatch):
+    tables, store = [], near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name: tables.append(store(df, name)) or tables[-1])
+    shared = " ".join(f"w{k}" for k in range(30))
+    texts = [shared + "".join(f" {i}x{k}" for k in range(60)) for i in range(20)]
+    near_duplicates.near_duplicate_groups(documents(spark, [*texts, texts[0] + " more"])).collect()
+    assert {t.count() for t in tables if "shingles" in t.columns} == {0, 2}
+
+
 def test_sketches_never_differ_more_than_their_sets():
     rng = np.random.default_rng(5)
     for size in (1, 60, 700, 3000):
