@@ -71,6 +71,25 @@ def test_upsert_replaces_matching_keys_only(spark):
     assert got == [("", 1, 8.0), ("a", 1, 9.0), ("b", 1, 2.0), ("c", 2, 7.0)]
 
 
+def test_landing_with_a_large_range_table_moves_whole_visits_once(spark):
+    visits = spark.createDataFrame(
+        [(i, "AB", "new", ip, dt.date(2026, 1, 1), dt.datetime(2026, 1, 1), 1, None, None, [("a", "u", "p", 1)])
+         for i, ip in ((1, "0.0.0.5"), (1, "0.0.0.5"), (2, "0.0.0.5"), (3, "0.0.0.50"))],
+        "idvisit long, visitor_id string, visitor_type string, visit_ip string, server_date date, server_timestamp timestamp_ntz, "
+        "visit_count long, matching_key string, matched_status string, "
+        "actions array<struct<type:string,url:string,page_title:string,time_spent:int>>")
+    ranges = spark.createDataFrame([(0, 9, "d", None, "c", "k", 1.0, 2.0)],
+                                   "ip_from long, ip_to long, domain string, isp string, city string, country string, "
+                                   "latitude double, longitude double")
+    landed, _ = web.land_visits(visits, ranges.hint("merge"))
+    with redirect_stdout(io.StringIO()) as plan:
+        landed.explain("formatted")
+    moved = [step for step in plan.getvalue().split("\n\n") if ") Exchange\n" in step and "actions" in step]
+    assert len(moved) == 1
+    got = sorted((r.idvisit, r.domain, r.isp, r.web_city, r.latitude_derived) for r in landed.collect())
+    assert got == [(1, "d", None, "c", 1.0), (2, "d", None, "c", 1.0), (3, None, None, None, None)]
+
+
 def test_landing_moves_whole_visits_once(spark):
     visits = spark.createDataFrame(
         [(i, "AB", "new", "1.2.3.4", dt.date(2026, 1, 1), dt.datetime(2026, 1, 1), 1, None, None, [("a", "u", "p", 1)] * 2) for i in (1, 1, 2)],
