@@ -7,8 +7,9 @@ from contextlib import redirect_stdout
 
 import numpy as np
 
-from dealscope.llm import contamination, near_duplicates, repeats
+from dealscope.llm import components, contamination, near_duplicates, repeats
 from dealscope.llm.components import connected_components
+from dealscope.llm.storage import stored
 from dealscope.llm.suffix_sort import suffix_array
 
 from .samples import corpus, documents, prose
@@ -46,6 +47,25 @@ def test_components(spark):
     assert got == {**dict.fromkeys(range(31), 0), 40: 40, 50: 40, 60: 40}
 
 
+def test_components_of_random_graphs(spark):
+    rng = random.Random(12)
+    edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(230)] + [(999, i) for i in range(500, 540)]
+    least = {x: x for edge in edges if edge[0] != edge[1] for x in edge}
+    for _ in least:
+        for a, b in edges:
+            if a != b:
+                least[a] = least[b] = min(least[a], least[b])
+    assert dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect()) == least
+
+
+def test_settled_components_take_no_further_turn(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or stored(df, name))
+    stars = [(i, i % 3) for i in range(3, 60)]
+    got = dict(connected_components(spark.createDataFrame(stars, "a long, b long")).collect())
+    assert got == {i: i % 3 for i in range(60)} and len(written) == 1
+
+
 def _groups(texts, width, percent):
     sets = []
     for text in texts:

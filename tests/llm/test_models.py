@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -38,6 +39,22 @@ def test_toxicity_scores_of_odd_texts(spark):
     assert len(scored) == len(corpus()) and all(0 <= r.score < 0.5 for r in scored)
 
 
+def test_training_takes_no_memory_of_the_calling_program(spark):
+    texts, toxic = _labelled(300, 1)
+    labels = spark.createDataFrame(list(enumerate(toxic.tolist())), "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    tracemalloc.start()
+    try:
+        model = toxicity.fit(docs, labels)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 6 * model.weights.nbytes
+    rows = sorted(zip(texts, toxic))
+    here = toxicity.train([text.encode() for text, _ in rows], np.array([toxic for _, toxic in rows]))
+    assert model.base == here.base and (model.weights == here.weights).all()
+
+
 def test_language_model(spark):
     texts = [*corpus(), *(prose(i, 80) for i in range(100, 130))]
     model = language_model.train(documents(spark, texts))
